@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+# Each field is matched with the comma before it; the record gets a leading
+# comma, so no match is empty and no separator is skipped.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 
 def strip_trailing_cr(col: Column | str) -> Column:
@@ -22,7 +24,7 @@ def strip_trailing_cr(col: Column | str) -> Column:
 def raw_fields(line: Column | str) -> Column:
     """Fields of one CSV record, still quoted."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(c, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -4,24 +4,25 @@ forest, refit, and score.
 
 Training rows are deduplicated (exact repeats count once), assigned to folds
 by a hash of their id, and checkpointed to the shared folder before the 31
-pipeline fits, so every fit reads the same stable input and a lost executor
-never replays the preparation.
+fits, so every fit reads the same stable input and a lost executor never
+replays the deduplication.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featureflow.operators.features import feature_array, preparation_pipeline, preparation_stages
-from featureflow.operators.selection import ChiSquareTopK, ChiSquareTopKModel
+from featureflow.operators.selection import ChiSquareTopK, ChiSquareTopKModel, chi_square_table
 from featureflow.operators.stats import area_under_roc, hash_fold
 from featureflow.presets import CV_FOLDS, FEATURES, SEED, SELECT_K_GRID
 from featureflow.session import cut_lineage, run_dir
@@ -69,23 +70,74 @@ def roc_evaluator() -> BinaryClassificationEvaluator:
                                          metricName="areaUnderROC", numBins=0)
 
 
-def tune(spark: SparkSession, passengers: DataFrame, grid=SELECT_K_GRID, folds: int = CV_FOLDS,
-         parallelism: int = 4) -> CrossValidatorModel:
-    """Cross-validate the number of chi-square-selected features.
+class TuningResult:
+    """Outcome of tuning: mean metric per grid point and the refitted model."""
+
+    def __init__(self, grid: list[int], avg_metrics: list[float], best_model: PipelineModel):
+        self.grid = grid
+        self.avgMetrics = avg_metrics
+        self.bestModel = best_model
+
+    @property
+    def best_index(self) -> int:
+        return max(range(len(self.avgMetrics)), key=lambda i: (self.avgMetrics[i], -i))
+
+
+def _fold_metrics(train: DataFrame, fold: int, grid: list[int]) -> list[float]:
+    """ROC area on ``fold`` of models fitted on the other folds, per k.
 
-    Every statistic (fills, indexes, selection, trees) is fitted inside each
-    training fold; the best k is refitted on all training rows.
+    The preparation and the chi-square scores do not depend on k, so they
+    are fitted once per fold; only the forests differ between grid points.
     """
-    pipeline, selector = model_pipeline()
-    params = ParamGridBuilder().addGrid(selector.k, list(grid)).build()
+    fit_rows = train.where(F.col("fold") != fold)
+    held_out = train.where(F.col("fold") == fold)
+    label = StringIndexer(inputCol="survived", outputCol="label", stringOrderType="frequencyDesc")
+    prep = Pipeline(stages=preparation_stages() + [label]).fit(fit_rows)
+    n_labels = len(_label_indexer(prep).labels)
+    fitted, scored = prep.transform(fit_rows), prep.transform(held_out)
+    scores = chi_square_table(fitted, FEATURES, "label", labels=[float(i) for i in range(n_labels)])
+    ranking = {r["feature"]: r["rank"] for r in scores.collect()}
+    metrics = []
+    for k in grid:
+        chosen = [c for c in FEATURES if ranking[c] <= k]
+        selector = ChiSquareTopKModel(selectedCols=chosen, outputCol="selected")
+        forest = RandomForestClassifier(labelCol="label", featuresCol="selected", seed=SEED)
+        model = forest.fit(selector.transform(fitted))
+        metrics.append(roc_evaluator().evaluate(model.transform(selector.transform(scored))))
+    return metrics
+
+
+def tune(spark: SparkSession, passengers: DataFrame, grid=SELECT_K_GRID, folds: int = CV_FOLDS,
+         parallelism: int = 8) -> TuningResult:
+    """Cross-validate the number of chi-square-selected features, then refit
+    the best k on all training rows.
+
+    Every statistic (fills, indexes, chi-square ranking, trees) is fitted
+    inside each training fold. Folds run as concurrent Spark jobs from a
+    driver thread pool; the training rows are checkpointed first so every
+    fold reads the same stable input.
+    """
+    grid = list(grid)
     train = cut_lineage(spark, training_rows(passengers, folds))
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=params, evaluator=roc_evaluator(),
-                        numFolds=folds, foldCol="fold", parallelism=parallelism, seed=SEED)
-    return cv.fit(train)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
+        per_fold = list(pool.map(lambda f: _fold_metrics(train, f, grid), range(folds)))
+    avg = [sum(m[i] for m in per_fold) / folds for i in range(len(grid))]
+    best = max(range(len(grid)), key=lambda i: (avg[i], -i))
+    pipeline, _ = model_pipeline(k=grid[best])
+    return TuningResult(grid, avg, pipeline.fit(train))
 
 
 def _label_indexer(model: PipelineModel) -> StringIndexerModel:
-    return next(s for s in model.stages if isinstance(s, StringIndexerModel) and s.getInputCol() == "survived")
+    for stage in model.stages:
+        if isinstance(stage, PipelineModel):
+            try:
+                return _label_indexer(stage)
+            except ValueError:
+                continue
+        if (isinstance(stage, StringIndexerModel) and stage.isSet(stage.inputCol)
+                and stage.getInputCol() == "survived"):
+            return stage
+    raise ValueError("no label indexer in model")
 
 
 def predict(model: PipelineModel, scoring: DataFrame) -> DataFrame:
@@ -101,11 +153,11 @@ def predict(model: PipelineModel, scoring: DataFrame) -> DataFrame:
     )
 
 
-def report(cv_model: CrossValidatorModel, grid=SELECT_K_GRID) -> DataFrame:
+def report(cv_model: TuningResult) -> DataFrame:
     """``k, mean_auc, is_best, selected_features`` per grid point."""
     spark = SparkSession.getActiveSession()
-    metrics = list(cv_model.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
+    metrics, grid = list(cv_model.avgMetrics), cv_model.grid
+    best = cv_model.best_index
     chosen = next(s for s in cv_model.bestModel.stages if isinstance(s, ChiSquareTopKModel)).getSelectedCols()
     rows = [(int(k), float(m), i == best, chosen if i == best else None)
             for i, (k, m) in enumerate(zip(grid, metrics))]
@@ -186,22 +238,13 @@ def _classifier_scores(spark: SparkSession, data_dir: str, classifier) -> DataFr
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="selected", handleInvalid="keep")
     model = Pipeline(stages=[prep, label, assembler, classifier]).fit(train)
     scoring = scoring_rows(read_passengers(spark, data_dir, scoring=True))
-    labels = _label_indexer_flat(model).labels
+    labels = _label_indexer(model).labels
     scored = model.transform(scoring)
     prob = F.element_at(vector_to_array("probability"), labels.index("1") + 1)
     return scored.select("passenger_id", prob.alias("probability"),
                          (prob > 0.5).cast("int").alias("prediction"))
 
 
-def _label_indexer_flat(model: PipelineModel) -> StringIndexerModel:
-    for stage in model.stages:
-        if isinstance(stage, PipelineModel):
-            continue
-        if isinstance(stage, StringIndexerModel) and stage.getInputCol() == "survived":
-            return stage
-    raise ValueError("no label indexer in model")
-
-
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest with default settings (20 trees, depth 5, Gini) and a
     fixed seed on the six prepared features."""
@@ -223,7 +266,7 @@ def holdout_auc(spark: SparkSession, data_dir: str, classifier, fold: int = 0) -
     label = StringIndexer(inputCol="survived", outputCol="label", stringOrderType="frequencyDesc")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="selected", handleInvalid="keep")
     model = Pipeline(stages=[prep, label, assembler, classifier]).fit(rows.where(F.col("fold") != fold))
-    labels = _label_indexer_flat(model).labels
+    labels = _label_indexer(model).labels
     scored = model.transform(rows.where(F.col("fold") == fold))
     prob = F.element_at(vector_to_array("probability"), labels.index("1") + 1)
     return area_under_roc(scored.select(prob.alias("p"), "survived"), "p", "survived").first()["auc"]
