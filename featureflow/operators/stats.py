@@ -136,14 +136,6 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], ac
 
 
 def log2_bin(value: Column) -> Column:
-    """floor(log2(value + 1)) for value >= 0, exact for every integer, and
-    -1 for negative values."""
-    v1 = value + 1
-    guess = F.floor(F.log2(v1.cast("double"))).cast("int")
-    # Powers of two up to 2^62 are exact doubles, so the checks are exact.
-    fixed = (
-        F.when(F.pow(F.lit(2.0), guess + 1) <= v1, guess + 1)
-        .when(F.pow(F.lit(2.0), guess) > v1, guess - 1)
-        .otherwise(guess)
-    )
-    return F.when(value < 0, F.lit(-1)).otherwise(fixed)
+    """floor(log2(value + 1)) for value >= 0, exact for every integer (the
+    bit length of value + 1, minus one), and -1 for negative values."""
+    return F.when(value < 0, F.lit(-1)).otherwise(F.length(F.bin(value + 1)) - 1)

@@ -19,6 +19,7 @@ from featureflow.functions.numeric import rate
 from featureflow.operators import encode, profile, selection, stats
 from featureflow.operators.terms import sparse_entries
 from featureflow.presets import CLICK_CAT_COLS, CLICK_INT_COLS, SEED
+from featureflow.session import read_parquet
 from featureflow.sources.click_log import CLICK_SCHEMA_WITH_DAY
 
 CLICK_HASH_FEATURES = 1 << 18
@@ -26,7 +27,7 @@ CLICK_HASH_FEATURES = 1 << 18
 
 def read_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click log with the declared schema."""
-    return spark.read.schema(CLICK_SCHEMA_WITH_DAY).parquet(f"{data_dir}/click_log.parquet")
+    return read_parquet(spark, f"{data_dir}/click_log.parquet", CLICK_SCHEMA_WITH_DAY)
 
 
 def daily_ctr(clicks: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from featureflow.functions import text
 from featureflow.operators import tags, terms
 from featureflow.presets import HASHED_TERMS
+from featureflow.session import read_parquet
 
 QUESTIONS_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("title", T.StringType()),
@@ -22,7 +23,7 @@ QUESTIONS_SCHEMA = T.StructType([
 
 def read_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed questions with the declared schema."""
-    return spark.read.schema(QUESTIONS_SCHEMA).parquet(f"{data_dir}/questions.parquet")
+    return read_parquet(spark, f"{data_dir}/questions.parquet", QUESTIONS_SCHEMA)
 
 
 def with_clean_text(questions: DataFrame) -> DataFrame:

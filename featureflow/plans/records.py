@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureflow.functions import text
-from featureflow.session import run_dir
+from featureflow.session import read_parquet, run_dir
 from featureflow.sources import manifest, question_dump
 
 
 def read_manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/manifest_lines.parquet").select("file_name", "line_no", "line")
+    return read_parquet(spark, f"{data_dir}/manifest_lines.parquet").select("file_name", "line_no", "line")
 
 
 def read_question_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/question_records.parquet").select("record_id", "file_name", "record")
+    return read_parquet(spark, f"{data_dir}/question_records.parquet").select("record_id", "file_name", "record")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

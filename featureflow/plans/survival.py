@@ -25,7 +25,7 @@ from featureflow.operators.features import feature_array, preparation_pipeline,
 from featureflow.operators.selection import ChiSquareTopK, ChiSquareTopKModel, chi_square_table
 from featureflow.operators.stats import area_under_roc, hash_fold
 from featureflow.presets import CV_FOLDS, FEATURES, SEED, SELECT_K_GRID
-from featureflow.session import cut_lineage, run_dir
+from featureflow.session import cut_lineage, read_parquet, run_dir
 from featureflow.sources.sinks import read_predictions, write_predictions
 
 PASSENGERS_SCHEMA = T.StructType([
@@ -43,7 +43,7 @@ def read_passengers(spark: SparkSession, data_dir: str, scoring: bool = False) -
     """Passenger records with the declared schema (never inferred)."""
     name = "passengers_to_score" if scoring else "passengers"
     schema = SCORING_SCHEMA if scoring else PASSENGERS_SCHEMA
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", schema)
 
 
 def training_rows(passengers: DataFrame, folds: int = CV_FOLDS) -> DataFrame:

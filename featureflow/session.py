@@ -54,3 +54,21 @@ def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer partitions than the cluster has
+    task slots (a single small file, or a file that cannot be split) over all
+    slots, so per-row work and model training use every core. A wide scan,
+    the normal case for large inputs, is returned unchanged."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Parquet table with an optional declared schema, spread over the
+    cluster's task slots when it arrives in too few partitions."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return spread(reader.parquet(path))
