@@ -21,10 +21,12 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
     return df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
 
 
-def outcome_rate(df: DataFrame, col: str | Column, label: str, positive=1, name: str | None = None) -> DataFrame:
+def outcome_rate(df: DataFrame, col: str | Column, label: str, positive=1, name: str | None = None,
+                 ordered: bool = False) -> DataFrame:
     """Rows, positive rows and their rate (2 places) per value of ``col``.
 
     A group without positives keeps its row with 0 positives and rate 0.
+    ``ordered`` sorts the (small) result by value, as a report would show it.
     """
     key = F.col(col) if isinstance(col, str) else col
     if name:
@@ -33,7 +35,8 @@ def outcome_rate(df: DataFrame, col: str | Column, label: str, positive=1, name:
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col(label) == F.lit(positive)).alias("positives"),
     )
-    return grouped.withColumn("rate", rate(F.col("positives"), F.col("n")))
+    out = grouped.withColumn("rate", rate(F.col("positives"), F.col("n")))
+    return out.orderBy(out.columns[0]) if ordered else out
 
 
 def unpivot_as_text(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the click-log jobs."""
+"""DuckDB statements of the expected results of the click-log jobs."""
 
 from featureflow.presets import CLICK_CAT_COLS, CLICK_INT_COLS
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the passenger jobs, over tables
+"""DuckDB statements of the expected results of the passenger jobs, over tables
 registered under their own names. Tests compare each job with its SQL."""
 
 from featureflow.presets import TITLE_GROUPS

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the question jobs that SQL states
+"""DuckDB statements of the expected results of the question jobs that SQL states
 exactly (the stop-word jobs are checked against a plain-Python model)."""
 
 _PIECES = "SELECT id, unnest(string_split(tags, ' ')) AS tag FROM questions WHERE tags IS NOT NULL"

@@ -71,23 +71,35 @@ def roc_evaluator() -> BinaryClassificationEvaluator:
 
 
 class TuningResult:
-    """Outcome of tuning: mean metric per grid point and the refitted model."""
+    """Outcome of tuning: mean metric per setting and the refitted model.
 
-    def __init__(self, grid: list[int], avg_metrics: list[float], best_model: PipelineModel):
-        self.grid = grid
+    A setting is (k, max_depth, num_trees); by default only k varies.
+    """
+
+    def __init__(self, settings: list[tuple[int, int, int]], avg_metrics: list[float], best_model: PipelineModel):
+        self.settings = settings
         self.avgMetrics = avg_metrics
         self.bestModel = best_model
 
+    @property
+    def grid(self) -> list[int]:
+        return [k for k, _, _ in self.settings]
+
     @property
     def best_index(self) -> int:
         return max(range(len(self.avgMetrics)), key=lambda i: (self.avgMetrics[i], -i))
 
 
-def _fold_metrics(train: DataFrame, fold: int, grid: list[int]) -> list[float]:
-    """ROC area on ``fold`` of models fitted on the other folds, per k.
+def _forest(max_depth: int, num_trees: int) -> RandomForestClassifier:
+    return RandomForestClassifier(labelCol="label", featuresCol="selected", seed=SEED,
+                                  maxDepth=max_depth, numTrees=num_trees)
+
+
+def _fold_metrics(train: DataFrame, fold: int, settings: list[tuple[int, int, int]]) -> list[float]:
+    """ROC area on ``fold`` of models fitted on the other folds, per setting.
 
-    The preparation and the chi-square scores do not depend on k, so they
-    are fitted once per fold; only the forests differ between grid points.
+    The preparation and the chi-square scores do not depend on the setting,
+    so they are fitted once per fold; only the forests differ.
     """
     fit_rows = train.where(F.col("fold") != fold)
     held_out = train.where(F.col("fold") == fold)
@@ -98,33 +110,33 @@ def _fold_metrics(train: DataFrame, fold: int, grid: list[int]) -> list[float]:
     scores = chi_square_table(fitted, FEATURES, "label", labels=[float(i) for i in range(n_labels)])
     ranking = {r["feature"]: r["rank"] for r in scores.collect()}
     metrics = []
-    for k in grid:
-        chosen = [c for c in FEATURES if ranking[c] <= k]
-        selector = ChiSquareTopKModel(selectedCols=chosen, outputCol="selected")
-        forest = RandomForestClassifier(labelCol="label", featuresCol="selected", seed=SEED)
-        model = forest.fit(selector.transform(fitted))
+    for k, depth, trees in settings:
+        selector = ChiSquareTopKModel(selectedCols=[c for c in FEATURES if ranking[c] <= k], outputCol="selected")
+        model = _forest(depth, trees).fit(selector.transform(fitted))
         metrics.append(roc_evaluator().evaluate(model.transform(selector.transform(scored))))
     return metrics
 
 
 def tune(spark: SparkSession, passengers: DataFrame, grid=SELECT_K_GRID, folds: int = CV_FOLDS,
-         parallelism: int = 8) -> TuningResult:
-    """Cross-validate the number of chi-square-selected features, then refit
-    the best k on all training rows.
+         parallelism: int = 8, depths=(5,), trees=(20,)) -> TuningResult:
+    """Cross-validate the number of chi-square-selected features (and,
+    optionally, forest depth and size), then refit the best setting on all
+    training rows.
 
     Every statistic (fills, indexes, chi-square ranking, trees) is fitted
     inside each training fold. Folds run as concurrent Spark jobs from a
     driver thread pool; the training rows are checkpointed first so every
     fold reads the same stable input.
     """
-    grid = list(grid)
+    settings = [(int(k), int(d), int(t)) for k in grid for d in depths for t in trees]
     train = cut_lineage(spark, training_rows(passengers, folds))
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
-        per_fold = list(pool.map(lambda f: _fold_metrics(train, f, grid), range(folds)))
-    avg = [sum(m[i] for m in per_fold) / folds for i in range(len(grid))]
-    best = max(range(len(grid)), key=lambda i: (avg[i], -i))
-    pipeline, _ = model_pipeline(k=grid[best])
-    return TuningResult(grid, avg, pipeline.fit(train))
+        per_fold = list(pool.map(lambda f: _fold_metrics(train, f, settings), range(folds)))
+    avg = [sum(m[i] for m in per_fold) / folds for i in range(len(settings))]
+    best = max(range(len(settings)), key=lambda i: (avg[i], -i))
+    k, depth, n_trees = settings[best]
+    pipeline, _ = model_pipeline(classifier=_forest(depth, n_trees), k=k)
+    return TuningResult(settings, avg, pipeline.fit(train))
 
 
 def _label_indexer(model: PipelineModel) -> StringIndexerModel:
@@ -154,15 +166,19 @@ def predict(model: PipelineModel, scoring: DataFrame) -> DataFrame:
 
 
 def report(cv_model: TuningResult) -> DataFrame:
-    """``k, mean_auc, is_best, selected_features`` per grid point."""
+    """``k, mean_auc, is_best, selected_features`` per setting; the forest
+    depth and size are added when they were tuned too."""
     spark = SparkSession.getActiveSession()
-    metrics, grid = list(cv_model.avgMetrics), cv_model.grid
     best = cv_model.best_index
     chosen = next(s for s in cv_model.bestModel.stages if isinstance(s, ChiSquareTopKModel)).getSelectedCols()
-    rows = [(int(k), float(m), i == best, chosen if i == best else None)
-            for i, (k, m) in enumerate(zip(grid, metrics))]
-    schema = "k int, mean_auc double, is_best boolean, selected_features array<string>"
-    return spark.createDataFrame(rows, schema)
+    rows = [(k, d, t, float(m), i == best, chosen if i == best else None)
+            for i, ((k, d, t), m) in enumerate(zip(cv_model.settings, cv_model.avgMetrics))]
+    schema = ("k int, max_depth int, num_trees int, mean_auc double, is_best boolean, "
+              "selected_features array<string>")
+    out = spark.createDataFrame(rows, schema)
+    if len({(d, t) for _, d, t in cv_model.settings}) == 1:
+        out = out.drop("max_depth", "num_trees")
+    return out
 
 
 def train_and_score(spark: SparkSession, data_dir: str) -> dict:
@@ -270,3 +286,17 @@ def holdout_auc(spark: SparkSession, data_dir: str, classifier, fold: int = 0) -
     scored = model.transform(rows.where(F.col("fold") == fold))
     prob = F.element_at(vector_to_array("probability"), labels.index("1") + 1)
     return area_under_roc(scored.select(prob.alias("p"), "survived"), "p", "survived").first()["auc"]
+
+
+def survival_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``feature, importance, rank``: impurity-based importance of each of the
+    six prepared features in a default random forest fitted on the distinct
+    passengers rows, to explain which features carry the survival signal."""
+    train = read_passengers(spark, data_dir).dropDuplicates()
+    label = StringIndexer(inputCol="survived", outputCol="label", stringOrderType="frequencyDesc")
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="selected", handleInvalid="keep")
+    model = Pipeline(stages=[preparation_pipeline(), label, assembler, _forest(5, 20)]).fit(train)
+    importances = model.stages[-1].featureImportances.toArray().tolist()
+    ordered = sorted(range(len(FEATURES)), key=lambda i: (-importances[i], i))
+    rows = [(FEATURES[i], float(importances[i]), ordered.index(i) + 1) for i in range(len(FEATURES))]
+    return spark.createDataFrame(rows, "feature string, importance double, rank int")

@@ -1,4 +1,4 @@
-"""Each job with reference SQL is compared with DuckDB over the same tables."""
+"""Each job with an expected-result SQL statement is compared with DuckDB over the same tables."""
 
 import math
 import os
@@ -79,7 +79,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_expected_sql(spark, folder, name):
     job, sql = CASES[name]
     df = job(spark, folder)
     got = _sorted([tuple(_norm(r[c]) for c in df.columns) for r in df.collect()])

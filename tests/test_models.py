@@ -100,3 +100,13 @@ def test_naive_bayes_predicts_seen_labels(spark, sf001):
     ids = [r["id"] for r in got]
     assert len(ids) == len(set(ids)) and all(i % 2 == 1 for i in ids)
     assert {r["predicted_tag"] for r in got} <= seen
+
+
+def test_tuning_over_depth_and_trees(spark, sf0001):
+    result = survival.tune(spark, survival.read_passengers(spark, sf0001), grid=[2, 3], folds=3,
+                           depths=(3, 5), trees=(5, 10))
+    rep = survival.report(result).collect()
+    assert len(rep) == 8 and sum(r["is_best"] for r in rep) == 1
+    assert {"max_depth", "num_trees"} <= set(rep[0].asDict())
+    best = [r for r in rep if r["is_best"]][0]
+    assert best["mean_auc"] == max(r["mean_auc"] for r in rep)
