@@ -28,31 +28,47 @@ def scan(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _line_pattern() -> str:
+    """Anchored regex of a valid line: 40 tab-separated fields, integer fields
+    blank or a signed integer that fits the declared type."""
+    digits = {T.IntegerType: 9, T.LongType: 18}
+    parts = []
+    for field in CLICK_SCHEMA.fields:
+        if isinstance(field.dataType, T.StringType):
+            parts.append("[^\\t]*")
+        else:
+            parts.append(f"(?:-?[0-9]{{1,{digits[type(field.dataType)]}}})?")
+    return "^" + "\\t".join(parts) + "$"
+
+
+LINE_PATTERN = _line_pattern()
+
+
 def parse_lines(spark: SparkSession, path: str, days: list[int] | None = None) -> DataFrame:
-    """Lines of the day folders with their fields typed by the declared
-    schema and a ``valid`` flag: exactly 40 fields, and every integer field
-    blank or an integer. Blank fields are NULL."""
+    """Lines of the day folders with a ``valid`` flag and their fields typed
+    by the declared schema (NULL for blank fields).
+
+    A line is valid when it has exactly 40 fields and every integer field is
+    blank or an integer; one anchored regex decides it, so the field casts
+    run once, on valid lines only.
+    """
     lines = spark.read.text(path)
     if days is not None:
         # Partition pruning: only the folders of these days are listed and read.
         lines = lines.where(F.col("day").isin(list(days)))
     lines = lines.select(F.col("value").alias("line"), F.col("day").cast("int").alias("day"),
                          F.input_file_name().alias("file_name"))
-    parts = F.split(F.col("line"), "\t", -1)
-    typed, checks = [], [F.size(parts) == len(CLICK_SCHEMA.fields)]
+    return lines.withColumn("valid", F.col("line").rlike(LINE_PATTERN))
+
+
+def typed_rows(lines: DataFrame) -> DataFrame:
+    """Valid lines as typed rows in the declared column order, plus day."""
+    split = lines.where("valid").select(F.split(F.col("line"), "\t", -1).alias("_f"), "day")
+    typed = []
     for i, field in enumerate(CLICK_SCHEMA.fields):
-        raw = parts[i]
-        present = raw.isNotNull() & (raw != "")
-        if isinstance(field.dataType, T.StringType):
-            typed.append(F.when(present, raw).alias(field.name))
-            continue
-        value = F.when(present, raw.try_cast(field.dataType.simpleString()))
-        typed.append(value.alias(field.name))
-        checks.append(~present | value.isNotNull())
-    valid = checks[0]
-    for c in checks[1:]:
-        valid = valid & c
-    return lines.select("file_name", "line", "day", *typed, valid.alias("valid"))
+        raw = F.col("_f")[i]
+        typed.append(F.when(raw != "", raw.cast(field.dataType)).alias(field.name))
+    return split.select(*typed, "day")
 
 
 def ingest(spark: SparkSession, source: str, table: str, quarantine: str | None = None,
@@ -63,7 +79,7 @@ def ingest(spark: SparkSession, source: str, table: str, quarantine: str | None
     without 40 valid fields go to ``quarantine``. ``days`` restricts the
     load to those day folders."""
     parsed = parse_lines(spark, source, days)
-    good = parsed.where("valid").select(*CLICK_SCHEMA.fieldNames(), "day")
+    good = typed_rows(parsed)
     (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table))
     if quarantine:

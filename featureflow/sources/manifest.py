@@ -120,7 +120,8 @@ def ingest(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
 def ingest_records(lines: DataFrame, labelled: bool) -> DataFrame:
     """Training (``labelled``) or scoring records with a title; surname,
     ticket and cabin are discarded."""
-    rows = ingest(lines).where(F.col("file_name").endswith(TRAIN_FILE_SUFFIX) == F.lit(labelled))
+    files = lines.where(F.col("file_name").endswith(TRAIN_FILE_SUFFIX) == F.lit(labelled))
+    rows = ingest(files)
     cols = ["passenger_id"] + (["survived"] if labelled else []) + ["pclass"]
     return rows.select(*cols, extract_title("name").alias("title"), "sex", "age", "sibsp", "parch", "fare",
                        "embarked")

@@ -70,7 +70,7 @@ def parse_questions(records: DataFrame) -> DataFrame:
 
     Accepted records have exactly four fields and an integer id.
     """
-    parsed = scan_records(records)
+    parsed = records.select("record_id", "file_name", "record", csv_fields("record").alias("fields"))
     fields = F.col("fields")
     id_value = fields[0].try_cast("bigint")
     status = (
@@ -78,7 +78,7 @@ def parse_questions(records: DataFrame) -> DataFrame:
         .when((F.size(fields) == 4) & id_value.isNotNull(), F.lit("accepted"))
         .otherwise(F.lit("rejected"))
     )
-    return parsed.select("record_id", "file_name", fields, status.alias("status"))
+    return parsed.select("record_id", "file_name", "record", fields, status.alias("status"))
 
 
 def ingest(records: DataFrame, quarantine_path: str | None = None) -> DataFrame:
@@ -87,9 +87,7 @@ def ingest(records: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     ``quarantine_path`` when it is given."""
     parsed = parse_questions(records)
     if quarantine_path:
-        rejected = parsed.where(F.col("status") == "rejected").join(
-            records.select("record_id", "record"), "record_id"
-        ).select("file_name", "record_id", "record")
+        rejected = parsed.where(F.col("status") == "rejected").select("file_name", "record_id", "record")
         rejected.write.mode("append").parquet(quarantine_path)
     ok = parsed.where(F.col("status") == "accepted")
     return ok.select(
