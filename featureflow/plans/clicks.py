@@ -125,7 +125,7 @@ def click_through_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = model.transform(hashed_features(test)).select(
         F.element_at(vector_to_array("probability"), 2).alias("p"), "label"
     )
-    n_train = labelled.count()
+    n_train = train.count()
     auc = stats.area_under_roc(scored, "p", "label", 1)
     return auc.select(F.lit(n_train).cast("bigint").alias("n_train"),
                       (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "auc")

@@ -247,18 +247,30 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_array(model.transform(read_passengers(spark, data_dir))).select("passenger_id", "features")
 
 
-def _classifier_scores(spark: SparkSession, data_dir: str, classifier) -> DataFrame:
-    prep = preparation_pipeline()
-    train = read_passengers(spark, data_dir).dropDuplicates()
+def _fit_classifier(prep: PipelineModel, rows: DataFrame, classifier) -> PipelineModel:
+    """Label index, assembled six features and a classifier, fitted on the
+    distinct prepared rows (exact repeats count once)."""
     label = StringIndexer(inputCol="survived", outputCol="label", stringOrderType="frequencyDesc")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="selected", handleInvalid="keep")
-    model = Pipeline(stages=[prep, label, assembler, classifier]).fit(train)
-    scoring = scoring_rows(read_passengers(spark, data_dir, scoring=True))
+    distinct = prep.transform(rows.dropDuplicates())
+    return Pipeline(stages=[label, assembler, classifier]).fit(distinct)
+
+
+def _survival_probability(model: PipelineModel) -> F.Column:
     labels = _label_indexer(model).labels
-    scored = model.transform(scoring)
-    prob = F.element_at(vector_to_array("probability"), labels.index("1") + 1)
-    return scored.select("passenger_id", prob.alias("probability"),
-                         (prob > 0.5).cast("int").alias("prediction"))
+    return F.element_at(vector_to_array("probability"), labels.index("1") + 1)
+
+
+def _classifier_scores(spark: SparkSession, data_dir: str, classifier) -> DataFrame:
+    """Preparation fitted on all passengers rows, the classifier on their
+    distinct rows; one scored row per distinct scoring passenger id."""
+    passengers = read_passengers(spark, data_dir)
+    prep = preparation_pipeline().fit(passengers)
+    model = _fit_classifier(prep, passengers, classifier)
+    scoring = prep.transform(scoring_rows(read_passengers(spark, data_dir, scoring=True)))
+    prob = _survival_probability(model)
+    return model.transform(scoring).select("passenger_id", prob.alias("probability"),
+                                           (prob > 0.5).cast("int").alias("prediction"))
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,15 +289,13 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_auc(spark: SparkSession, data_dir: str, classifier, fold: int = 0) -> float:
     """ROC area of a classifier trained on the other folds and scored on
     ``fold``; the quality check of the tree models."""
-    rows = training_rows(read_passengers(spark, data_dir))
-    prep = preparation_pipeline()
-    label = StringIndexer(inputCol="survived", outputCol="label", stringOrderType="frequencyDesc")
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="selected", handleInvalid="keep")
-    model = Pipeline(stages=[prep, label, assembler, classifier]).fit(rows.where(F.col("fold") != fold))
-    labels = _label_indexer(model).labels
-    scored = model.transform(rows.where(F.col("fold") == fold))
-    prob = F.element_at(vector_to_array("probability"), labels.index("1") + 1)
-    return area_under_roc(scored.select(prob.alias("p"), "survived"), "p", "survived").first()["auc"]
+    rows = read_passengers(spark, data_dir).withColumn("fold", hash_fold("passenger_id", CV_FOLDS))
+    train = rows.where(F.col("fold") != fold)
+    prep = preparation_pipeline().fit(train)
+    model = _fit_classifier(prep, train, classifier)
+    scored = model.transform(prep.transform(rows.where(F.col("fold") == fold).dropDuplicates()))
+    auc = area_under_roc(scored.select(_survival_probability(model).alias("p"), "survived"), "p", "survived")
+    return auc.first()["auc"]
 
 
 def survival_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
