@@ -34,9 +34,37 @@ PASSENGER_FIELDS = [
 PASSENGER_SCHEMA = T.StructType([T.StructField(name, dtype) for _, name, dtype in PASSENGER_FIELDS])
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Lines of CSV files as ``file_name, line`` (splittable text scan)."""
-    return spark.read.text(paths).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+def read_files(spark: SparkSession, paths: str | list[str], labelled: bool) -> DataFrame:
+    """Passenger CSV files through Spark's CSV reader with a declared schema
+    (fields by position: 12 with the label, 11 without), standard quoting
+    with doubled quotes, blank fields NULL.
+
+    Adds ``file_name`` and ``_corrupt``: the text of a line whose field count
+    or numbers do not fit the schema, headers included (a header's numeric
+    fields do not parse). Malformed lines are only detected when every column
+    is read, so callers filter ``_corrupt`` on the full row (see
+    ``accepted_file_rows``).
+    """
+    fields = [f for f in PASSENGER_SCHEMA.fields if labelled or f.name != "survived"]
+    schema = T.StructType(fields + [T.StructField("_corrupt", T.StringType())])
+    return (
+        spark.read.schema(schema)
+        .option("header", False).option("quote", '"').option("escape", '"')
+        .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(paths)
+        .withColumn("file_name", F.input_file_name())
+    )
+
+
+def accepted_file_rows(rows: DataFrame) -> DataFrame:
+    """Rows of ``read_files`` that parsed against the full schema, with a
+    title; headers and malformed lines are dropped. The corrupt-record check
+    is taken on the cached full row, so it does not depend on which columns
+    are selected later."""
+    full = rows.persist()
+    kept = full.where(F.col("_corrupt").isNull()).drop("_corrupt")
+    return kept.withColumn("title", extract_title("name"))
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:

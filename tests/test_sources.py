@@ -167,3 +167,22 @@ def test_prediction_sink_refuses_existing_target(spark, tmp_path):
     assert Counter(tuple(r) for r in sinks.read_predictions(spark, path).collect()) == Counter([(1, 0), (2, 1), (2, 1)])
     text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.startswith("part-"))
     assert "passenger_id" not in text
+
+
+def test_passenger_files_through_csv_reader(spark, tmp_path):
+    # Made-up passenger file for the test.
+    text = "\n".join([
+        TRAIN_HEADER,
+        '1,1,2,"Doe, Mrs. Ann (Nan"")""",female,47,1,0,T1,7.25,,S',
+        '2,0,3,Roe, Mr. X,male,20,0,0,T2,8.05,,S',
+        TRAIN_HEADER,
+        '4,1,1,"Moe, Miss. Z",female,,0,0,T4,,C12 C14,',
+    ]) + "\n"
+    path = tmp_path / "m_train.csv"
+    path.write_text(text, encoding="utf-8")
+    rows = manifest.accepted_file_rows(manifest.read_files(spark, str(path), labelled=True))
+    got = {r["passenger_id"]: r for r in rows.collect()}
+    assert set(got) == {1, 4}
+    assert got[1]["name"] == 'Doe, Mrs. Ann (Nan")"' and got[1]["title"] == "Mrs" and got[1]["age"] == 47.0
+    assert got[4]["age"] is None and got[4]["embarked"] is None and got[4]["cabin"] == "C12 C14"
+    assert rows.select("passenger_id").count() == 2
