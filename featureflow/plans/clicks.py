@@ -184,3 +184,23 @@ def click_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_nonzero_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.nonzero_means_long(read_clicks(spark, data_dir), CLICK_INT_COLS)
+
+
+def click_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``column_name, value, train_impressions, train_ctr, test_impressions,
+    test_ctr``: click-through rate of every category value on the training
+    days (0 to 5) and on the test day (6), for values seen on both, to spot
+    features whose meaning drifts between training and scoring. One scan,
+    one grouped aggregate with conditional counts."""
+    long = profile.unpivot_as_text(read_clicks(spark, data_dir), CLICK_CAT_COLS, keep=["label", "day"])
+    train, test = F.col("day") <= 5, F.col("day") == 6
+    grouped = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
+        F.count_if(train).alias("train_impressions"), F.count_if(train & (F.col("label") == 1)).alias("train_clicks"),
+        F.count_if(test).alias("test_impressions"), F.count_if(test & (F.col("label") == 1)).alias("test_clicks"),
+    )
+    both = grouped.where((F.col("train_impressions") > 0) & (F.col("test_impressions") > 0))
+    return both.select(
+        "column_name", "value", "train_impressions",
+        (F.col("train_clicks") / F.col("train_impressions")).alias("train_ctr"),
+        "test_impressions", (F.col("test_clicks") / F.col("test_impressions")).alias("test_ctr"),
+    )

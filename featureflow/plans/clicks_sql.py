@@ -80,3 +80,17 @@ CLICK_INTEGER_CORRELATION_SQL = "\nUNION ALL ".join(
     f"AND var_samp(CASE WHEN {a} IS NOT NULL THEN {b} END) > 0 THEN corr({a}, {b}) END AS corr FROM click_log"
     for i, a in enumerate(CLICK_INT_COLS) for b in CLICK_INT_COLS[i + 1:]
 )
+
+_CAT_LONG_DAY = _union(
+    CLICK_CAT_COLS, lambda c: f"SELECT '{c}' AS column_name, {c} AS value, label, day FROM click_log"
+)
+
+CLICK_CATEGORY_DRIFT_SQL = f"""
+WITH long AS ({_CAT_LONG_DAY}),
+g AS (SELECT column_name, value,
+        count_if(day <= 5) AS tr, count_if(day <= 5 AND label = 1) AS trc,
+        count_if(day = 6) AS te, count_if(day = 6 AND label = 1) AS tec
+      FROM long WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT column_name, value, tr::BIGINT AS train_impressions, trc / tr AS train_ctr,
+  te::BIGINT AS test_impressions, tec / te AS test_ctr
+FROM g WHERE tr > 0 AND te > 0"""

@@ -164,3 +164,10 @@ def chi_square_select(spark: SparkSession, data_dir: str, k: int = DEFAULT_SELEC
     return feature_array(prepared).select(
         "passenger_id", F.array(*[F.col(c).cast("double") for c in chosen]).alias("selected")
     )
+
+
+def family_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival profile per family size aboard (siblings/spouses plus
+    parents/children plus the passenger), a common derived feature."""
+    size = (F.col("sibsp") + F.col("parch") + 1).cast("int")
+    return profile.outcome_rate(read_passengers(spark, data_dir), size, "survived", name="family_size")

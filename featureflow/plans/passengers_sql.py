@@ -146,3 +146,8 @@ c AS (SELECT bin, count(*) AS n FROM f GROUP BY bin)
 SELECT b.bin::INTEGER AS bin, s.lo + (b.bin - 1) * s.w AS bin_lo, s.lo + b.bin * s.w AS bin_hi,
   coalesce(c.n, 0)::BIGINT AS n, CASE WHEN s.w > 0 THEN coalesce(c.n, 0) / (s.n * s.w) END AS density
 FROM range(1, 51) b(bin) CROSS JOIN s LEFT JOIN c ON c.bin = b.bin"""
+
+FAMILY_SIZE_PROFILE_SQL = f"""
+SELECT (sibsp + parch + 1)::INTEGER AS family_size, count(*)::BIGINT AS n,
+  count_if(survived = 1)::BIGINT AS positives, {_RATE} AS rate
+FROM passengers GROUP BY 1"""

@@ -125,3 +125,19 @@ def naive_bayes(spark: SparkSession, data_dir: str, num_features: int = 1 << 14)
     decoded = F.element_at(F.array(*[F.lit(v) for v in labels]), F.col("prediction").cast("int") + 1)
     rows = scored.select("id", decoded.alias("predicted_tag"), F.struct("title", "content", "tags").alias("row"))
     return rows.groupBy("id").agg(F.min_by("predicted_tag", "row").alias("predicted_tag"))
+
+
+def tag_cooccurrence_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``tag_a, tag_b, n_questions, lift``: how much more often two tags share
+    a question than independence predicts, lift = n_ab * N / (n_a * n_b) with
+    N the distinct ids carrying any non-empty tag. Both sides of each join
+    are per-tag aggregates, so no raw rows are joined."""
+    q = read_questions(spark, data_dir)
+    counts = tags.tag_counts(q).select("tag", "n_questions")
+    n_ids = tags.tag_pieces(q).select("id").distinct().count()
+    pairs = tags.tag_pairs(q)
+    a = counts.select(F.col("tag").alias("tag_a"), F.col("n_questions").alias("n_a"))
+    b = counts.select(F.col("tag").alias("tag_b"), F.col("n_questions").alias("n_b"))
+    joined = pairs.join(a, "tag_a").join(b, "tag_b")
+    lift = F.col("n_questions") * F.lit(float(n_ids)) / (F.col("n_a") * F.col("n_b"))
+    return joined.select("tag_a", "tag_b", "n_questions", lift.alias("lift"))

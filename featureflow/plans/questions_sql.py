@@ -46,3 +46,12 @@ SELECT id, trim(regexp_replace(
     '&amp;', '&'),
   '[\t\n\x0B\f\r ]+', ' ', 'g')) AS text
 FROM questions"""
+
+TAG_COOCCURRENCE_LIFT_SQL = f"""
+WITH t AS ({_PIECES}),
+u AS (SELECT * FROM t WHERE tag <> ''),
+c AS (SELECT tag, count(DISTINCT id) AS n FROM u GROUP BY tag),
+n AS (SELECT count(DISTINCT id) AS n FROM u),
+p AS ({TAG_PAIRS_SQL})
+SELECT p.tag_a, p.tag_b, p.n_questions, p.n_questions * (SELECT n FROM n)::DOUBLE / (ca.n * cb.n) AS lift
+FROM p JOIN c ca ON ca.tag = p.tag_a JOIN c cb ON cb.tag = p.tag_b"""

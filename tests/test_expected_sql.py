@@ -50,6 +50,9 @@ CASES = {
     "click_feature_profile": (clicks.click_feature_profile, clicks_sql.CLICK_FEATURE_PROFILE_SQL),
     "click_chi_square_scores": (clicks.click_chi_square_scores, clicks_sql.CLICK_CHI_SQUARE_SCORES_SQL),
     "click_integer_correlation": (clicks.click_integer_correlation, clicks_sql.CLICK_INTEGER_CORRELATION_SQL),
+    "tag_cooccurrence_lift": (questions.tag_cooccurrence_lift, questions_sql.TAG_COOCCURRENCE_LIFT_SQL),
+    "click_category_drift": (clicks.click_category_drift, clicks_sql.CLICK_CATEGORY_DRIFT_SQL),
+    "family_size_profile": (passengers.family_size_profile, passengers_sql.FAMILY_SIZE_PROFILE_SQL),
 }
 
 
