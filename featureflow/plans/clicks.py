@@ -19,7 +19,7 @@ from featureflow.functions.numeric import rate
 from featureflow.operators import encode, profile, selection, stats
 from featureflow.operators.terms import sparse_entries
 from featureflow.presets import CLICK_CAT_COLS, CLICK_INT_COLS, SEED
-from featureflow.session import read_parquet
+from featureflow.session import read_parquet, spread
 from featureflow.sources.click_log import CLICK_SCHEMA_WITH_DAY
 
 CLICK_HASH_FEATURES = 1 << 18
@@ -116,7 +116,7 @@ def click_through_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on hashed features, trained on days 0-5 and
     measured by exact ROC area on day 6."""
     clicks = read_clicks(spark, data_dir)
-    train = clicks.where(F.col("day") <= 5)
+    train = spread(clicks.where(F.col("day") <= 5))
     test = clicks.where(F.col("day") == 6)
     lr = LogisticRegression(featuresCol="features", labelCol="label_d", maxIter=30, regParam=1e-3,
                             elasticNetParam=0.0, standardization=False)

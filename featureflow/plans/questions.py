@@ -23,7 +23,7 @@ QUESTIONS_SCHEMA = T.StructType([
 
 def read_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed questions with the declared schema."""
-    return read_parquet(spark, f"{data_dir}/questions.parquet", QUESTIONS_SCHEMA)
+    return read_parquet(spark, f"{data_dir}/questions.parquet", QUESTIONS_SCHEMA, heavy=True)
 
 
 def with_clean_text(questions: DataFrame) -> DataFrame:

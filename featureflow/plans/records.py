@@ -12,11 +12,11 @@ from featureflow.sources import manifest, question_dump
 
 
 def read_manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, f"{data_dir}/manifest_lines.parquet").select("file_name", "line_no", "line")
+    return read_parquet(spark, f"{data_dir}/manifest_lines.parquet", heavy=True).select("file_name", "line_no", "line")
 
 
 def read_question_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, f"{data_dir}/question_records.parquet").select("record_id", "file_name", "record")
+    return read_parquet(spark, f"{data_dir}/question_records.parquet", heavy=True).select("record_id", "file_name", "record")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,18 +57,20 @@ def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer partitions than the cluster has
-    task slots (a single small file, or a file that cannot be split) over all
-    slots, so per-row work and model training use every core. A wide scan,
-    the normal case for large inputs, is returned unchanged."""
+    """Spread a table that arrives in less than half as many partitions as
+    the cluster has task slots (a single small file, or one file that cannot
+    be split) over all slots, before CPU-heavy per-row work or model
+    training. A wide scan, the normal case for large inputs, is returned
+    unchanged, so large data is never reshuffled just to match slot count."""
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if df.rdd.getNumPartitions() * 2 <= slots:
         return df.repartition(slots)
     return df
 
 
-def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Parquet table with an optional declared schema, spread over the
-    cluster's task slots when it arrives in too few partitions."""
+def read_parquet(spark: SparkSession, path: str, schema=None, heavy: bool = False) -> DataFrame:
+    """Parquet table with an optional declared schema. ``heavy`` marks input
+    to CPU-heavy per-row work, which is spread when it arrives too narrow."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return spread(reader.parquet(path))
+    df = reader.parquet(path)
+    return spread(df) if heavy else df
