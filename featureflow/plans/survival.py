@@ -118,15 +118,17 @@ def _fold_metrics(train: DataFrame, fold: int, settings: list[tuple[int, int, in
 
 
 def tune(spark: SparkSession, passengers: DataFrame, grid=SELECT_K_GRID, folds: int = CV_FOLDS,
-         parallelism: int = 8, depths=(5,), trees=(20,)) -> TuningResult:
+         parallelism: int = 4, depths=(5,), trees=(20,)) -> TuningResult:
     """Cross-validate the number of chi-square-selected features (and,
     optionally, forest depth and size), then refit the best setting on all
     training rows.
 
     Every statistic (fills, indexes, chi-square ranking, trees) is fitted
-    inside each training fold. Folds run as concurrent Spark jobs from a
-    driver thread pool; the training rows are checkpointed first so every
-    fold reads the same stable input.
+    inside each training fold. Up to ``parallelism`` folds run as concurrent
+    Spark jobs from a driver thread pool; each running forest caches its own
+    bagged copy of nine tenths of the rows, so lower it when the training set
+    is large relative to cluster memory. The training rows are checkpointed
+    first so every fold reads the same stable input.
     """
     settings = [(int(k), int(d), int(t)) for k in grid for d in depths for t in trees]
     train = cut_lineage(spark, training_rows(passengers, folds))
