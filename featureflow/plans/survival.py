@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featureflow.operators.features import feature_array, preparation_pipeline, preparation_stages
+from featureflow.operators.fold_stats import fold_preparations
 from featureflow.operators.selection import ChiSquareTopK, ChiSquareTopKModel, chi_square_table
 from featureflow.operators.stats import area_under_roc, hash_fold
 from featureflow.presets import CV_FOLDS, FEATURES, SEED, SELECT_K_GRID
@@ -95,16 +96,15 @@ def _forest(max_depth: int, num_trees: int) -> RandomForestClassifier:
                                   maxDepth=max_depth, numTrees=num_trees)
 
 
-def _fold_metrics(train: DataFrame, fold: int, settings: list[tuple[int, int, int]]) -> list[float]:
+def _fold_metrics(train: DataFrame, fold: int, settings: list[tuple[int, int, int]],
+                  prep: PipelineModel) -> list[float]:
     """ROC area on ``fold`` of models fitted on the other folds, per setting.
 
-    The preparation and the chi-square scores do not depend on the setting,
-    so they are fitted once per fold; only the forests differ.
+    ``prep`` is the preparation fitted outside the fold. The chi-square
+    scores do not depend on the setting either, so only the forests differ.
     """
     fit_rows = train.where(F.col("fold") != fold)
     held_out = train.where(F.col("fold") == fold)
-    label = StringIndexer(inputCol="survived", outputCol="label", stringOrderType="frequencyDesc")
-    prep = Pipeline(stages=preparation_stages() + [label]).fit(fit_rows)
     n_labels = len(_label_indexer(prep).labels)
     fitted, scored = prep.transform(fit_rows), prep.transform(held_out)
     scores = chi_square_table(fitted, FEATURES, "label", labels=[float(i) for i in range(n_labels)])
@@ -124,7 +124,8 @@ def tune(spark: SparkSession, passengers: DataFrame, grid=SELECT_K_GRID, folds:
     training rows.
 
     Every statistic (fills, indexes, chi-square ranking, trees) is fitted
-    inside each training fold. Up to ``parallelism`` folds run as concurrent
+    inside each training fold; the fills and indexes of all folds come from
+    one grouped pass over the rows (``fold_stats``). Up to ``parallelism`` folds run as concurrent
     Spark jobs from a driver thread pool; each running forest caches its own
     bagged copy of nine tenths of the rows, so lower it when the training set
     is large relative to cluster memory. The training rows are checkpointed
@@ -132,8 +133,9 @@ def tune(spark: SparkSession, passengers: DataFrame, grid=SELECT_K_GRID, folds:
     """
     settings = [(int(k), int(d), int(t)) for k in grid for d in depths for t in trees]
     train = cut_lineage(spark, training_rows(passengers, folds))
+    preps = fold_preparations(train, "fold", folds)
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
-        per_fold = list(pool.map(lambda f: _fold_metrics(train, f, settings), range(folds)))
+        per_fold = list(pool.map(lambda f: _fold_metrics(train, f, settings, preps[f]), range(folds)))
     avg = [sum(m[i] for m in per_fold) / folds for i in range(len(settings))]
     best = max(range(len(settings)), key=lambda i: (avg[i], -i))
     k, depth, n_trees = settings[best]

@@ -110,3 +110,24 @@ def test_tuning_over_depth_and_trees(spark, sf0001):
     assert {"max_depth", "num_trees"} <= set(rep[0].asDict())
     best = [r for r in rep if r["is_best"]][0]
     assert best["mean_auc"] == max(r["mean_auc"] for r in rep)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_one_pass_fold_preparations_equal_pipeline_fits(spark, data_root, name):
+    import os
+
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StringIndexer
+
+    from featureflow.operators.features import preparation_stages
+    from featureflow.operators.fold_stats import fold_preparations
+    from featureflow.presets import FEATURES
+
+    rows = survival.training_rows(survival.read_passengers(spark, os.path.join(data_root, name))).cache()
+    models = fold_preparations(rows, "fold", 10)
+    cols = ["passenger_id", *FEATURES, "label"]
+    for f in (0, 3, 9):
+        label = StringIndexer(inputCol="survived", outputCol="label", stringOrderType="frequencyDesc")
+        ref = Pipeline(stages=preparation_stages() + [label]).fit(rows.where(F.col("fold") != f))
+        assert sorted(ref.transform(rows).select(cols).collect()) == sorted(models[f].transform(rows).select(cols).collect())
+    rows.unpersist()
