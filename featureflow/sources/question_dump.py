@@ -34,7 +34,7 @@ def read_dump_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         .option("multiLine", True).option("quote", '"').option("escape", '"')
         .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None).option("emptyValue", "")
+        .option("emptyValue", "")
         .csv(paths)
         .withColumn("file_name", F.input_file_name())
     )
