@@ -71,15 +71,20 @@ def nonzero_means_long(df: DataFrame, cols: Sequence[str], places: int = 2) -> D
     return df.agg(F.array(*aggs).alias("p")).select(F.inline("p"))
 
 
-def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
+def histogram(df: DataFrame, col: str, bins: int = 50, log10: bool = False) -> DataFrame:
     """Density histogram with ``bins`` equal-width bins over [min, max].
 
     Bin b covers [lo + (b-1)w, lo + bw); the maximum falls in the last bin.
     Empty bins are listed. If all values are equal, all fall in bin 1 and the
     density is NULL. min, max and count are fitted first, as literals.
+    ``log10`` bins the base-10 logarithm of the positive values instead, the
+    usual view of a long-tailed amount such as a fare.
     """
     spark = df.sparkSession
-    values = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
+    x = F.col(col).cast("double")
+    if log10:
+        x = F.when(x > 0, F.log10(x))
+    values = df.select(x.alias("x")).where(F.col("x").isNotNull())
     stats = values.agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     total, lo, hi = stats["n"], stats["lo"], stats["hi"]
     skeleton = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))

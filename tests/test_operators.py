@@ -155,3 +155,9 @@ def test_pca_axis_aligned(spark):
     assert got[0]["la"] == 1.0 and got[0]["lb"] == 0.0
     assert got[1]["la"] == 0.0 and got[1]["lb"] == 1.0
     assert got[0]["variance"] > got[1]["variance"]
+
+
+def test_log10_histogram(spark):
+    df = spark.createDataFrame([(1.0,), (10.0,), (100.0,), (0.0,), (None,)], "f double")
+    rows = profile.histogram(df, "f", 2, log10=True).collect()
+    assert [r["n"] for r in rows] == [1, 2] and rows[0]["bin_lo"] == 0.0 and rows[1]["bin_hi"] == 2.0
