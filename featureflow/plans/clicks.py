@@ -202,3 +202,15 @@ def click_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("train_clicks") / F.col("train_impressions")).alias("train_ctr"),
         "test_impressions", (F.col("test_clicks") / F.col("test_impressions")).alias("test_ctr"),
     )
+
+
+def click_integer_ctr_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``column_name, bin, impressions, clicks, ctr`` per integer feature and
+    log2 band (floor(log2(v + 1)), -1 for negatives, NULL for missing), to see
+    which counts separate clicks. One scan, one grouped aggregate."""
+    clicks = read_clicks(spark, data_dir).select("label", *CLICK_INT_COLS)
+    long = clicks.unpivot(["label"], CLICK_INT_COLS, "column_name", "value")
+    grouped = long.groupBy("column_name", stats.log2_bin(F.col("value")).alias("bin")).agg(
+        F.count(F.lit(1)).alias("impressions"), F.count_if(F.col("label") == 1).alias("clicks")
+    )
+    return grouped.withColumn("ctr", F.col("clicks") / F.col("impressions"))

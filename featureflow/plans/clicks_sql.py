@@ -94,3 +94,12 @@ g AS (SELECT column_name, value,
 SELECT column_name, value, tr::BIGINT AS train_impressions, trc / tr AS train_ctr,
   te::BIGINT AS test_impressions, tec / te AS test_ctr
 FROM g WHERE tr > 0 AND te > 0"""
+
+_INT_LONG_LABEL = _union(CLICK_INT_COLS, lambda c: f"SELECT '{c}' AS column_name, {c} AS value, label FROM click_log")
+
+CLICK_INTEGER_CTR_BY_BAND_SQL = f"""
+WITH long AS ({_INT_LONG_LABEL})
+SELECT column_name,
+  (CASE WHEN value IS NULL THEN NULL WHEN value < 0 THEN -1 ELSE floor(log2(value + 1)) END)::INTEGER AS bin,
+  count(*)::BIGINT AS impressions, count_if(label = 1)::BIGINT AS clicks, count_if(label = 1) / count(*) AS ctr
+FROM long GROUP BY 1, 2"""

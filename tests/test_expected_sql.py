@@ -53,6 +53,7 @@ CASES = {
     "tag_cooccurrence_lift": (questions.tag_cooccurrence_lift, questions_sql.TAG_COOCCURRENCE_LIFT_SQL),
     "click_category_drift": (clicks.click_category_drift, clicks_sql.CLICK_CATEGORY_DRIFT_SQL),
     "family_size_profile": (passengers.family_size_profile, passengers_sql.FAMILY_SIZE_PROFILE_SQL),
+    "click_integer_ctr_by_band": (clicks.click_integer_ctr_by_band, clicks_sql.CLICK_INTEGER_CTR_BY_BAND_SQL),
 }
 
 
