@@ -125,11 +125,11 @@ def tune(spark: SparkSession, passengers: DataFrame, grid=SELECT_K_GRID, folds:
 
     Every statistic (fills, indexes, chi-square ranking, trees) is fitted
     inside each training fold; the fills and indexes of all folds come from
-    one grouped pass over the rows (``fold_stats``). Up to ``parallelism`` folds run as concurrent
-    Spark jobs from a driver thread pool; each running forest caches its own
-    bagged copy of nine tenths of the rows, so lower it when the training set
-    is large relative to cluster memory. The training rows are checkpointed
-    first so every fold reads the same stable input.
+    one grouped pass over the rows (``fold_stats``). Up to ``parallelism``
+    folds run as concurrent Spark jobs from a driver thread pool; each running
+    forest caches its own bagged copy of nine tenths of the rows, so lower it
+    when the training set is large relative to cluster memory. The training
+    rows are checkpointed first so every fold reads the same stable input.
     """
     settings = [(int(k), int(d), int(t)) for k in grid for d in depths for t in trees]
     train = cut_lineage(spark, training_rows(passengers, folds))
