@@ -11,27 +11,31 @@ from pyspark.sql import functions as F
 from featureflow.operators.ordered import prefix_sums
 
 
-def area_under_roc(df: DataFrame, score: str | Column, label: str, positive=1) -> DataFrame:
-    """One row ``auc, n_pos, n_neg``: the probability that a random positive
-    row outscores a random negative row, ties counting one half.
+def area_under_roc(df: DataFrame, score: str | Column, label: str, positive=1,
+                   by: Sequence[str] = ()) -> DataFrame:
+    """One row ``auc, n_pos, n_neg`` (per group of ``by``): the probability
+    that a random positive row outscores a random negative row, ties
+    counting one half.
 
-    Exact: rows are reduced to (score, positives, negatives), then the
+    Exact: rows are reduced to (group, score, positives, negatives), then the
     negatives below each score come from a range-partitioned prefix scan
     instead of a single-task window, so the cost is a sort of the distinct
     scores spread over all tasks.
     """
     s = F.col(score) if isinstance(score, str) else score
-    per_score = df.groupBy(s.cast("double").alias("score")).agg(
+    groups = list(by)
+    per_score = df.groupBy(*groups, s.cast("double").alias("score")).agg(
         F.count_if(F.col(label) == F.lit(positive)).alias("pos"),
         F.count_if(F.col(label).isNotNull() & (F.col(label) != F.lit(positive))).alias("neg"),
     )
-    scanned = prefix_sums(per_score, [F.col("score").asc_nulls_first()], ["neg"])
-    totals = scanned.agg(
+    scanned = prefix_sums(per_score, [F.col("score").asc_nulls_first()], ["neg"], partition_by=groups)
+    totals = scanned.groupBy(*groups).agg(
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)).alias("wins"),
         F.sum("pos").alias("n_pos"),
         F.sum("neg").alias("n_neg"),
     )
     return totals.select(
+        *groups,
         (F.col("wins") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"),
         F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
         F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),

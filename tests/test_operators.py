@@ -161,3 +161,12 @@ def test_log10_histogram(spark):
     df = spark.createDataFrame([(1.0,), (10.0,), (100.0,), (0.0,), (None,)], "f double")
     rows = profile.histogram(df, "f", 2, log10=True).collect()
     assert [r["n"] for r in rows] == [1, 2] and rows[0]["bin_lo"] == 0.0 and rows[1]["bin_hi"] == 2.0
+
+
+def test_area_under_roc_per_group(spark):
+    rnd = random.Random(9)
+    rows = [(g, float(rnd.randint(0, 9)), rnd.randint(0, 1)) for g in "ab" for _ in range(200)]
+    df = spark.createDataFrame(rows, "g string, s double, y int")
+    got = {r["g"]: r["auc"] for r in stats.area_under_roc(df, "s", "y", by=["g"]).collect()}
+    for g in "ab":
+        assert abs(got[g] - _auc_brute([(s, y) for gg, s, y in rows if gg == g])) < 1e-12
