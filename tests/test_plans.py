@@ -40,3 +40,14 @@ def test_top_categories_limit_before_shuffle(spark, sf001):
     df = clicks.click_top_categories(spark, sf001)
     assert "WindowGroupLimit" in df._jdf.queryExecution().optimizedPlan().toString() or \
         "WindowGroupLimit" in plan_of(df)
+
+
+def test_hot_value_is_combined_before_the_shuffle(spark):
+    # A made-up click table where one category value holds a third of all rows.
+    rows = [(i % 2, "hot" if i % 3 == 0 else f"v{i % 500}") for i in range(30000)]
+    df = spark.createDataFrame(rows, "label int, c1 string")
+    out = clicks.ctr_by_category(df, ["c1"])
+    plan = plan_of(out)
+    assert "partial_count" in plan and plan.index("partial_count") > plan.index("Exchange")
+    got = {r["value"]: r["impressions"] for r in out.collect()}
+    assert got["hot"] == 10000 and sum(got.values()) == 30000

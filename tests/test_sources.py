@@ -78,7 +78,7 @@ def _num_ok(v, kind):
         return False
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "odd"])
 def folder(request, data_root):
     return os.path.join(data_root, request.param)
 
@@ -186,3 +186,29 @@ def test_passenger_files_through_csv_reader(spark, tmp_path):
     assert got[1]["name"] == 'Doe, Mrs. Ann (Nan")"' and got[1]["title"] == "Mrs" and got[1]["age"] == 47.0
     assert got[4]["age"] is None and got[4]["embarked"] is None and got[4]["cabin"] == "C12 C14"
     assert rows.select("passenger_id").count() == 2
+
+
+def test_unlabelled_records_read_fields_by_name(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    lines = records.read_manifest_lines(spark, folder).collect()
+    want = Counter()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"].removesuffix("\r")))
+    for name, items in by_file.items():
+        if name.endswith("_train.csv"):
+            continue
+        items.sort()
+        header = _py_fields(items[0][1])
+        for _, line in items[1:]:
+            f = _py_fields(line) if line else []
+            if len(f) != 11 or line == items[0][1]:
+                continue
+            rec = dict(zip(header, f))
+            ok = all(_num_ok(rec[c], k) for c, k in
+                     [("PassengerId", "int"), ("Age", "float"), ("SibSp", "int"), ("Parch", "int"), ("Fare", "float")])
+            if ok:
+                want[(int(rec["PassengerId"]), float(rec["Age"]) if rec["Age"] else None,
+                      int(rec["SibSp"]))] += 1
+    got = Counter((r["passenger_id"], r["age"], r["sibsp"]) for r in records.ingest_unlabelled(spark, folder).collect())
+    assert got == want and sum(got.values()) > 0
