@@ -171,3 +171,12 @@ def family_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     parents/children plus the passenger), a common derived feature."""
     size = (F.col("sibsp") + F.col("parch") + 1).cast("int")
     return profile.outcome_rate(read_passengers(spark, data_dir), size, "survived", name="family_size")
+
+
+def passenger_cabin_deck_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival profile per cabin deck: the first letter of the first cabin
+    listed (NULL when no cabin is recorded), a feature the six model features
+    leave out."""
+    cabin = F.trim(F.col("cabin"))
+    deck = F.when(cabin.isNotNull() & (cabin != ""), F.substring(cabin, 1, 1))
+    return profile.outcome_rate(read_passengers(spark, data_dir), deck, "survived", name="deck")

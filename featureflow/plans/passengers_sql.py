@@ -151,3 +151,8 @@ FAMILY_SIZE_PROFILE_SQL = f"""
 SELECT (sibsp + parch + 1)::INTEGER AS family_size, count(*)::BIGINT AS n,
   count_if(survived = 1)::BIGINT AS positives, {_RATE} AS rate
 FROM passengers GROUP BY 1"""
+
+PASSENGER_CABIN_DECK_PROFILE_SQL = f"""
+SELECT CASE WHEN trim(cabin) <> '' THEN substr(trim(cabin), 1, 1) END AS deck, count(*)::BIGINT AS n,
+  count_if(survived = 1)::BIGINT AS positives, {_RATE} AS rate
+FROM passengers GROUP BY 1"""

@@ -54,6 +54,8 @@ CASES = {
     "click_category_drift": (clicks.click_category_drift, clicks_sql.CLICK_CATEGORY_DRIFT_SQL),
     "family_size_profile": (passengers.family_size_profile, passengers_sql.FAMILY_SIZE_PROFILE_SQL),
     "click_integer_ctr_by_band": (clicks.click_integer_ctr_by_band, clicks_sql.CLICK_INTEGER_CTR_BY_BAND_SQL),
+    "passenger_cabin_deck_profile": (passengers.passenger_cabin_deck_profile,
+                                     passengers_sql.PASSENGER_CABIN_DECK_PROFILE_SQL),
 }
 
 
