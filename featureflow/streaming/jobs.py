@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,14 +44,39 @@ def start_running_counts(counts: DataFrame, updates: str, checkpoint: str, trigg
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def latest_counts(spark: SparkSession, updates: str, keys: list[str], values: list[str]) -> DataFrame:
+def _latest_snapshot(spark: SparkSession, work: str) -> tuple[int, str] | None:
+    """(last batch id, path) of the newest completed snapshot, if any. A
+    snapshot is listed in ``snapshot_index`` only after it was written."""
+    try:
+        upto = spark.read.parquet(f"{work}/snapshot_index").agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None
+    return None if upto is None else (int(upto), f"{work}/snapshots/upto={upto}")
+
+
+def latest_counts(spark: SparkSession, work: str, keys: list[str], values: list[str]) -> DataFrame:
     """Current value of every group: its row from the latest batch that
-    changed it."""
-    rows = spark.read.parquet(updates)
+    changed it. Starts from the newest compacted snapshot and reads only the
+    update partitions after it."""
+    rows = spark.read.parquet(f"{work}/updates")
+    snapshot = _latest_snapshot(spark, work)
+    if snapshot is not None:
+        upto, path = snapshot
+        rows = rows.where(F.col("batch_id") > upto).unionByName(
+            spark.read.parquet(path).withColumn("batch_id", F.lit(upto).cast(rows.schema["batch_id"].dataType)))
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col("v")[v].alias(v) for v in values])
 
 
+def compact_counts(spark: SparkSession, work: str, keys: list[str], values: list[str]) -> int:
+    """Write the current counts as a snapshot up to the last committed batch,
+    so later reads skip every older update partition. Returns that batch id."""
+    upto = spark.read.parquet(f"{work}/updates").agg(F.max("batch_id")).first()[0]
+    latest_counts(spark, work, keys, values).write.mode("overwrite").parquet(f"{work}/snapshots/upto={upto}")
+    spark.createDataFrame([(int(upto),)], "upto long").write.mode("append").parquet(f"{work}/snapshot_index")
+    return int(upto)
+
+
 def click_counts(stream: DataFrame) -> DataFrame:
     """Running impressions and clicks per (day, c2); late rows count toward
     their own day, so nothing is dropped and no watermark applies."""
@@ -88,8 +114,12 @@ def run_tag_counts(spark: SparkSession, source: str, work: str, trigger: dict |
     return start_running_counts(tag_occurrences(stream), f"{work}/updates", f"{work}/checkpoint", trigger)
 
 
+TAG_KEYS, TAG_VALUES = ["tag"], ["occurrences"]
+CLICK_KEYS, CLICK_VALUES = ["day", "c2"], ["impressions", "clicks"]
+
+
 def final_tag_counts(spark: SparkSession, work: str) -> DataFrame:
-    return latest_counts(spark, f"{work}/updates", ["tag"], ["occurrences"])
+    return latest_counts(spark, work, TAG_KEYS, TAG_VALUES)
 
 
 def run_click_counts(spark: SparkSession, source: str, work: str, trigger: dict | None = None,
@@ -102,7 +132,7 @@ def run_click_counts(spark: SparkSession, source: str, work: str, trigger: dict
 
 
 def final_click_counts(spark: SparkSession, work: str) -> DataFrame:
-    return latest_counts(spark, f"{work}/updates", ["day", "c2"], ["impressions", "clicks"])
+    return latest_counts(spark, work, CLICK_KEYS, CLICK_VALUES)
 
 
 def run_click_ingest(spark: SparkSession, source: str, table: str, checkpoint: str, trigger: dict | None = None,

@@ -47,3 +47,20 @@ def test_streaming_tag_counts_equal_batch(spark, sf001, tmp_path):
     got = {r["tag"]: r["occurrences"] for r in jobs.final_tag_counts(spark, work).collect()}
     want = {r["tag"]: r["n_uses"] for r in questions.tag_counts(spark, sf001).collect()}
     assert got == want
+
+
+def test_compacted_counts_equal_full_read(spark, sf001, tmp_path):
+    source = str(tmp_path / "src")
+    spark.read.parquet(f"{sf001}/click_log.parquet").repartition(4).write.parquet(source)
+    work = str(tmp_path / "work")
+    first = jobs.run_click_counts(spark, source, work, CONTINUOUS, 1)
+    jobs.await_batches(first, 2)
+    first.stop()
+    before = sorted(jobs.final_click_counts(spark, work).collect())
+    upto = jobs.compact_counts(spark, work, jobs.CLICK_KEYS, jobs.CLICK_VALUES)
+    assert upto >= 0 and sorted(jobs.final_click_counts(spark, work).collect()) == before
+    jobs.run_click_counts(spark, source, work, None, 1).awaitTermination()
+    got = {(r["day"], r["c2"]): (r["impressions"], r["clicks"]) for r in jobs.final_click_counts(spark, work).collect()}
+    batch = spark.read.parquet(f"{sf001}/click_log.parquet").groupBy("day", "c2").agg(
+        {"*": "count", "label": "sum"}).collect()
+    assert got == {(r["day"], r["c2"]): (r["count(1)"], r["sum(label)"]) for r in batch}
