@@ -29,7 +29,7 @@ def csv_drop_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed passenger records; rejected lines go to a quarantine folder."""
-    quarantine = f"{run_dir(spark, 'manifest-quarantine')}"
+    quarantine = run_dir(spark, "manifest-quarantine")
     return manifest.ingest(read_manifest_lines(spark, data_dir), quarantine)
 
 
