@@ -170,3 +170,8 @@ def test_area_under_roc_per_group(spark):
     got = {r["g"]: r["auc"] for r in stats.area_under_roc(df, "s", "y", by=["g"]).collect()}
     for g in "ab":
         assert abs(got[g] - _auc_brute([(s, y) for gg, s, y in rows if gg == g])) < 1e-12
+
+
+def test_outcome_rate_ordered_by_value(spark):
+    df = spark.createDataFrame([("c", 1), ("a", 0), ("b", 1), ("a", 1)], "c string, y int")
+    assert [r["c"] for r in profile.outcome_rate(df, "c", "y", ordered=True).collect()] == ["a", "b", "c"]
