@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 from featureflow.operators import encode, profile, selection, stats
 from featureflow.operators.terms import sparse_entries
 from featureflow.presets import CLICK_CAT_COLS, CLICK_INT_COLS
-from featureflow.session import read_parquet, spread
+from featureflow.session import read_parquet
 from featureflow.sources.click_log import CLICK_SCHEMA_WITH_DAY
 
 CLICK_HASH_FEATURES = 1 << 18
 
 
 def read_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The click log with the declared schema."""
-    return read_parquet(spark, f"{data_dir}/click_log.parquet", CLICK_SCHEMA_WITH_DAY)
+    """The click log with the declared schema. Every click job fans each row
+    out to 13 to 78 entries or trains on it, so a narrow input is spread."""
+    return read_parquet(spark, f"{data_dir}/click_log.parquet", CLICK_SCHEMA_WITH_DAY, heavy=True)
 
 
 def daily_ctr(clicks: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def click_through_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on hashed features, trained on days 0-5 and
     measured by exact ROC area on day 6."""
     clicks = read_clicks(spark, data_dir)
-    train = spread(clicks.where(F.col("day") <= 5))
+    train = clicks.where(F.col("day") <= 5)
     test = clicks.where(F.col("day") == 6)
     lr = LogisticRegression(featuresCol="features", labelCol="label_d", maxIter=30, regParam=1e-3,
                             elasticNetParam=0.0, standardization=False)
