@@ -215,3 +215,18 @@ def click_integer_ctr_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("impressions"), F.count_if(F.col("label") == 1).alias("clicks")
     )
     return grouped.withColumn("ctr", F.col("clicks") / F.col("impressions"))
+
+
+def click_day_category_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``column_name, value, day, impressions, share``: impressions of each
+    non-NULL category value per day and its share of that column's non-NULL
+    impressions that day, to see which values appear or vanish over the week.
+    Day totals are a 26 x days table joined back, not a window over a
+    column's values."""
+    long = profile.unpivot_as_text(read_clicks(spark, data_dir), CLICK_CAT_COLS, keep=["day"])
+    long = long.where(F.col("value").isNotNull())
+    per_value = long.groupBy("column_name", "value", "day").agg(F.count(F.lit(1)).alias("impressions"))
+    per_day = per_value.groupBy("column_name", "day").agg(F.sum("impressions").alias("day_total"))
+    joined = per_value.join(per_day, ["column_name", "day"])
+    return joined.select("column_name", "value", "day", "impressions",
+                         (F.col("impressions") / F.col("day_total")).alias("share"))

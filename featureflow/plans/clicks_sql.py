@@ -103,3 +103,10 @@ SELECT column_name,
   (CASE WHEN value IS NULL THEN NULL WHEN value < 0 THEN -1 ELSE floor(log2(value + 1)) END)::INTEGER AS bin,
   count(*)::BIGINT AS impressions, count_if(label = 1)::BIGINT AS clicks, count_if(label = 1) / count(*) AS ctr
 FROM long GROUP BY 1, 2"""
+
+CLICK_DAY_CATEGORY_STABILITY_SQL = f"""
+WITH long AS ({_CAT_LONG_DAY}),
+v AS (SELECT column_name, value, day, count(*)::BIGINT AS impressions FROM long WHERE value IS NOT NULL GROUP BY 1, 2, 3)
+SELECT column_name, value, day, impressions,
+  impressions / sum(impressions) OVER (PARTITION BY column_name, day) AS share
+FROM v"""

@@ -56,6 +56,8 @@ CASES = {
     "click_integer_ctr_by_band": (clicks.click_integer_ctr_by_band, clicks_sql.CLICK_INTEGER_CTR_BY_BAND_SQL),
     "passenger_cabin_deck_profile": (passengers.passenger_cabin_deck_profile,
                                      passengers_sql.PASSENGER_CABIN_DECK_PROFILE_SQL),
+    "click_day_category_stability": (clicks.click_day_category_stability,
+                                     clicks_sql.CLICK_DAY_CATEGORY_STABILITY_SQL),
 }
 
 
