@@ -180,3 +180,12 @@ def passenger_cabin_deck_profile(spark: SparkSession, data_dir: str) -> DataFram
     cabin = F.trim(F.col("cabin"))
     deck = F.when(cabin.isNotNull() & (cabin != ""), F.substring(cabin, 1, 1))
     return profile.outcome_rate(read_passengers(spark, data_dir), deck, "survived", name="deck")
+
+
+def passenger_ticket_prefix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival profile per ticket prefix: the text before the last space of
+    the ticket (NULL for a bare number), a passenger field the model
+    discards."""
+    ticket = F.col("ticket")
+    prefix = F.when(F.instr(ticket, " ") > 0, F.regexp_extract(ticket, r"^(.*) [^ ]*$", 1))
+    return profile.outcome_rate(read_passengers(spark, data_dir), prefix, "survived", name="ticket_prefix")

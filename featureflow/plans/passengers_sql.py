@@ -156,3 +156,8 @@ PASSENGER_CABIN_DECK_PROFILE_SQL = f"""
 SELECT CASE WHEN trim(cabin) <> '' THEN substr(trim(cabin), 1, 1) END AS deck, count(*)::BIGINT AS n,
   count_if(survived = 1)::BIGINT AS positives, {_RATE} AS rate
 FROM passengers GROUP BY 1"""
+
+PASSENGER_TICKET_PREFIX_PROFILE_SQL = f"""
+SELECT CASE WHEN strpos(ticket, ' ') > 0 THEN regexp_extract(ticket, '^(.*) [^ ]*$', 1) END AS ticket_prefix,
+  count(*)::BIGINT AS n, count_if(survived = 1)::BIGINT AS positives, {_RATE} AS rate
+FROM passengers GROUP BY 1"""

@@ -58,6 +58,8 @@ CASES = {
                                      passengers_sql.PASSENGER_CABIN_DECK_PROFILE_SQL),
     "click_day_category_stability": (clicks.click_day_category_stability,
                                      clicks_sql.CLICK_DAY_CATEGORY_STABILITY_SQL),
+    "passenger_ticket_prefix_profile": (passengers.passenger_ticket_prefix_profile,
+                                        passengers_sql.PASSENGER_TICKET_PREFIX_PROFILE_SQL),
 }
 
 
