@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 
 def _num_buckets(df: DataFrame, num_buckets: int | None) -> int:
+    """The shuffle width, at most four range buckets per task slot."""
     if num_buckets:
         return num_buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(width, 4 * spark.sparkContext.defaultParallelism))
 
 
 def prefix_sums(
