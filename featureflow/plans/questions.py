@@ -141,3 +141,21 @@ def tag_cooccurrence_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = pairs.join(a, "tag_a").join(b, "tag_b")
     lift = F.col("n_questions") * F.lit(float(n_ids)) / (F.col("n_a") * F.col("n_b"))
     return joined.select("tag_a", "tag_b", "n_questions", lift.alias("lift"))
+
+
+def question_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``first_tag, n_rows, title_words_avg, content_words_avg,
+    content_words_max`` over the cleaned words of each question row, per
+    non-empty first tag, to see which tags carry short or long questions."""
+    q = with_clean_text(read_questions(spark, data_dir)).withColumn("first_tag", F.split("tags", " ")[0])
+    sized = q.where(F.col("first_tag") != "").select(
+        "first_tag",
+        F.size(text.words_of("title_clean")).alias("title_words"),
+        F.size(text.words_of("content_clean")).alias("content_words"),
+    )
+    return sized.groupBy("first_tag").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("title_words").alias("title_words_avg"),
+        F.avg("content_words").alias("content_words_avg"),
+        F.max("content_words").cast("bigint").alias("content_words_max"),
+    )

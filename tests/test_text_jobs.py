@@ -130,3 +130,22 @@ def test_question_ingest_accounts_for_every_record(spark, folder):
             rejected += 1
     assert len(accepted) + headers + rejected == len(raw)
     assert len({r["record_id"] for r in accepted}) == len(accepted)
+
+
+def test_question_length_profile_matches_model(spark, folder):
+    stop = set(english_stop_words())
+    groups = {}
+    for r in questions.read_questions(spark, folder).collect():
+        first = r["tags"].split(" ")[0] if r["tags"] is not None else None
+        if not first:
+            continue
+        t = len(py_clean(r["title"], stop).split())
+        c = len(py_clean(py_strip_html(r["content"]), stop).split())
+        groups.setdefault(first, []).append((t, c))
+    got = {r["first_tag"]: r for r in questions.question_length_profile(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for tag, vals in groups.items():
+        r = got[tag]
+        assert r["n_rows"] == len(vals) and r["content_words_max"] == max(c for _, c in vals)
+        assert abs(r["title_words_avg"] - sum(t for t, _ in vals) / len(vals)) < 1e-9
+        assert abs(r["content_words_avg"] - sum(c for _, c in vals) / len(vals)) < 1e-9
