@@ -32,11 +32,11 @@ def frequency_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def index_label(df: DataFrame, label: str) -> DataFrame:
     """Adds ``label_index`` (frequency rank of the label value, as double).
 
-    The ranking has one row per distinct label value and is joined back; a
-    decoder is the same table read the other way.
+    A label has few values, so their ranking is read first and becomes a
+    constant of the plan: rows are mapped where they are.
     """
-    ranking = frequency_index(df, [label]).select(F.col("value"), F.col("idx").alias("label_index"))
-    keyed = df.withColumn("_label_text", F.col(label).cast("string"))
-    return keyed.join(ranking, keyed["_label_text"] == ranking["value"], "left").drop(
-        "value", "_label_text"
-    )
+    ranking = {r["value"]: r["idx"] for r in frequency_index(df, [label]).select("value", "idx").collect()}
+    if not ranking:
+        return df.withColumn("label_index", F.lit(None).cast("double"))
+    ranks = F.create_map(*[F.lit(x) for pair in sorted(ranking.items()) for x in pair])
+    return df.withColumn("label_index", F.try_element_at(ranks, F.col(label).cast("string")))

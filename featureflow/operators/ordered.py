@@ -15,14 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _num_buckets(df: DataFrame, num_buckets: int | None) -> int:
-    """The shuffle width, at most four range buckets per task slot."""
-    if num_buckets:
-        return num_buckets
-    spark = df.sparkSession
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(width, 4 * spark.sparkContext.defaultParallelism))
+from featureflow.session import cut_lineage
 
 
 def prefix_sums(
@@ -39,8 +32,11 @@ def prefix_sums(
     callers obtain by aggregating first.
     """
     parts = list(partition_by)
-    ranged = df.repartitionByRange(_num_buckets(df, num_buckets), *[F.col(p) for p in parts], *order)
-    ranged = ranged.withColumn("_bucket", F.spark_partition_id())
+    width = num_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(width, *[F.col(p) for p in parts], *order)
+    # Range boundaries are sampled anew each time a plan runs, so the buckets
+    # are stored before their totals and their rows are read.
+    ranged = cut_lineage(df.sparkSession, ranged.withColumn("_bucket", F.spark_partition_id()))
 
     totals = ranged.groupBy(*parts, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     earlier = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

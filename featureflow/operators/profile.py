@@ -132,7 +132,7 @@ def quality_report(df: DataFrame) -> DataFrame:
         dtype = fields[c]
         aggs.append(F.sum(F.when(F.col(c).isNull(), w).otherwise(0)).alias(f"{c}__null"))
         if isinstance(dtype, T.StringType):
-            blank = F.sum(F.when(F.col(c).rlike(r"^ *$"), w).otherwise(0))
+            blank = F.sum(F.when(F.col(c).rlike(r"^ *\z"), w).otherwise(0))
         else:
             blank = F.lit(0).cast("bigint")
         if isinstance(dtype, T.NumericType):

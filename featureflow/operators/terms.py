@@ -7,9 +7,9 @@ from __future__ import annotations
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from featureflow.functions.text import term_frequencies, words_of
+from featureflow.session import cut_lineage
 
 
 def word_counts(df: DataFrame, clean_col: str) -> DataFrame:
@@ -32,7 +32,8 @@ def tf_idf(df: DataFrame, id_col: str, clean_col: str) -> DataFrame:
     term, a join whose hot terms adaptive execution splits.
     """
     n_docs = df.count()
-    terms = term_rows(df, id_col, clean_col)
+    # Stored once: frequencies and weights both read these rows, and cleaning text is the costly part.
+    terms = cut_lineage(df.sparkSession, term_rows(df, id_col, clean_col))
     doc_freq = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log((F.lit(n_docs) + 1.0) / (F.col("df") + 1.0))
     weighted = terms.join(doc_freq, "term").withColumn("idf", idf)
@@ -40,16 +41,9 @@ def tf_idf(df: DataFrame, id_col: str, clean_col: str) -> DataFrame:
                            (F.col("tf") * F.col("idf")).alias("tf_idf"))
 
 
-_SPARSE = T.StructType([
-    T.StructField("type", T.ByteType()), T.StructField("size", T.IntegerType()),
-    T.StructField("indices", T.ArrayType(T.IntegerType())), T.StructField("values", T.ArrayType(T.DoubleType())),
-])
-
-
 def sparse_entries(vector_col: str) -> "F.Column":
     """Index/value pairs of an ml vector column as an array of structs."""
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), T.StructType([T.StructField("v", _SPARSE)]))
-    v = parsed["v"]
+    v = F.unwrap_udt(vector_col)
     dense_idx = F.sequence(F.lit(0), F.size(v["values"]) - 1)
     idx = F.when(v["type"] == 0, v["indices"]).otherwise(dense_idx)
     return F.arrays_zip(idx.alias("index"), v["values"].alias("value"))

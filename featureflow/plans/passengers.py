@@ -35,6 +35,18 @@ def outcome_rate_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
                                 name="age_bucket")
 
 
+def outcome_rate_fare_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival profile per preset fare band; missing and zero fares count as
+    the mean of the others, rounded half up to cents."""
+    p = read_passengers(spark, data_dir)
+    paid = F.col("fare").isNotNull() & (F.col("fare") != 0)
+    mean = p.where(paid).agg(F.round(F.avg("fare"), 2)).first()[0]
+    filled = p.withColumn("fare", F.when(paid, F.col("fare")).otherwise(F.lit(mean).cast("double")))
+    filled = filled.withColumn("fare_log", log10_rounded("fare"))
+    band = bucket("fare_log", FARE_LOG_SPLITS, clamp=True)
+    return profile.outcome_rate(filled, band, "survived", name="fare_bucket")
+
+
 def title_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival profile per title group (0.0 for other titles)."""
     return profile.outcome_rate(read_passengers(spark, data_dir), title_group(title_of("name")), "survived",

@@ -3,15 +3,12 @@ statistics, word statistics, and a naive Bayes tag classifier."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featureflow.functions import text
-from featureflow.operators import tags, terms
+from featureflow.operators import bayes, tags, terms
 from featureflow.presets import HASHED_TERMS
 from featureflow.session import read_parquet
 
@@ -23,7 +20,7 @@ QUESTIONS_SCHEMA = T.StructType([
 
 def read_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed questions with the declared schema."""
-    return read_parquet(spark, f"{data_dir}/questions.parquet", QUESTIONS_SCHEMA, heavy=True)
+    return read_parquet(spark, f"{data_dir}/questions.parquet", QUESTIONS_SCHEMA)
 
 
 def with_clean_text(questions: DataFrame) -> DataFrame:
@@ -104,27 +101,19 @@ def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
                                     HASHED_TERMS)
 
 
-def naive_bayes(spark: SparkSession, data_dir: str, num_features: int = 1 << 14) -> DataFrame:
-    """Multinomial naive Bayes (smoothing 1) predicting a question's first
-    tag from hashed word counts of its cleaned title and body; trained on
-    even ids, predicting odd ids. An odd id with several distinct rows gets
-    the prediction of its smallest row, so each id has one answer."""
+def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multinomial naive Bayes (smoothing 1) predicting a question's first tag
+    from the word counts of its cleaned title and body; trained on even ids,
+    predicting odd ids. An odd id with several distinct rows gets the
+    prediction of its smallest row, so each id has one answer."""
     q = read_questions(spark, data_dir).dropDuplicates()
     q = q.withColumn("first_tag", F.split("tags", " ")[0]).where(F.col("first_tag") != "")
-    cleaned = with_clean_text(q).withColumn(
-        "words", F.concat(text.words_of("title_clean"), text.words_of("content_clean"))
-    )
-    pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="first_tag", outputCol="label"),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-        NaiveBayes(featuresCol="tf", labelCol="label", smoothing=1.0, modelType="multinomial"),
-    ])
-    model = pipeline.fit(cleaned.where(F.col("id") % 2 == 0))
-    labels = model.stages[0].labels
-    scored = model.stages[2].transform(model.stages[1].transform(cleaned.where(F.col("id") % 2 != 0)))
-    decoded = F.element_at(F.array(*[F.lit(v) for v in labels]), F.col("prediction").cast("int") + 1)
-    rows = scored.select("id", decoded.alias("predicted_tag"), F.struct("title", "content", "tags").alias("row"))
-    return rows.groupBy("id").agg(F.min_by("predicted_tag", "row").alias("predicted_tag"))
+    train = with_clean_text(q.where(F.col("id") % 2 == 0))
+    test = q.where(F.col("id") % 2 != 0).groupBy("id").agg(F.min(F.struct("title", "content", "tags")).alias("row"))
+    test = with_clean_text(test.select("id", "row.*"))
+    words = F.concat(text.words_of("title_clean"), text.words_of("content_clean"))
+    return bayes.classify(train.select("first_tag", words.alias("words")), test.select("id", words.alias("words")),
+                          "first_tag", "id").withColumnRenamed("first_tag", "predicted_tag")
 
 
 def tag_cooccurrence_lift(spark: SparkSession, data_dir: str) -> DataFrame:

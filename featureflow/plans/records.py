@@ -11,12 +11,16 @@ from featureflow.session import read_parquet, run_dir
 from featureflow.sources import manifest, question_dump
 
 
+LINES_SCHEMA = "file_name string, line_no bigint, line string"
+RECORDS_SCHEMA = "record_id bigint, file_name string, record string"
+
+
 def read_manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, f"{data_dir}/manifest_lines.parquet", heavy=True).select("file_name", "line_no", "line")
+    return read_parquet(spark, f"{data_dir}/manifest_lines.parquet", LINES_SCHEMA)
 
 
 def read_question_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, f"{data_dir}/question_records.parquet", heavy=True).select("record_id", "file_name", "record")
+    return read_parquet(spark, f"{data_dir}/question_records.parquet", RECORDS_SCHEMA)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +31,10 @@ def csv_drop_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.drop_headers(read_manifest_lines(spark, data_dir))
 
 
-def manifest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed passenger records; rejected lines go to a quarantine folder."""
-    quarantine = run_dir(spark, "manifest-quarantine")
-    return manifest.ingest(read_manifest_lines(spark, data_dir), quarantine)
+def manifest_ingest(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed passenger records; rejected lines go to the folder ``quarantine``
+    (default: a new one in the shared folder)."""
+    return manifest.ingest(read_manifest_lines(spark, data_dir), quarantine or run_dir(spark, "manifest-quarantine"))
 
 
 def ingest_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,16 +49,18 @@ def csv_multiline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return question_dump.scan_records(read_question_records(spark, data_dir)).select("record_id", "fields")
 
 
-def csv_drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four-field records; the removed count per file is written alongside."""
+def csv_drop_malformed(spark: SparkSession, data_dir: str, removed: str | None = None) -> DataFrame:
+    """Four-field records; the removed count per file is written to the folder
+    ``removed`` (default: a new one in the shared folder)."""
     records = read_question_records(spark, data_dir)
-    question_dump.malformed_per_file(records).write.parquet(run_dir(spark, "dump-malformed-report"))
+    question_dump.malformed_per_file(records).write.parquet(removed or run_dir(spark, "dump-malformed-report"))
     return question_dump.four_field_records(records)
 
 
-def question_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    quarantine = run_dir(spark, "dump-quarantine")
-    return question_dump.ingest(read_question_records(spark, data_dir), quarantine)
+def question_dump_ingest(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed questions; rejected records go to the folder ``quarantine``
+    (default: a new one in the shared folder)."""
+    return question_dump.ingest(read_question_records(spark, data_dir), quarantine or run_dir(spark, "dump-quarantine"))
 
 
 def tagged_corpus_from(records: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from featureflow.operators.fold_stats import fold_preparations
 from featureflow.operators.selection import ChiSquareTopK, ChiSquareTopKModel, chi_square_table
 from featureflow.operators.stats import area_under_roc, hash_fold
 from featureflow.presets import CV_FOLDS, FEATURES, SEED, SELECT_K_GRID
-from featureflow.session import cut_lineage, read_parquet, run_dir
+from featureflow.session import cut_lineage, fixed_layout, read_parquet, run_dir
 from featureflow.sources.sinks import read_predictions, write_predictions
 
 PASSENGERS_SCHEMA = T.StructType([
@@ -132,7 +132,7 @@ def tune(spark: SparkSession, passengers: DataFrame, grid=SELECT_K_GRID, folds:
     rows are checkpointed first so every fold reads the same stable input.
     """
     settings = [(int(k), int(d), int(t)) for k in grid for d in depths for t in trees]
-    train = cut_lineage(spark, training_rows(passengers, folds))
+    train = cut_lineage(spark, fixed_layout(training_rows(passengers, folds), "passenger_id"))
     preps = fold_preparations(train, "fold", folds)
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
         per_fold = list(pool.map(lambda f: _fold_metrics(train, f, settings, preps[f]), range(folds)))
@@ -256,7 +256,7 @@ def _fit_classifier(prep: PipelineModel, rows: DataFrame, classifier) -> Pipelin
     distinct prepared rows (exact repeats count once)."""
     label = StringIndexer(inputCol="survived", outputCol="label", stringOrderType="frequencyDesc")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="selected", handleInvalid="keep")
-    distinct = prep.transform(rows.dropDuplicates())
+    distinct = prep.transform(fixed_layout(rows.dropDuplicates(), "passenger_id"))
     return Pipeline(stages=[label, assembler, classifier]).fit(distinct)
 
 
@@ -306,7 +306,7 @@ def survival_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
     """``feature, importance, rank``: impurity-based importance of each of the
     six prepared features in a default random forest fitted on the distinct
     passengers rows, to explain which features carry the survival signal."""
-    train = read_passengers(spark, data_dir).dropDuplicates()
+    train = fixed_layout(read_passengers(spark, data_dir).dropDuplicates(), "passenger_id")
     label = StringIndexer(inputCol="survived", outputCol="label", stringOrderType="frequencyDesc")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="selected", handleInvalid="keep")
     model = Pipeline(stages=[preparation_pipeline(), label, assembler, _forest(5, 20)]).fit(train)

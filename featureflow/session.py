@@ -56,21 +56,14 @@ def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in less than half as many partitions as
-    the cluster has task slots (a single small file, or one file that cannot
-    be split) over all slots, before CPU-heavy per-row work or model
-    training. A wide scan, the normal case for large inputs, is returned
-    unchanged, so large data is never reshuffled just to match slot count."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= slots:
-        return df.repartition(slots)
-    return df
-
-
-def read_parquet(spark: SparkSession, path: str, schema=None, heavy: bool = False) -> DataFrame:
-    """Parquet table with an optional declared schema. ``heavy`` marks input
-    to CPU-heavy per-row work, which is spread when it arrives too narrow."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(path)
-    return spread(df) if heavy else df
+def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Parquet table with an optional declared schema."""
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+
+
+def fixed_layout(df: DataFrame, key: str, partitions: int = 32) -> DataFrame:
+    """``df`` in a set number of partitions by ``key``, sorted by all columns,
+    for training that draws random numbers per partition and row: the same
+    rows then give the same model under any session settings. Larger tables
+    take more ``partitions``."""
+    return df.repartition(partitions, key).sortWithinPartitions(key, *[c for c in df.columns if c != key])

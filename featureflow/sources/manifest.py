@@ -15,6 +15,13 @@ from pyspark.sql import types as T
 from featureflow.functions.csv import csv_fields, strip_trailing_cr
 from featureflow.functions.names import extract_title
 from featureflow.presets import TRAIN_FILE_SUFFIX
+from featureflow.session import cut_lineage
+
+#: Headers that may be sent to every task (some hundred bytes each).
+SENT_HEADERS = 50_000
+#: How numbers are written; casts alone would also take "7.5d", "0x1p3" and "NaN".
+WHOLE = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Declared types of the passenger fields, by header name.
 PASSENGER_FIELDS = [
@@ -77,6 +84,17 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return clean_lines(lines).groupBy("file_name").agg(F.min_by("line", "line_no").alias("header"))
 
 
+def with_headers(lines: DataFrame) -> DataFrame:
+    """``clean_lines`` with the ``header`` of their file.
+
+    One row per file is stored and counted first. Up to ``SENT_HEADERS`` of
+    them go to every task, so the lines stay where they are; only more files
+    than that make it a shuffled join."""
+    headers = cut_lineage(lines.sparkSession, file_headers(lines))
+    small = headers.count() <= SENT_HEADERS
+    return clean_lines(lines).join(F.broadcast(headers) if small else headers, "file_name")
+
+
 def scan(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, fields`` for each non-empty line, headers included."""
     cleaned = clean_lines(lines).where(F.col("line") != "")
@@ -85,9 +103,7 @@ def scan(lines: DataFrame) -> DataFrame:
 
 def drop_headers(lines: DataFrame) -> DataFrame:
     """Lines that differ from their file's header; empty lines are kept."""
-    cleaned = clean_lines(lines)
-    joined = cleaned.join(file_headers(lines), "file_name")
-    return joined.where(F.col("line") != F.col("header")).select("file_name", "line_no", "line")
+    return with_headers(lines).where(F.col("line") != F.col("header")).select("file_name", "line_no", "line")
 
 
 def _typed(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
@@ -96,7 +112,8 @@ def _typed(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
     blank = field.isNull() | (field == "")
     if isinstance(dtype, T.StringType):
         return F.when(~blank, field), F.lit(True)
-    value = F.when(~blank, F.trim(field).try_cast(dtype.simpleString()))
+    written = F.trim(field).rlike(DECIMAL if isinstance(dtype, T.DoubleType) else WHOLE)
+    value = F.when(~blank & written, F.trim(field).try_cast(dtype.simpleString()))
     return value, blank | value.isNotNull()
 
 
@@ -107,9 +124,8 @@ def parse_passengers(lines: DataFrame) -> DataFrame:
     header position; files named ``*_train.csv`` need 12 fields, others 11.
     A line with another field count or an unparsable number is not accepted.
     """
-    cleaned = clean_lines(lines)
-    headers = file_headers(lines).withColumn("header_fields", csv_fields("header"))
-    body = cleaned.join(headers, "file_name").where((F.col("line") != "") & (F.col("line") != F.col("header")))
+    body = with_headers(lines).where((F.col("line") != "") & (F.col("line") != F.col("header")))
+    body = body.withColumn("header_fields", csv_fields("header"))
     labelled = F.col("file_name").endswith(TRAIN_FILE_SUFFIX)
     fields = csv_fields("line")
     body = body.select("file_name", "line_no", "line", labelled.alias("labelled"),
@@ -119,7 +135,7 @@ def parse_passengers(lines: DataFrame) -> DataFrame:
     values = []
     for header_name, name, dtype in PASSENGER_FIELDS:
         pos = F.array_position(F.col("header_fields"), header_name)
-        raw = F.when(pos > 0, F.element_at(F.col("fields"), F.greatest(pos, F.lit(1)).cast("int")))
+        raw = F.when(pos > 0, F.try_element_at(F.col("fields"), F.greatest(pos, F.lit(1)).cast("int")))
         if header_name == "Survived":
             raw = F.when(F.col("labelled"), raw)
         value, ok = _typed(raw, dtype)
@@ -139,6 +155,7 @@ def ingest(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """
     parsed = parse_passengers(lines)
     if quarantine_path:
+        parsed = cut_lineage(lines.sparkSession, parsed)  # parsed once for both
         rejected = parsed.where(~F.col("accepted")).select("file_name", "line_no", "line")
         rejected.write.mode("append").parquet(quarantine_path)
     names = [name for _, name, _ in PASSENGER_FIELDS]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,17 +95,15 @@ def tag_occurrences(stream: DataFrame) -> DataFrame:
 
 def await_batches(query: StreamingQuery, n: int, timeout_s: float = 120.0) -> None:
     """Block until ``n`` micro-batches have completed (or the query ends)."""
-    import time
-
     deadline = time.time() + timeout_s
-    while time.time() < deadline and query.isActive:
-        done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-        if len(done) >= n:
+    while query.isActive:
+        if sum(p.get("numInputRows", 0) > 0 for p in query.recentProgress) >= n:
             return
+        if time.time() > deadline:
+            raise TimeoutError(f"fewer than {n} micro-batches within {timeout_s:g} s")
         time.sleep(0.2)
 
 
-
 def run_tag_counts(spark: SparkSession, source: str, work: str, trigger: dict | None = None,
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the running tag count over Parquet question files in ``source``;

@@ -145,13 +145,13 @@ def test_click_log_ingest_reload_is_idempotent(spark, tmp_path):
     click_log.to_lines(clicks).write.partitionBy("day").text(source)
     bad = tmp_path / "src" / "day=1" / "extra.txt"
     bad.write_text("1\tnot-a-number" + "\t" * 38 + "\n" + "1\t2\n", encoding="utf-8")
-    table, quarantine = str(tmp_path / "table"), str(tmp_path / "q")
-    click_log.ingest(spark, source, table, quarantine)
+    table = str(tmp_path / "table")
+    click_log.ingest(spark, source, table)
     first = Counter(tuple(r) for r in click_log.read_table(spark, table).collect())
-    click_log.ingest(spark, source, table, quarantine, days=[0])
+    click_log.ingest(spark, source, table, days=[0])
     again = Counter(tuple(r) for r in click_log.read_table(spark, table).collect())
     assert first == again == Counter(tuple(r) for r in clicks.collect())
-    assert spark.read.parquet(quarantine).count() == 2
+    assert click_log.read_rejected(spark, table).count() == 2
     scanned = click_log.scan(spark, source).where(F.col("label").isNotNull() & F.col("c1").isNotNull())
     assert {r["c1"] for r in scanned.collect()} >= {"0000abcd", "ffffffff"}
 
