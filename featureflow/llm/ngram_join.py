@@ -11,7 +11,7 @@ of it is never formed:
 * At the first shared column the columns that remain bound the overlap from
   above. Pairs below the overlap that their sizes ask for are discarded there.
 * Columns of many documents do not form all their pairs. First every document
-  is compared with one other; later only pairs whose documents are not yet in
+  is compared with a few central ones; later only pairs whose documents are not yet in
   one group are formed.
 
 The overlaps of the pairs that are left are then counted over all columns.
@@ -36,6 +36,9 @@ WORDS = 5
 SAMPLE, FREQUENT = 4_000, 3
 #: Up to this many documents, a column forms all its pairs at once.
 SMALL = 16
+#: In larger columns, all texts are first compared with this many central ones:
+#: those with the least of their own, such as the original of altered copies.
+CENTRAL = 4
 #: Column entries in one block; blocks are as many as the corpus needs.
 BLOCK_ENTRIES = 500_000
 #: Texts whose n-grams can be asked for by sending their list to every task.
@@ -143,7 +146,8 @@ def _multiply(percent: int):
             sizes.append(who[place, 1])
             left.append(np.frombuffer(rest, np.int32).astype(np.int64))
         keys, texts, sizes, left = map(np.concatenate, (keys, texts, sizes, left))
-        order = np.lexsort((texts, keys))
+        # Within a column, texts with the fewest columns of their own before it come first.
+        order = np.lexsort((texts, -left / sizes, keys))
         keys, texts, sizes, left = keys[order], texts[order], sizes[order], left[order]
         new = np.append(True, (keys[1:] != keys[:-1]) | (texts[1:] != texts[:-1]))  # copies of a text count once
         keys, texts, sizes, left = keys[new], texts[new], sizes[new], left[new]
@@ -161,9 +165,11 @@ def _multiply(percent: int):
             i = i[near(i, i + step)]
             pairs.append(np.column_stack([texts[i], texts[i + step]]))
         many = np.flatnonzero(members > SMALL)
-        i = many[(many != first[many])]
-        i = i[near(first[i], i)]
-        pairs.append(np.column_stack([texts[first[i]], texts[i]]))
+        for step in range(CENTRAL):
+            i = many[many > first[many] + step]
+            j = first[i] + step
+            i, j = i[near(i, j)], j[near(i, j)]
+            pairs.append(np.sort(np.column_stack([texts[i], texts[j]]), axis=1))
         pairs = np.unique(np.concatenate(pairs), axis=0)
         none = np.zeros(len(pairs), np.int64)
         column = lambda a, b: pa.array(np.concatenate([a, b]))
