@@ -37,7 +37,7 @@ CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Hashed features; the first 64 places are levels of text statistics.
 BINS, STATISTICS = 1 << 20, 64
 #: Most labelled documents, and most documents overall, that scorers are fitted to.
-LABELLED_ROWS, TRAINING_ROWS = 16_000, 16_000
+LABELLED_ROWS, TRAINING_ROWS = 12_000, 12_000
 #: Most words remembered per task.
 REMEMBERED = 400_000
 LABELLERS = ("insults_a", "insults_b", "symbols", "shouting", "repeats", "fitted_a", "fitted_b")
