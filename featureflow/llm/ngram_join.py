@@ -14,7 +14,10 @@ of it is never formed:
   is compared with a few central ones; later only pairs whose documents are not yet in
   one group are formed.
 
-The overlaps of the pairs that are left are then counted over all columns.
+The pairs that are left are compared by how many columns each document has in
+every of ``GROUPS`` groups of columns. The smaller of the two numbers, summed over
+the groups, is a second upper bound on the overlap. The few pairs that pass it
+have their overlaps counted over all columns.
 """
 
 from __future__ import annotations
@@ -41,6 +44,8 @@ SMALL = 16
 CENTRAL = 4
 #: Column entries in one block; blocks are as many as the corpus needs.
 BLOCK_ENTRIES = 500_000
+#: Groups of columns whose sizes bound the overlap of two documents.
+GROUPS = 256
 #: Texts whose n-grams can be asked for by sending their list to every task.
 SENT_TEXTS = 1_000_000
 #: Documents read at a time; their place in the list fits two bytes.
@@ -94,8 +99,8 @@ def _frequent(texts: DataFrame) -> np.ndarray:
 
 
 def _columns(frequent: np.ndarray, blocks: int, percent: int):
-    """Per step of documents: one row with their ids, texts and sizes (block
-    -1), and one per block of columns with the entries that open documents."""
+    """Per step of documents: one row with their ids, texts, sizes and columns
+    per group (block -1), and one per block of columns with the entries that open documents."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -104,9 +109,11 @@ def _columns(frequent: np.ndarray, blocks: int, percent: int):
                 batch = whole.slice(at, STEP)
                 texts = batch["t"].to_numpy()
                 sizes, keys, owners, left = np.zeros(len(texts), np.int64), [], [], []
+                held = np.zeros((len(texts), GROUPS), np.uint8)
                 for k, text in enumerate(batch["text"]):
                     grams = shingles(text.as_py(), hashes)
                     n = sizes[k] = len(grams)
+                    held[k] = np.minimum(np.bincount(grams & (GROUPS - 1), minlength=GROUPS), 255)
                     first = n - -(-percent * n // 100) + 1 if n else 0
                     if len(frequent) and n:
                         common = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] == grams
@@ -118,7 +125,7 @@ def _columns(frequent: np.ndarray, blocks: int, percent: int):
                 block = (keys.view(np.uint64) >> np.uint64(20)) % np.uint64(blocks)
                 order = np.argsort(block, kind="stable")
                 ends = np.searchsorted(block[order], np.arange(blocks + 1, dtype=np.uint64))
-                rows = [(-1, texts.tobytes(), sizes.tobytes(), None, None)]
+                rows = [(-1, texts.tobytes(), sizes.tobytes(), held.tobytes(), None)]
                 for b in np.flatnonzero(np.diff(ends)):
                     mine = order[ends[b]:ends[b + 1]]
                     who, place = np.unique(owners[mine], return_inverse=True)
@@ -182,12 +189,46 @@ def _multiply(percent: int):
     return multiply
 
 
-def _overlaps(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) that link, by overlap counts over all columns."""
-    pairs = cut_lineage(texts.sparkSession, pairs.distinct())
+def _asked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose text ``t`` is in one of the ``pairs``."""
     asked = pairs.select(F.explode(F.array("a", "b")).alias("_t")).distinct()
     few = asked.count() <= SENT_TEXTS
-    asked = texts.join(F.broadcast(asked) if few else asked, F.col("t") == F.col("_t"), "left_semi")
+    return texts.join(F.broadcast(asked) if few else asked, F.col("t") == F.col("_t"), "left_semi")
+
+
+def _matched(rows: DataFrame, value: str, pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the ``value`` of both texts, as ``x`` and ``y``; copies of a text count once."""
+    rows = rows.groupBy("t").agg(F.first(value).alias(value))
+    return pairs.join(rows.select(F.col("t").alias("a"), F.col(value).alias("x")), "a").join(
+        rows.select(F.col("t").alias("b"), F.col(value).alias("y")), "b").select("a", "b", "x", "y")
+
+
+def _possible(columns: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose columns per group allow the overlap they need."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for who, held in zip(batch["who"], batch["place"], strict=True):
+                held = pa.Array.from_buffers(pa.binary(GROUPS), len(held.as_buffer()) // GROUPS, [None, held.as_buffer()])
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(who.as_buffer(), np.int64)), held.cast(pa.binary())],
+                                                 names=["t", "held"])
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, GROUPS) for c in "xy")
+            n, m, both = (v.sum(axis=1, dtype=np.int64) for v in (x, y, np.minimum(x, y)))
+            full = np.maximum(x, y).max(axis=1, initial=0) == 255  # too many columns for this bound
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(
+                pa.array(full | (both >= needed_overlap(n, m, percent))))
+
+    held = columns.where("block = -1").select("who", "place").mapInArrow(unpack, "t bigint, held binary")
+    return _matched(_asked(held, pairs), "held", pairs).mapInArrow(bound, "a bigint, b bigint")
+
+
+def _overlaps(texts: DataFrame, columns: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that link, by overlap counts over all columns."""
+    spark = texts.sparkSession
+    pairs = cut_lineage(spark, _possible(columns, cut_lineage(spark, pairs.distinct()), percent))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -197,8 +238,7 @@ def _overlaps(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch["t"], pa.array(
                     [shingles(t.as_py(), hashes).tobytes() for t in batch["text"]], pa.binary())], names=["t", "grams"])
 
-    rows = asked.select("t", "text").mapInArrow(read, "t bigint, grams binary")
-    rows = rows.groupBy("t").agg(F.first("grams").alias("grams"))
+    rows = _asked(texts, pairs).select("t", "text").mapInArrow(read, "t bigint, grams binary")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,9 +249,7 @@ def _overlaps(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    matched = pairs.join(rows.select(F.col("t").alias("a"), F.col("grams").alias("x")), "a").join(
-        rows.select(F.col("t").alias("b"), F.col("grams").alias("y")), "b")
-    return matched.select("a", "b", "x", "y").mapInArrow(count, "a bigint, b bigint")
+    return _matched(rows, "grams", pairs).mapInArrow(count, "a bigint, b bigint")
 
 
 def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -236,7 +274,7 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     found = cut_lineage(spark, columns.where("block >= 0").groupBy("block").applyInArrow(
         _multiply(percent), "a bigint, b bigint, gram bigint, size bigint, remaining bigint"))
-    links = cut_lineage(spark, _overlaps(texts, found.where("b is not null").select("a", "b"), percent))
+    links = cut_lineage(spark, _overlaps(texts, columns, found.where("b is not null").select("a", "b"), percent))
 
     # Columns with many texts: pairs between texts that are in different groups so far.
     groups = components(links)
@@ -250,7 +288,7 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     rest = entries.join(other, (F.col("gram") == F.col("_gram")) & (F.col("component") < F.col("_component"))
                         & (F.least("remaining", "_remaining") >= need)).select(
         F.least("a", "_a").alias("a"), F.greatest("a", "_a").alias("b"))
-    groups = components(links.unionByName(_overlaps(texts, rest, percent)))
+    groups = components(links.unionByName(_overlaps(texts, columns, rest, percent)))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
