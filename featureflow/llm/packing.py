@@ -15,6 +15,7 @@ every possible cut, from which the checksum of any piece follows.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -51,14 +52,20 @@ class WordIds(dict):
         shown = {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in plain)}
         self.shown = {b: shown[b] for b in range(256)}
 
+    @staticmethod
+    def packed(tokens: list) -> bytes:
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if len(text) > 1 and text[-1] in ".," and text[-2].isalpha():
+        if word.isalpha():
+            ids = self.packed(self.tokenizer.model.tokenize(text.lower()))
+        elif len(text) > 1 and text[-1] in ".," and text[-2].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]  # punctuation after a letter is split off
         elif text.isalpha() and max(text) < "İ":
             # Plain Latin letters need no normalising but lower case, and no splitting.
             letters = text.lower().encode().decode("latin-1").translate(self.shown)
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
+            ids = self.packed(self.tokenizer.model.tokenize(letters))
         else:
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) >= REMEMBERED:
