@@ -50,7 +50,7 @@ GROUPS = 256
 SENT_TEXTS = 1_000_000
 #: Documents read at a time; their place in the list fits two bytes.
 STEP = 2_000
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 
 class WordHashes(dict):
