@@ -79,5 +79,10 @@ def tagged_corpus_from(records: DataFrame) -> DataFrame:
     return cleaned.select("id", F.explode(text.split_tags("tags")).alias("tag"), "title_clean", "content_clean")
 
 
+def tagged_corpus_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The cleaned (question, tag) rows of question dump files."""
+    return tagged_corpus_from(question_dump.read_dump_records(spark, paths))
+
+
 def tagged_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged_corpus_from(read_question_records(spark, data_dir))

@@ -27,6 +27,7 @@ from featureflow.operators.selection import ChiSquareTopK, ChiSquareTopKModel, c
 from featureflow.operators.stats import area_under_roc, hash_fold
 from featureflow.presets import CV_FOLDS, FEATURES, SEED, SELECT_K_GRID
 from featureflow.session import cut_lineage, fixed_layout, read_parquet, run_dir
+from featureflow.sources import manifest
 from featureflow.sources.sinks import read_predictions, write_predictions
 
 PASSENGERS_SCHEMA = T.StructType([
@@ -185,19 +186,32 @@ def report(cv_model: TuningResult) -> DataFrame:
     return out
 
 
-def train_and_score(spark: SparkSession, data_dir: str) -> dict:
-    """The whole job: tune and refit on passengers, save the model, score
-    passengers_to_score, write header-less CSV predictions (never
-    overwriting) and the tuning report. Returns the written paths."""
+def train_and_score_rows(spark: SparkSession, passengers: DataFrame, scoring: DataFrame) -> dict:
+    """The whole job: tune and refit on ``passengers``, save the model, score
+    ``scoring``, write header-less CSV predictions (never overwriting) and the
+    tuning report. Returns the written paths."""
     out = run_dir(spark, "survival")
-    cv_model = tune(spark, read_passengers(spark, data_dir))
+    cv_model = tune(spark, passengers)
     cv_model.bestModel.write().save(f"{out}/model")
-    scoring = scoring_rows(read_passengers(spark, data_dir, scoring=True))
-    write_predictions(predict(cv_model.bestModel, scoring), f"{out}/predictions")
+    write_predictions(predict(cv_model.bestModel, scoring_rows(scoring)), f"{out}/predictions")
     report(cv_model).write.parquet(f"{out}/report")
     return {"model": f"{out}/model", "predictions": f"{out}/predictions", "report": f"{out}/report"}
 
 
+def train_and_score(spark: SparkSession, data_dir: str) -> dict:
+    """``train_and_score_rows`` on the passenger tables of ``data_dir``."""
+    return train_and_score_rows(spark, read_passengers(spark, data_dir), read_passengers(spark, data_dir, scoring=True))
+
+
+def train_and_score_files(spark: SparkSession, labelled: str | list[str], to_score: str | list[str]) -> dict:
+    """``train_and_score_rows`` on passenger CSV files; headers and malformed
+    lines are dropped."""
+    passengers, scoring = (
+        manifest.accepted_file_rows(manifest.read_files(spark, paths, has_label)).select(schema.names)
+        for paths, has_label, schema in ((labelled, True, PASSENGERS_SCHEMA), (to_score, False, SCORING_SCHEMA)))
+    return train_and_score_rows(spark, passengers, scoring)
+
+
 def survival_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the trained survival model, read back from the CSV sink."""
     return read_predictions(spark, train_and_score(spark, data_dir)["predictions"])

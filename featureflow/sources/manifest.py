@@ -67,9 +67,9 @@ def read_files(spark: SparkSession, paths: str | list[str], labelled: bool) -> D
 def accepted_file_rows(rows: DataFrame) -> DataFrame:
     """Rows of ``read_files`` that parsed against the full schema, with a
     title; headers and malformed lines are dropped. The corrupt-record check
-    is taken on the cached full row, so it does not depend on which columns
+    is taken on the stored full row, so it does not depend on which columns
     are selected later."""
-    full = rows.persist()
+    full = cut_lineage(rows.sparkSession, rows)
     kept = full.where(F.col("_corrupt").isNull()).drop("_corrupt")
     return kept.withColumn("title", extract_title("name"))
 

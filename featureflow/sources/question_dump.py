@@ -1,9 +1,9 @@
 """Question dump files: fully quoted CSV whose fields may span lines.
 
-A dump can be read two ways with the same result: as files, with Spark's
-multi-line CSV reader and a declared schema, or as a table of raw records,
-parsed per record with a JVM regex (splittable, so one huge dump spreads over
-many tasks; the multi-line reader reads each file in one task).
+``read_dump_records`` cuts files into raw records, so that one huge dump
+spreads over many tasks, and the records are parsed one by one with a JVM
+regex. ``read_dump_files`` uses Spark's multi-line CSV reader instead, which
+reads each file in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 
 from featureflow.functions.csv import csv_fields
 from featureflow.presets import QUESTION_HEADER
+from featureflow.session import cut_lineage
+
+#: What lies between the texts of two records.
+BETWEEN_RECORDS = '"\n"'
 
 DUMP_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("title", T.StringType()),
@@ -40,6 +44,24 @@ def read_dump_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def read_dump_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``record_id, file_name, record``: dump files cut into raw records, a
+    large file by many tasks at once.
+
+    A record ends at a quote, a newline and a quote. A text that holds these
+    three in a row is cut there; its parts have too few fields and count as
+    malformed. ``read_dump_files`` reads such texts whole.
+    """
+    rows = spark.read.option("lineSep", BETWEEN_RECORDS).text(paths).select("value", "_metadata.file_name")
+    text = F.col("value")
+    # Cutting takes both quotes, except before the first record of a file and after the last.
+    opened = F.when(text.startswith('"') & ~text.startswith('",'), text).otherwise(F.concat(F.lit('"'), text))
+    rows = rows.select("file_name", opened.alias("_text"))
+    quotes = F.length("_text") - F.length(F.translate("_text", '"', ""))
+    record = F.when(quotes % 2 == 1, F.concat("_text", F.lit('"'))).otherwise(F.regexp_replace("_text", r"\r?\n\z", ""))
+    return rows.select(F.monotonically_increasing_id().alias("record_id"), "file_name", record.alias("record"))
+
+
 def scan_records(records: DataFrame) -> DataFrame:
     """``record_id, file_name, fields``: one parsed field list per raw record."""
     return records.select("record_id", "file_name", csv_fields("record").alias("fields"))
@@ -87,6 +109,7 @@ def ingest(records: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     ``quarantine_path`` when it is given."""
     parsed = parse_questions(records)
     if quarantine_path:
+        parsed = cut_lineage(records.sparkSession, parsed)  # parsed once for both
         rejected = parsed.where(F.col("status") == "rejected").select("file_name", "record_id", "record")
         rejected.write.mode("append").parquet(quarantine_path)
     ok = parsed.where(F.col("status") == "accepted")

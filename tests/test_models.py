@@ -1,6 +1,7 @@
 """Model invariants: one answer per id, decoded classes, held-out quality,
 stable results for the same seed, and identical output after save and load."""
 
+import csv
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from featureflow.operators.features import feature_array, preparation_pipeline
 from featureflow.plans import clicks, questions, survival
 from featureflow.presets import SEED
+from featureflow.sources import manifest, sinks
 
 
 def test_tree_models_beat_chance_on_held_out_fold(spark, sf001):
@@ -75,6 +77,19 @@ def test_saved_model_scores_identically(spark, sf001, trained, tmp_path):
     assert len({r["passenger_id"] for r in after}) == len(after)
 
 
+def test_files_and_tables_give_the_same_predictions(spark, sf0001, tmp_path):
+    for name, scoring in (("train", False), ("test", True)):
+        rows = survival.read_passengers(spark, sf0001, scoring)
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            out = csv.writer(file, lineterminator="\n")
+            out.writerow([header for header, column, _ in manifest.PASSENGER_FIELDS if column in rows.columns])
+            out.writerows(rows.collect())
+    paths = survival.train_and_score_files(spark, str(tmp_path / "train.csv"), str(tmp_path / "test.csv"))
+    got = sorted(sinks.read_predictions(spark, paths["predictions"]).collect())
+    assert got == sorted(survival.survival_train_and_score(spark, sf0001).collect())
+    assert spark.read.parquet(paths["report"]).count() == 3
+
+
 def test_accuracy_beats_majority_on_held_out_rows(spark, sf001):
     rows = survival.training_rows(survival.read_passengers(spark, sf001))
     held = rows.where(F.col("fold") == 0)

@@ -135,6 +135,22 @@ def test_dump_files_read_with_multiline_reader(spark, tmp_path):
     assert [r["n_removed"] for r in question_dump.malformed_per_file(table).collect()] == [1]
 
 
+def test_one_dump_file_is_read_by_many_tasks(spark, sf001, tmp_path):
+    rows = records.read_question_records(spark, sf001).orderBy("record_id").collect()
+    path = tmp_path / "dump.csv"
+    path.write_text("\n".join(r["record"] for r in rows) + "\n", encoding="utf-8", newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = question_dump.read_dump_records(spark, str(path))
+        assert read.rdd.getNumPartitions() > 4
+        assert Counter(r["record"] for r in read.collect()) == Counter(r["record"] for r in rows)
+        got = Counter(map(tuple, records.tagged_corpus_from_files(spark, str(path)).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == Counter(map(tuple, records.tagged_corpus(spark, sf001).collect()))
+
+
 def test_click_log_ingest_reload_is_idempotent(spark, tmp_path):
     # Made-up click rows: a repeat, a null category, a late row.
     base = [1] + [None] * 13 + ["0000abcd"] + [None] * 25
