@@ -48,33 +48,59 @@ BLOCK_ENTRIES = 500_000
 GROUPS = 256
 #: Texts whose n-grams can be asked for by sending their list to every task.
 SENT_TEXTS = 1_000_000
+#: Bits of a hash that follow the leading ones by which frequent n-grams are looked up first.
+LEADING = 42
 #: Documents read at a time; their place in the list fits two bytes.
 STEP = 2_000
-REMEMBERED = 250_000
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word) >> 1
-        return found
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.multiply.accumulate(np.append(np.uint64(1), np.full(count - 1, base % (1 << 64), np.uint64)))
 
 
-def shingles(text: str | None, hashes: WordHashes, size: int = WORDS) -> np.ndarray:
+#: A word's hash is the sum of its bytes' codes times rising powers of an odd number, modulo 2**64.
+CODES = np.array([xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256)], np.uint64)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+#: Bytes that the tables of powers cover; longer texts go on from there.
+PART = 1 << 14
+POWERS, INVERSES = _powers(BASE, PART), _powers(INVERSE, PART)
+SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+
+def word_hashes(data: bytes) -> np.ndarray:
+    """64-bit hashes of the words of a text, in turn.
+
+    Running sums over the text give that of any word as a difference, and an
+    inverse power makes it the same wherever the word stands."""
+    text = np.frombuffer(data, np.uint8)
+    parts = len(text) // PART + 1
+    sums = np.zeros(len(text) + 1, np.uint64)
+    for k, power in enumerate(_powers(pow(BASE, PART, 1 << 64), parts)):
+        part = CODES[text[k * PART:(k + 1) * PART]]
+        sums[k * PART + 1:(k + 1) * PART + 1] = part * POWERS[:len(part)] * power
+    np.cumsum(sums, out=sums)
+    edges = np.flatnonzero(np.diff(~SPACE[text], prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    back = INVERSES[starts % PART] * _powers(pow(INVERSE, PART, 1 << 64), parts)[starts // PART]
+    return (sums[ends] - sums[starts]) * back
+
+
+def shingles(text: str | None, size: int = WORDS) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the ``size``-word n-grams of a text,
     letters A-Z in lower case; of all its words if there are fewer."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    n = len(words)
+    w = word_hashes((text or "").encode("utf-8", "surrogatepass").lower())
+    n = len(w)
     if not n:
         return np.zeros(0, np.int64)
-    w = np.fromiter(map(hashes.__getitem__, words), np.uint64, n)
+    w ^= w >> np.uint64(32)
     length = min(n, size)
     found = np.full(n - length + 1, length, np.uint64)
     for k in range(length):
         found = (found ^ w[k:k + len(found)]) * np.uint64(0x9E3779B97F4A7C15)
         found ^= found >> np.uint64(29)
-    return np.unique((found * np.uint64(0xBF58476D1CE4E5B9)).view(np.int64))
+    found = np.sort((found * np.uint64(0xBF58476D1CE4E5B9)).view(np.int64))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def needed_overlap(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
@@ -89,10 +115,9 @@ def _frequent(texts: DataFrame) -> np.ndarray:
     chosen = texts.where(F.pmod(F.xxhash64("doc_id", "t"), F.lit(1 << 20)) < int(min(1.0, SAMPLE / max(1, total)) * (1 << 20)) + 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for text in batch.column(0):
-                yield pa.RecordBatch.from_arrays([pa.array(shingles(text.as_py(), hashes))], names=["gram"])
+                yield pa.RecordBatch.from_arrays([pa.array(shingles(text.as_py()))], names=["gram"])
 
     rows = chosen.limit(2 * SAMPLE).select("text").mapInArrow(read, "gram bigint").groupBy("gram").count()
     return np.sort(rows.where(F.col("count") >= FREQUENT).select("gram").toArrow()["gram"].to_numpy())
@@ -103,7 +128,8 @@ def _columns(frequent: np.ndarray, blocks: int, percent: int):
     per group (block -1), and one per block of columns with the entries that open documents."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        leading = np.zeros(1 << 64 - LEADING, bool)  # most n-grams share their leading bits with no frequent one
+        leading[(frequent >> LEADING) + len(leading) // 2] = True
         for whole in batches:
             for at in range(0, whole.num_rows, STEP):
                 batch = whole.slice(at, STEP)
@@ -111,12 +137,15 @@ def _columns(frequent: np.ndarray, blocks: int, percent: int):
                 sizes, keys, owners, left = np.zeros(len(texts), np.int64), [], [], []
                 held = np.zeros((len(texts), GROUPS), np.uint8)
                 for k, text in enumerate(batch["text"]):
-                    grams = shingles(text.as_py(), hashes)
+                    grams = shingles(text.as_py())
                     n = sizes[k] = len(grams)
                     held[k] = np.minimum(np.bincount(grams & (GROUPS - 1), minlength=GROUPS), 255)
                     first = n - -(-percent * n // 100) + 1 if n else 0
                     if len(frequent) and n:
-                        common = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] == grams
+                        maybe = np.flatnonzero(leading[(grams >> LEADING) + len(leading) // 2])
+                        near = frequent[np.minimum(np.searchsorted(frequent, grams[maybe]), len(frequent) - 1)]
+                        common = np.zeros(n, bool)
+                        common[maybe] = near == grams[maybe]
                         grams = np.concatenate([grams[~common], grams[common]])
                     keys.append(grams[:first])
                     owners.append(np.full(first, k, np.int64))
@@ -231,12 +260,11 @@ def _overlaps(texts: DataFrame, columns: DataFrame, pairs: DataFrame, percent: i
     pairs = cut_lineage(spark, _possible(columns, cut_lineage(spark, pairs.distinct()), percent))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for whole in batches:
             for at in range(0, whole.num_rows, STEP):
                 batch = whole.slice(at, STEP)
                 yield pa.RecordBatch.from_arrays([batch["t"], pa.array(
-                    [shingles(t.as_py(), hashes).tobytes() for t in batch["text"]], pa.binary())], names=["t", "grams"])
+                    [shingles(t.as_py()).tobytes() for t in batch["text"]], pa.binary())], names=["t", "grams"])
 
     rows = _asked(texts, pairs).select("t", "text").mapInArrow(read, "t bigint, grams binary")
 

@@ -191,6 +191,18 @@ def test_ngram_groups_equal_all_pairs(spark, odd_docs, text, monkeypatch, small)
     assert sorted(key(r["doc_id"]) for r in kept.collect()) == sorted(map(key, [0, 3, 4, 5, 6, 8, None, 10, 11, 12, 13]))
 
 
+def test_word_hashes_tell_words_apart_wherever_they_stand():
+    part, rng = ngram_join.PART, np.random.default_rng(5)
+    texts = [b"", b" \n", b"a", b"x" * (2 * part + 3), b" " * part + b"a"]
+    texts += [bytes(rng.choice(list(b"abc \n\x0b\x1c\x00\xc3"), n)) for n in (5, 300, part - 1, part, part + 1, 3 * part + 7)]
+    known = {}
+    for text in texts:
+        words, found = text.split(), ngram_join.word_hashes(text).tolist()
+        assert len(found) == len(words)
+        assert all(known.setdefault(w, h) == h for w, h in zip(words, found))
+    assert len(set(known.values())) == len(known) > 1000
+
+
 def test_piece_counts_equal_a_unigram_tokenizer(odd_docs, text):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
