@@ -91,7 +91,10 @@ def _read(path: str):
         for batch in batches:
             lengths, cuts, terms = [], [], []
             for text in batch["text"]:
-                data = b"".join([*map(known.__getitem__, (text.as_py() or "").encode().split()), end])
+                data = (text.as_py() or "").encode()
+                if data.isascii():  # the tokenizer ignores case; accents must meet their letters first
+                    data = data.lower()
+                data = b"".join([*map(known.__getitem__, data.split()), end])
                 n = len(data) // 4
                 # Checksum of each full sequence, then of the rest up to every cut and its end.
                 rest = n // SEQUENCE * SEQUENCE
