@@ -128,6 +128,16 @@ def test_boilerplate_goes_and_copies_stay(spark, text):
     assert all(got[200 + k]["removed_words"] == 0 and got[200 + k]["kept"] for k in range(40))
 
 
+def test_pages_that_share_several_lines_are_counted_each(spark, text):
+    template = "\n".join(text(500 + k, 8) for k in range(10))
+    rows = [(k, template + "\n" + text(600 + k, 20), "h") for k in range(60)]
+    rows += [(100 + k, text(700, 40) + "\n" + text(701, 40), "h") for k in range(30)]  # copies of one document
+    rows += [(200 + k, text(800, 60), "few") for k in range(20)]
+    got = {r["doc_id"]: r for r in line_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(got[k]["removed_words"] == 80 and not got[k]["kept"] for k in range(60))
+    assert all(r["removed_words"] == 0 for k, r in got.items() if k >= 100)
+
+
 def test_embedding_links_equal_all_cosines(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 40)
     rng = np.random.default_rng(3)
