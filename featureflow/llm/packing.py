@@ -2,7 +2,9 @@
 
 A document longer than a sequence fills whole sequences on its own; its rest,
 like every shorter document, shares a sequence with related ones. Documents
-are dealt into shards. Each shard has an inverted index of token ids with
+are dealt into shards by content: a tree of splits, fitted to a sample of
+documents weighted by corpus-wide frequencies of their ids, sends related ones
+to the same shard however many there are. Each shard has an index of token ids with
 BM25 weights: an unused document seeds a sequence, the index returns the
 unused documents nearest to it, and these fill the sequence in order. The last
 one is cut where the sequence is full, and what is left of it seeds the next.
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureflow.llm.common import documents, tokenizer_path
+from featureflow.session import cut_lineage
 
 SEQUENCE = 2048
 #: Documents are cut at multiples of this many tokens, counted from a sequence boundary.
@@ -32,6 +35,10 @@ GRAIN = 16
 #: Id that ends every document.
 END = 1
 SHARD_ROWS = 4096
+#: The splits between shards see one document in so many, and this many at least.
+SAMPLE_EVERY, SAMPLE_LEAST = 64, 8192
+#: Length of the vectors that the splits compare.
+SKETCH = 64
 #: BM25: saturation of repeats, influence of length, and telling ids per query.
 K1, B, QUERY_TERMS = 1.2, 0.75, 8
 REMEMBERED = 700_000
@@ -108,21 +115,137 @@ def _read(path: str):
                 cuts.append(np.array(sums, np.uint32).tobytes())
                 terms.append(ids.astype(np.uint16).tobytes() + np.minimum(counts, 255).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["shard"], pa.array(lengths, pa.int64()), pa.array(cuts, pa.binary()), pa.array(terms, pa.binary())],
-                names=["doc_id", "shard", "doc_tokens", "cuts", "terms"])
+                [batch["doc_id"], pa.array(lengths, pa.int64()), pa.array(cuts, pa.binary()), pa.array(terms, pa.binary())],
+                names=["doc_id", "doc_tokens", "cuts", "terms"])
 
     return read
 
 
+def _unpacked(terms: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, id and count of every distinct id."""
+    sizes = np.array([len(t) // 3 for t in terms], np.int64)
+    ids = np.concatenate([np.frombuffer(t, np.uint16, s) for t, s in zip(terms, sizes, strict=True)]).astype(np.int64)
+    counts = np.concatenate([np.frombuffer(t, np.uint8, s, 2 * s) for t, s in zip(terms, sizes, strict=True)]).astype(np.float64)
+    return np.repeat(np.arange(len(terms)), sizes), ids, counts
+
+
+def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of this task that have each id."""
+    found = np.zeros(1 << 16, np.int64)
+    for batch in batches:
+        for t in batch["terms"].to_pylist():
+            found[np.frombuffer(t, np.uint16, len(t) // 3)] += 1
+    ids = np.flatnonzero(found)
+    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found[ids])], names=["id", "n"])
+
+
+def _sketches(terms: list[bytes], weight: np.ndarray) -> np.ndarray:
+    """A unit vector per document; those of related documents are close. Each
+    id adds its weight to one place, with a sign, both drawn once per id."""
+    docs, ids, counts = _unpacked(terms)
+    rng = np.random.default_rng(0)
+    place, sign = rng.integers(0, SKETCH, 1 << 16), rng.choice([-1.0, 1.0], 1 << 16)
+    flat = np.bincount(docs * SKETCH + place[ids], (weight * sign)[ids] * counts / (counts + K1), len(terms) * SKETCH)
+    vectors = flat.reshape(-1, SKETCH)
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+class Splits:
+    """A tree that halves a sample where it falls apart best, until no part
+    stands for more than a shard. Parts that nothing tells apart, such as many
+    copies of one text, get several shards."""
+
+    def __init__(self, sample: np.ndarray, most: float):
+        self.direction, self.limit, self.below, self.first, self.shards = [], [], [], [], []
+        total, waiting = 0, [(self._node(), np.arange(len(sample)))]
+        while waiting:
+            node, rows = waiting.pop()
+            along, cut = None, None
+            if len(rows) > most:
+                x = sample[rows]
+                direction = np.linalg.eigh(np.cov(x.T))[1][:, -1]
+                along = x @ direction
+                cut = self._cut(np.sort(along))
+            if cut is None:
+                self.first[node], self.shards[node] = total, max(1, int(np.ceil(len(rows) / most)))
+                total += self.shards[node]
+            else:
+                self.direction[node], self.limit[node], self.below[node] = direction, cut, len(self.limit)
+                waiting += [(self._node(), rows[along <= cut]), (self._node(), rows[along > cut])]
+        self.direction = np.array(self.direction, np.float32)
+        self.limit, self.below, self.first, self.shards = map(np.array, (self.limit, self.below, self.first, self.shards))
+
+    def _node(self) -> int:
+        for column, value in ((self.direction, np.zeros(SKETCH)), (self.limit, 0.0), (self.below, -1), (self.first, 0), (self.shards, 1)):
+            column.append(value)
+        return len(self.limit) - 1
+
+    @staticmethod
+    def _cut(a: np.ndarray) -> float | None:
+        """Where two groups of sorted values differ most, in the middle half if possible."""
+        n, k = len(a), np.arange(1, len(a))
+        apart = (np.cumsum(a)[:-1] - k * a.mean()) ** 2 / (k * (n - k))
+        apart[np.diff(a) < 1e-5] = -1
+        middle = np.where((k >= n / 4) & (k <= 3 * n / 4), apart, -1)
+        best = middle if middle.max() >= 0 else apart
+        at = int(best.argmax())
+        return float(a[at] + a[at + 1]) / 2 if best[at] >= 0 else None
+
+    def shard(self, vectors: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        """Shard of each vector; ``spread`` deals those of a part with several."""
+        node = np.zeros(len(vectors), np.int64)
+        while (inner := np.flatnonzero(self.below[node] >= 0)).size:
+            at = node[inner]
+            node[inner] = self.below[at] + ((vectors[inner] * self.direction[at]).sum(axis=1) > self.limit[at])
+        return self.first[node] + spread % self.shards[node]
+
+
+def _deal(splits: Splits, weight: np.ndarray):
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1024):
+                batch = whole.slice(start, 1024)
+                shard = splits.shard(_sketches(batch["terms"].to_pylist(), weight), batch["spread"].to_numpy())
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], pa.array(shard, pa.int64()), batch["doc_tokens"], batch["cuts"], batch["terms"]],
+                    names=["doc_id", "shard", "doc_tokens", "cuts", "terms"])
+
+    return deal
+
+
+def _sample(weight: np.ndarray):
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                vectors = _sketches(batch["terms"].to_pylist(), weight).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in vectors], pa.binary())], names=["vector"])
+
+    return sample
+
+
+def into_shards(read: DataFrame) -> DataFrame:
+    """``read`` with a ``shard`` of about ``SHARD_ROWS`` related documents at most."""
+    n = read.count()
+    if n <= SHARD_ROWS:
+        return read.select("doc_id", F.lit(0).cast("bigint").alias("shard"), "doc_tokens", "cuts", "terms")
+    found = read.select("terms").mapInArrow(_count_ids, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    weight = np.zeros(1 << 16)
+    weight[found["id"].to_numpy()] = np.log(1 + (n - found["n"].to_numpy() + 0.5) / (found["n"].to_numpy() + 0.5))
+    part = min(1.0, max(1 / SAMPLE_EVERY, SAMPLE_LEAST / n))
+    chosen = read.where(F.pmod(F.xxhash64("spread"), F.lit(1 << 20)) < int(part * (1 << 20))).select("terms")
+    vectors = chosen.mapInArrow(_sample(weight), "vector binary").toArrow()["vector"].to_pylist()
+    # Sorted, so that the splits do not depend on the order of arrival.
+    splits = Splits(np.frombuffer(b"".join(sorted(vectors)), np.float32).reshape(-1, SKETCH), SHARD_ROWS * part)
+    return read.select("doc_id", "doc_tokens", "cuts", "terms", "spread").mapInArrow(
+        _deal(splits, weight), f"doc_id {read.schema['doc_id'].dataType.simpleString()}, shard bigint, doc_tokens bigint, cuts binary, terms binary")
+
+
 class Neighbours:
     """BM25 over the documents of one shard."""
 
     def __init__(self, terms: list[bytes], lengths: np.ndarray):
         n = len(terms)
-        sizes = np.array([len(t) // 3 for t in terms])
-        ids = np.concatenate([np.frombuffer(t, np.uint16, s) for t, s in zip(terms, sizes, strict=True)]).astype(np.int64)
-        counts = np.concatenate([np.frombuffer(t, np.uint8, s, 2 * s) for t, s in zip(terms, sizes, strict=True)]).astype(np.float64)
-        docs = np.repeat(np.arange(n), sizes)
+        docs, ids, counts = _unpacked(terms)
         found = np.bincount(ids, minlength=1 << 16)
         weight = np.log(1 + (n - found + 0.5) / (found + 0.5))
         self.score = (weight[ids] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * (lengths / max(1.0, lengths.mean()))[docs])))
@@ -222,12 +345,12 @@ def pack(docs: DataFrame, tokenizer: str) -> DataFrame:
     are the end id alone. Repeated rows are packed each. An empty table gives
     an empty result.
     """
-    shards = max(1, -(-docs.count() // SHARD_ROWS))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))
-    read = docs.select("doc_id", "text", shard.alias("shard")).mapInArrow(
-        _read(tokenizer), f"doc_id {kind}, shard bigint, doc_tokens bigint, cuts binary, terms binary")
-    return read.groupBy("shard").applyInArrow(
+    read = docs.select("doc_id", "text").mapInArrow(
+        _read(tokenizer), f"doc_id {kind}, doc_tokens bigint, cuts binary, terms binary")
+    # Written once: texts are tokenized a single time.
+    read = cut_lineage(docs.sparkSession, read.withColumn("spread", F.pmod(F.xxhash64("doc_id", "cuts"), F.lit(1 << 40))))
+    return into_shards(read).groupBy("shard").applyInArrow(
         _pack, f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 

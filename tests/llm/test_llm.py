@@ -4,6 +4,7 @@ import collections
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 
@@ -258,6 +259,24 @@ def test_packing_keeps_every_id_once(odd_docs):
         assert at == len(ids)
 
 
+def test_related_documents_meet_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_ROWS", 64)
+    rows = []
+    for k in range(900):  # 30 subjects with made-up words of their own
+        own = random.Random(k % 30)
+        words = ["".join(own.choices("abcdefghijklmnoprstuvw", k=6)) for _ in range(40)]
+        rows.append((k, " ".join(random.Random(1000 + k).choices(words, k=100))))
+    rows += [(1000 + k, rows[0][1]) for k in range(200)]  # copies, more than a shard holds
+    sequences, shards = collections.defaultdict(set), collections.defaultdict(set)
+    for r in packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), BPE).collect():
+        shards[r["sequence_id"] >> 32].add(r["doc_id"])
+        if r["doc_id"] < 1000:
+            sequences[r["sequence_id"]].add(r["doc_id"])
+    pairs = [a % 30 == b % 30 for s in sequences.values() for a in s for b in s if a < b]
+    assert sum(pairs) > 0.7 * len(pairs) > 0
+    assert max(map(len, shards.values())) < 2 * 64
+
+
 def test_removed_passages_equal_a_count_of_all_strings(odd_docs, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "BATCH_BYTES", 20_000)
     rows = [(r["doc_id"], (r["text"] or "").encode()) for r in odd_docs.collect()]
