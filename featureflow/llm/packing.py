@@ -39,8 +39,8 @@ SHARD_ROWS = 4096
 SAMPLE_EVERY, SAMPLE_LEAST = 64, 8192
 #: Length of the vectors that the splits compare.
 SKETCH = 64
-#: BM25: saturation of repeats, influence of length, and telling ids per query.
-K1, B, QUERY_TERMS = 1.2, 0.75, 8
+#: BM25: saturation of repeats and influence of length.
+K1, B = 1.2, 0.75
 REMEMBERED = 700_000
 
 
@@ -248,26 +248,30 @@ class Neighbours:
         docs, ids, counts = _unpacked(terms)
         found = np.bincount(ids, minlength=1 << 16)
         weight = np.log(1 + (n - found + 0.5) / (found + 0.5))
-        self.score = (weight[ids] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * (lengths / max(1.0, lengths.mean()))[docs])))
+        score = weight[ids] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * (lengths / max(1.0, lengths.mean()))[docs]))
+        # Ids of many documents have a row of scores each, the others a list of documents.
+        common = np.flatnonzero(found > n / 8)
+        self.row = np.full(1 << 16, -1)
+        self.row[common] = np.arange(len(common))
+        dense = self.row[ids] >= 0
+        self.common = np.zeros((len(common), n), np.float32)
+        self.common[self.row[ids[dense]], docs[dense]] = score[dense]
         order = np.argsort(ids, kind="stable")
-        self.docs, self.score, self.ends = docs[order], self.score[order], np.concatenate([[0], np.cumsum(found)])
-        # The rarest ids of each document that others share are its query.
-        usable = found[ids] > 1
-        ranked = np.lexsort((-weight[ids[usable]], docs[usable]))
-        owner, term = docs[usable][ranked], ids[usable][ranked]
-        starts = np.searchsorted(owner, np.arange(n + 1))
-        self.queries = [term[a:min(b, a + QUERY_TERMS)] for a, b in zip(starts[:-1], starts[1:], strict=True)]
+        self.docs, self.score, self.ends = docs[order], score[order], np.concatenate([[0], np.cumsum(found)])
+        self.ids, self.starts = ids, np.searchsorted(docs, np.arange(n + 1))
         self.n = n
         self.content = np.array([zlib.crc32(t) for t in terms])
 
     def near(self, seed: int, free: np.ndarray) -> np.ndarray:
-        """Free documents that share query terms with ``seed``, best first;
-        copies of ``seed`` are left for other sequences."""
-        parts = [slice(self.ends[t], self.ends[t + 1]) for t in self.queries[seed]]
-        if not parts:
-            return np.zeros(0, np.int64)
-        docs = np.concatenate([self.docs[p] for p in parts])
-        total = np.bincount(docs, np.concatenate([self.score[p] for p in parts]), self.n)
+        """Free documents that share ids with ``seed``, best first; copies of
+        ``seed`` are left for other sequences."""
+        own = self.ids[self.starts[seed]:self.starts[seed + 1]]
+        row = self.row[own]
+        total = self.common[row[row >= 0]].sum(axis=0, dtype=np.float32)
+        parts = [slice(self.ends[t], self.ends[t + 1]) for t in own[row < 0]]
+        if parts:
+            total = total + np.bincount(np.concatenate([self.docs[p] for p in parts]),
+                                        np.concatenate([self.score[p] for p in parts]), self.n)
         total[~free | (self.content == self.content[seed])] = 0
         found = np.flatnonzero(total)
         return found[np.argsort(-total[found], kind="stable")]

@@ -259,6 +259,25 @@ def test_packing_keeps_every_id_once(odd_docs):
         assert at == len(ids)
 
 
+def test_neighbours_are_ranked_by_all_shared_ids():
+    rng = np.random.default_rng(4)
+    docs = [collections.Counter(int(i) for i in rng.zipf(1.3, 150) if i < 2000) for _ in range(80)]
+    terms = [np.array(sorted(d), np.uint16).tobytes() + np.array([min(d[i], 255) for i in sorted(d)], np.uint8).tobytes() for d in docs]
+    lengths = np.array([sum(d.values()) for d in docs], np.float64)
+    index, n = packing.Neighbours(terms, lengths), len(docs)
+    df = collections.Counter(i for d in docs for i in d)
+
+    def score(a, b):
+        k = packing.K1 * (1 - packing.B + packing.B * lengths[b] / lengths.mean())
+        return sum(math.log(1 + (n - df[i] + 0.5) / (df[i] + 0.5)) * docs[b][i] * (packing.K1 + 1) / (docs[b][i] + k)
+                   for i in docs[a] if i in docs[b])
+
+    for seed in range(10):
+        found = [score(seed, b) for b in index.near(seed, np.arange(n) != seed)]
+        assert len(found) == n - 1
+        assert all(a > b - 1e-4 for a, b in zip(found, found[1:]))
+
+
 def test_related_documents_meet_in_a_large_corpus(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_ROWS", 64)
     rows = []
