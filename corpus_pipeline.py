@@ -32,8 +32,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat the documents of smaller sources; every document stays."""
-    return mixing.repeat_rows(mixing.mix(docs, word_count(F.col("text")), least_repeat=1.0), docs.columns)
+    """Take the documents of each source as often as its target asks for:
+    those of small sources repeat, and large ones give only a part."""
+    return mixing.repeat_rows(mixing.mix(docs, word_count(F.col("text"))), docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from featureflow.llm import (embedding_dedup, line_rules, lm_scoring, mixing, ngram_join, packing, ppm, quality,
                              suffix_dedup, token_counts, warc)
 from featureflow.llm.common import word_count
@@ -179,6 +180,15 @@ def test_mix_meets_targets(spark, odd_docs):
     assert mixing.mix(odd_docs.limit(0), word_count(F.col("text"))).count() == 0
 
 
+def test_corpus_has_the_target_share_of_a_large_source(spark):
+    rows = [(k, "w " * 20, "large" if k % 3 == 0 else f"s{k % 19:02}") for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    target = mixing.mix(docs, word_count(F.col("text"))).where("source = 'large'").first()["target"]
+    assert target < 0.7 * 1000 * 20
+    taken = corpus_pipeline.mixed_sources(spark, docs, "").where("source = 'large'").count() * 20
+    assert abs(taken - target) <= 20
+
+
 @pytest.mark.parametrize("small", [16, 1])
 def test_ngram_groups_equal_all_pairs(spark, odd_docs, text, monkeypatch, small):
     monkeypatch.setattr(ngram_join, "SMALL", small)
