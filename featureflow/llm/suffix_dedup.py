@@ -6,9 +6,9 @@ anchors at equal places, so only the suffixes that begin at anchors need
 indexing, about one byte in eighty.
 
 The index is a family of sorted arrays. Documents come in batches; each batch
-gets its own suffix array, which is scanned against the existing levels for
-matches, and levels of similar size are merged, so that the levels grow
-geometrically and every entry is merged only a few times. The arrays are
+gets its own array, and levels of similar size are merged, so that the levels
+grow geometrically and every entry is merged only a few times. When all batches
+are in, the levels become one array, where each batch is looked up. The arrays are
 ordered by the hash of what a suffix begins with: matches need equality, not
 the alphabet. The hash space is dealt out in branches that work side by side.
 
