@@ -157,7 +157,10 @@ def with_runs(docs: DataFrame, text: str = "text", min_length: int = MIN_LENGTH)
     Columns of ``docs`` named ``runs`` or ``collapsed`` are replaced.
     """
     kept = [c for c in docs.columns if c not in ("runs", "collapsed")]
-    rows = docs.select(*kept, F.coalesce(F.col(text), F.lit("")).cast("binary").alias("collapsed"))
+    quoted = [f"`{c.replace('`', '``')}`" for c in kept]
+    rows = docs.select(*quoted, F.coalesce(F.col(text), F.lit("")).cast("binary"))
+    plain = [f"c{i}" for i in range(len(kept))]
+    rows = rows.toDF(*plain, "collapsed")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,9 +173,9 @@ def with_runs(docs: DataFrame, text: str = "text", min_length: int = MIN_LENGTH)
                     found = list(_runs_of_texts(part["collapsed"].to_pylist(), min_length))
                     yield pa.RecordBatch.from_arrays(
                         [*part.columns[:-1], pa.array([c for _, c in found], pa.binary()).cast(pa.string()),
-                         pa.array([r for r, _ in found], RUNS)], names=[*kept, "collapsed", "runs"])
+                         pa.array([r for r, _ in found], RUNS)], names=[*plain, "collapsed", "runs"])
                     size, start = 0, end
 
-    kinds = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(find, f"{kinds}{', ' if kinds else ''}collapsed string, "
-                           "runs array<struct<start: bigint, length: bigint, period: bigint>>")
+    kinds = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in rows.schema.fields[:-1])
+    found = rows.mapInArrow(find, f"{kinds}collapsed string, runs array<struct<start: bigint, length: bigint, period: bigint>>")
+    return found.toDF(*kept, "collapsed", "runs")

@@ -73,7 +73,7 @@ def test_runs_equal_those_of_a_plain_search():
 def test_runs_of_odd_rows(spark, odd_docs, text):
     loop = text(70, 9)
     looping = spark.createDataFrame([(50, f"one  two\n{loop} {loop}\t{loop} end", "a", 1), (51, "na " * 3000, "a", 1)], odd_docs.schema)
-    docs = odd_docs.unionByName(looping).withColumns({"runs": F.lit("old"), "a`b c": F.col("size")})
+    docs = odd_docs.unionByName(looping).withColumns({"runs": F.lit("old"), "b.c": F.col("size")})
     rows = periodic_runs.with_runs(docs).collect()
     assert len(rows) == docs.count()
     for r in rows:
@@ -86,7 +86,7 @@ def test_runs_of_odd_rows(spark, odd_docs, text):
             gone = {i for s, n, p in want for i in range(s + p, s + n)}
             left = [w for i, w in enumerate(words) if i not in gone]
             assert r["collapsed"].encode() == b" ".join(left)
-        assert r["a`b c"] == r["size"]
+        assert r["b.c"] == r["size"]
     assert periodic_runs.with_runs(docs.limit(0)).collect() == []
 
 
