@@ -26,57 +26,62 @@ BLOCK_ROWS = 16_384
 ANCHOR_ROWS = 16_384
 #: Entries read from each list before the first look at the threshold.
 FIRST_READ = 16
+#: Share of a block's rows after which the rest is scored without reading lists.
+MOSTLY_SEEN = 0.5
 
 
-class Block:
-    """Rows of a block with a sorted list of rows per dimension."""
+class Lists:
+    """Rows in order of their ids, with a sorted list of them per dimension."""
 
-    def __init__(self, table: pa.Table):
-        table = table.sort_by("id").combine_chunks()
-        self.ids = table["id"].to_numpy()
-        self.labels = table["label"].to_numpy()
-        vectors = table["v"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-        self.vectors = exact(vectors)
-        self.lists = np.argsort(vectors, axis=0, kind="stable")
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
+        self.ids, self.labels, self.vectors = ids, labels, vectors
+        self.lists = np.ascontiguousarray(np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32))
+        self.same: dict[int, Lists] = {}
 
-    def search(self, anchor: np.ndarray, allowed: np.ndarray, windows: list[tuple[int, int]], k: int) -> list[np.ndarray]:
-        """For each window ``(lowest, highest)`` the first ``k`` allowed rows
-        whose ``100 * score`` lies in it, by descending score, then id."""
+    def of_label(self, label: int) -> Lists:
+        """The rows of one label with lists of their own."""
+        if label not in self.same:
+            rows = self.labels == label
+            self.same[label] = Lists(self.ids[rows], self.labels[rows], self.vectors[rows])
+        return self.same[label]
+
+    def search(self, anchor: np.ndarray, allowed: np.ndarray, windows: list[tuple[int, int]], k: int) -> list[tuple]:
+        """For each window ``(lowest, highest)`` the ids and scores of the first
+        ``k`` allowed rows whose ``100 * score`` lies in it, by descending
+        score, then id."""
         n = len(self.ids)
         dims = np.flatnonzero(anchor)
+        falling = anchor[dims, None] < 0  # the best end of a list depends on the anchor's sign
         seen = np.zeros(n, bool)
         scores = np.zeros(n, self.vectors.dtype)
-        read, want = 0, FIRST_READ
-        while True:
-            # The best end of a list depends on the sign of the anchor there.
-            want = min(want, n)
+        read, want = 0, min(FIRST_READ, n)
+        while n:
             depth = np.arange(read, want)
-            met = np.concatenate([self.lists[depth if anchor[d] < 0 else n - 1 - depth, d] for d in dims] or [np.arange(n)])
-            new = np.unique(met[~seen[met]])
-            seen[new] = True
+            met = self.lists[dims[:, None], np.where(falling, depth, n - 1 - depth)]
+            before = seen.copy()
+            seen[met] = True
+            if want == n or seen.sum() > MOSTLY_SEEN * n:
+                # Reading on would cost more than scoring the few rows left.
+                scores = self.vectors @ anchor
+                return [self._first(scores, allowed, window, k) for window in windows]
+            new = np.flatnonzero(seen & ~before)
             scores[new] = self.vectors[new] @ anchor
-            last = self.lists[np.where(anchor[dims] < 0, want - 1, n - want), dims]
-            threshold = 100 * (self.vectors[last, dims] * anchor[dims]).sum() if len(dims) else 0
-            rows = np.flatnonzero(seen & allowed)
-            rows = rows[np.argsort(-scores[rows], kind="stable")]
-            ordered = 100 * scores[rows]
-            found, complete = [], True
-            for lowest, highest in windows:
-                inside = rows[(ordered <= highest) & (ordered >= lowest)][:k]
-                found.append(inside)
-                worst = 100 * scores[inside[-1]] if len(inside) == k else lowest
-                complete = complete and threshold < worst
-            if complete or want == n:
-                self.scores = scores
-                return found
-            read, want = want, want * 2
-
-
-def exact(vectors: np.ndarray) -> np.ndarray:
-    """The integers as floats if all inner products (times 100) are exact in
-    them, else as Python integers, which are slow but have no limit."""
-    size = float(np.abs(vectors.astype(np.float64)).max(initial=0))
-    return vectors.astype(np.float64 if 100 * size * size * vectors.shape[1] < 2**53 else object)
+            threshold = 100 * (self.vectors[met[:, -1], dims] * anchor[dims]).sum()
+            if threshold < max(highest for _, highest in windows):
+                found = [self._first(scores, allowed & seen, window, k) for window in windows]
+                worst = [100 * s[-1] if len(s) == k else lowest for (_, s), (lowest, _) in zip(found, windows)]
+                if threshold < min(worst):
+                    return found
+            read, want = want, min(2 * want, n)
+        return [(self.ids, scores) for _ in windows]
+
+    def _first(self, scores: np.ndarray, allowed: np.ndarray, window: tuple[int, int], k: int) -> tuple[np.ndarray, np.ndarray]:
+        hundredfold = 100 * scores
+        rows = np.flatnonzero(allowed & (hundredfold >= window[0]) & (hundredfold <= window[1]))
+        if len(rows) > k:
+            rows = rows[scores[rows] >= np.partition(scores[rows], len(rows) - k)[len(rows) - k]]
+        rows = rows[np.argsort(-scores[rows], kind="stable")][:k]
+        return self.ids[rows], scores[rows]
 
 
 def _search_blocks(find):
@@ -85,19 +90,19 @@ def _search_blocks(find):
     def search(anchors: pa.Table, rows: pa.Table) -> pa.Table:
         found = {"anchor": [], "part": [], "id": [], "score": []}
         if len(anchors) and len(rows):
-            block = Block(rows)
-            kind = block.vectors.dtype
-            vectors = anchors["a_v"].combine_chunks().flatten().to_numpy().reshape(len(anchors), -1)
-            if exact(vectors).dtype == object or kind == object:
-                block.vectors, vectors = block.vectors.astype(np.int64).astype(object), vectors.astype(object)
-            else:
-                vectors = vectors.astype(np.float64)
-            for anchor, row in zip(vectors, anchors.drop_columns("a_v").to_pylist()):
-                for part, inside in find(block, anchor, row):
-                    found["anchor"] += [row["a_id"]] * len(inside)
-                    found["part"] += [part] * len(inside)
-                    found["id"] += block.ids[inside].tolist()
-                    found["score"] += [int(s) for s in block.scores[inside]]
+            rows = rows.sort_by("id").combine_chunks()
+            vectors, sought = (t[c].combine_chunks().flatten().to_numpy().reshape(len(t), -1)
+                               for t, c in ((rows, "v"), (anchors, "a_v")))
+            size = float(max(np.abs(v.astype(np.float64)).max() for v in (vectors, sought)))
+            # Floats are exact up to here; Python's integers are slow but have no limit.
+            kind = np.float64 if 100 * size * size * vectors.shape[1] < 2**53 else object
+            block = Lists(rows["id"].to_numpy(), rows["label"].to_numpy(), vectors.astype(kind))
+            for anchor, row in zip(sought.astype(kind), anchors.drop_columns("a_v").to_pylist()):
+                for part, (ids, scores) in find(block, anchor, row):
+                    found["anchor"] += [row["a_id"]] * len(ids)
+                    found["part"] += [part] * len(ids)
+                    found["id"] += ids.tolist()
+                    found["score"] += [int(s) for s in scores]
         return pa.table({k: pa.array(v, pa.int64()) for k, v in found.items()})
 
     return search
@@ -153,13 +158,13 @@ def mine(table: DataFrame, is_anchor, n_positives: int = 5, n_negatives: int = 1
         every(number(BLOCK_ROWS, 0)).alias("a_block"), (spread % number(ANCHOR_ROWS, 1)).alias("a_group"))
     meeting, a_meeting = ["dim", "block", "group"], ["a_dim", "a_block", "a_group"]
     schema = "anchor bigint, part bigint, id bigint, score bigint"
-    top = np.iinfo(np.int64).max
+    top = 2**100
 
-    def positives(block: Block, anchor: np.ndarray, row: dict):
-        same = (block.labels == row["a_label"]) & (block.ids != row["a_id"])
-        yield 0, block.search(anchor, same, [(-top, top)], n_positives)[0]
+    def positives(block: Lists, anchor: np.ndarray, row: dict):
+        same = block.of_label(row["a_label"])
+        yield 0, same.search(anchor, same.ids != row["a_id"], [(-top, top)], n_positives)[0]
 
-    def negatives(block: Block, anchor: np.ndarray, row: dict):
+    def negatives(block: Lists, anchor: np.ndarray, row: dict):
         windows = [(lowest * p["score"], highest * p["score"]) for p in row["positives"]]
         found = block.search(anchor, block.labels != row["a_label"], windows, n_negatives)
         yield from zip([p["id"] for p in row["positives"]], found)
