@@ -80,8 +80,9 @@ def tagged_corpus_from(records: DataFrame) -> DataFrame:
 
 
 def tagged_corpus_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The cleaned (question, tag) rows of question dump files."""
-    return tagged_corpus_from(question_dump.read_dump_records(spark, paths))
+    """The cleaned (question, tag) rows of question dump files. Records
+    without an integer id are dropped."""
+    return tagged_corpus_from(question_dump.read_dump_records(spark, paths)).where("id is not null")
 
 
 def tagged_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

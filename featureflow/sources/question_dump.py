@@ -15,9 +15,7 @@ from pyspark.sql import types as T
 from featureflow.functions.csv import csv_fields
 from featureflow.presets import QUESTION_HEADER
 from featureflow.session import cut_lineage
-
-#: What lies between the texts of two records.
-BETWEEN_RECORDS = '"\n"'
+from featureflow.sources.quoted_text import read_records
 
 DUMP_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("title", T.StringType()),
@@ -46,20 +44,9 @@ def read_dump_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def read_dump_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``record_id, file_name, record``: dump files cut into raw records, a
-    large file by many tasks at once.
-
-    A record ends at a quote, a newline and a quote. A text that holds these
-    three in a row is cut there; its parts have too few fields and count as
-    malformed. ``read_dump_files`` reads such texts whole.
-    """
-    rows = spark.read.option("lineSep", BETWEEN_RECORDS).text(paths).select("value", "_metadata.file_name")
-    text = F.col("value")
-    # Cutting takes both quotes, except before the first record of a file and after the last.
-    opened = F.when(text.startswith('"') & ~text.startswith('",'), text).otherwise(F.concat(F.lit('"'), text))
-    rows = rows.select("file_name", opened.alias("_text"))
-    quotes = F.length("_text") - F.length(F.translate("_text", '"', ""))
-    record = F.when(quotes % 2 == 1, F.concat("_text", F.lit('"'))).otherwise(F.regexp_replace("_text", r"\r?\n\z", ""))
-    return rows.select(F.monotonically_increasing_id().alias("record_id"), "file_name", record.alias("record"))
+    large file by many tasks at once. Where it is cut for reading never
+    changes the records."""
+    return read_records(spark, paths).select(F.monotonically_increasing_id().alias("record_id"), "file_name", "record")
 
 
 def scan_records(records: DataFrame) -> DataFrame:

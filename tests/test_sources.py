@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureflow.plans import records
-from featureflow.sources import click_log, manifest, question_dump, sinks
+from featureflow.sources import click_log, manifest, question_dump, quoted_text, sinks
 
 TRAIN_HEADER = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
 TEST_HEADER = "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
@@ -151,6 +151,29 @@ def test_one_dump_file_is_read_by_many_tasks(spark, sf001, tmp_path):
     assert got == Counter(map(tuple, records.tagged_corpus(spark, sf001).collect()))
 
 
+@pytest.mark.parametrize("split_bytes", [7, 40, 333, 100_000])
+def test_records_do_not_depend_on_file_splits(spark, tmp_path, split_bytes, monkeypatch):
+    # Made-up records whose fields hold quotes, newlines and separators in every order.
+    records = ['"id","title","content","tags"', '"1","""yes""\n""no""","a\n\n\nb","x"', '"2","","",""', '"3","\n","\n"",""\n","c d"',
+               '"4","' + "long\n" * 60 + '","","e"', '"5","é\r\n漢字","""","f"', 'plain,line,without,quotes', '"6","a"",""b\n""",",","g"'] * 3
+    for name, sep, end in (("a.csv", "\n", ""), ("b.csv", "\r\n", "\r\n\r\n")):
+        (tmp_path / name).write_text(sep.join(records) + end, encoding="utf-8", newline="")
+    options = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in options}
+    try:
+        for k, v in options.items():
+            spark.conf.set(k, v)
+        for sent in (quoted_text.SENT_SPLITS, 0):
+            monkeypatch.setattr(quoted_text, "SENT_SPLITS", sent)
+            got = quoted_text.read_records(spark, str(tmp_path)).collect()
+            assert Counter(r["record"] for r in got) == Counter(records * 2)
+            if split_bytes < 300:
+                break  # many tiny tasks; the shuffled join is tried with larger splits
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_click_log_ingest_reload_is_idempotent(spark, tmp_path):
     # Made-up click rows: a repeat, a null category, a late row.
     base = [1] + [None] * 13 + ["0000abcd"] + [None] * 25
