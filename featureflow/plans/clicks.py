@@ -1,5 +1,5 @@
 """Click-log jobs: per-feature profiles, click-through rates, rankings,
-sketches, and a click-through model trained on earlier days.
+sketches, and hashed features for click-through models.
 
 Every per-column statistic unpivots the columns and groups (column, value)
 with partial aggregation, so a value on a tenth of all rows is combined
@@ -8,9 +8,7 @@ map-side and never funnels raw rows into one task.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -111,25 +109,6 @@ def hashed_features(clicks: DataFrame, num_features: int = CLICK_HASH_FEATURES)
     return hasher.transform(clicks.withColumns(tokens)).drop(*tokens)
 
 
-def click_through_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic regression on hashed features, trained on days 0-5 and
-    measured by exact ROC area on day 6."""
-    clicks = read_clicks(spark, data_dir)
-    train = clicks.where(F.col("day") <= 5)
-    test = clicks.where(F.col("day") == 6)
-    lr = LogisticRegression(featuresCol="features", labelCol="label_d", maxIter=30, regParam=1e-3,
-                            elasticNetParam=0.0, standardization=False)
-    labelled = hashed_features(train).withColumn("label_d", F.col("label").cast("double"))
-    model = lr.fit(labelled)
-    scored = model.transform(hashed_features(test)).select(
-        F.element_at(vector_to_array("probability"), 2).alias("p"), "label"
-    )
-    n_train = train.count()
-    auc = stats.area_under_roc(scored, "p", "label", 1)
-    return auc.select(F.lit(n_train).cast("bigint").alias("n_train"),
-                      (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "auc")
-
-
 def click_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_profile(read_clicks(spark, data_dir))
 

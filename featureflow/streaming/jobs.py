@@ -142,3 +142,17 @@ def run_click_ingest(spark: SparkSession, source: str, table: str, checkpoint: s
 
     stream = read_stream(spark, source, CLICK_SCHEMA_WITH_DAY, max_files_per_trigger)
     return start_append(stream, table, checkpoint, trigger)
+
+
+def run_click_scoring(spark: SparkSession, source: str, model: str, table: str, checkpoint: str, trigger: dict | None = None,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start scoring click-log Parquet files from ``source`` with the model
+    saved at ``model``; each row goes to ``table`` once, with its
+    ``click_probability``."""
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    from featureflow.plans.click_training import with_click_probability
+    from featureflow.sources.click_log import CLICK_SCHEMA_WITH_DAY
+
+    stream = read_stream(spark, source, CLICK_SCHEMA_WITH_DAY, max_files_per_trigger)
+    return start_append(with_click_probability(stream, LogisticRegressionModel.load(model)), table, checkpoint, trigger)

@@ -10,7 +10,7 @@ from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassi
 from pyspark.sql import functions as F
 
 from featureflow.operators.features import feature_array, preparation_pipeline
-from featureflow.plans import clicks, questions, survival
+from featureflow.plans import click_training, clicks, questions, survival
 from featureflow.presets import SEED
 from featureflow.sources import manifest, sinks
 
@@ -102,7 +102,7 @@ def test_accuracy_beats_majority_on_held_out_rows(spark, sf001):
 
 
 def test_click_model_quality(spark, sf001):
-    row = clicks.click_through_model(spark, sf001).first()
+    row = click_training.click_through_model(spark, sf001).first()
     assert row["auc"] >= 0.6
     counts = Counter(r["day"] for r in clicks.read_clicks(spark, sf001).select("day").collect())
     assert row["n_test"] == counts[6] and row["n_train"] == sum(v for d, v in counts.items() if d <= 5)
