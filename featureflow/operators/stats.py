@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +46,8 @@ def area_under_roc(df: DataFrame, score: str | Column, label: str, positive=1,
 def _corr_or_null(a: Column, b: Column) -> Column:
     both = a.isNotNull() & b.isNotNull()
     x, y = F.when(both, a.cast("double")), F.when(both, b.cast("double"))
-    ok = (F.count(x) >= 2) & (F.var_samp(x) > 0) & (F.var_samp(y) > 0)
-    return F.when(ok, F.corr(x, y))
+    # F.corr divides by zero where a side is constant.
+    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
 
 
 def pearson(df: DataFrame, a: str | Column, b: str | Column) -> DataFrame:
@@ -111,6 +112,32 @@ def principal_components(df: DataFrame, a: str, b: str, names: tuple[str, str])
     return m.select(F.inline(F.array(component(1, mid + rad), component(2, mid - rad))))
 
 
+def standard_components(df: DataFrame, cols: Sequence[str]) -> list[tuple[int, float, float | None, list[float]]]:
+    """``(component, variance, share, loadings)`` of all principal components
+    of the standardized columns, by descending variance.
+
+    The columns hold no nulls. Standardized, their covariance matrix is their
+    correlation matrix, which one grouped pass sums up; only its entries, one
+    per pair of columns, reach the driver. A constant column counts as 0
+    throughout. The first loading above 0.000001 in size is positive.
+    """
+    spread = df.agg(*[F.var_samp(c).alias(c) for c in cols]).first()
+    matrix = np.diag([1.0 if (spread[c] or 0) > 0 else 0.0 for c in cols])
+    at = {c: i for i, c in enumerate(cols)}
+    for r in pairwise_correlation(df, cols).collect():
+        a, b = at[r["col_a"]], at[r["col_b"]]
+        matrix[a, b] = matrix[b, a] = r["corr"] or 0.0
+    variances, vectors = np.linalg.eigh(matrix)
+    total = float(matrix.trace())
+    found = []
+    for number, i in enumerate(np.argsort(-variances, kind="stable"), 1):
+        v = vectors[:, i]
+        v = v * np.sign(v[np.abs(v) > 1e-6][0])
+        variance = max(0.0, float(variances[i]))
+        found.append((number, variance, variance / total if total else None, v.tolist()))
+    return found
+
+
 def hash_fold(id_col: Column | str, k: int) -> Column:
     """Fold of an id: first 8 hex digits of MD5 of its decimal text, read as
     an unsigned integer, modulo k. Independent of partitioning and order."""

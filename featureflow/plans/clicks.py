@@ -209,3 +209,14 @@ def click_day_category_stability(spark: SparkSession, data_dir: str) -> DataFram
     joined = per_value.join(per_day, ["column_name", "day"])
     return joined.select("column_name", "value", "day", "impressions",
                          (F.col("impressions") / F.col("day_total")).alias("share"))
+
+
+def click_count_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``component, variance, share, loadings``: principal components of the
+    integer features, missing values filled with the mean of non-zero ones, to
+    see how far the counts can be condensed."""
+    clicks = read_clicks(spark, data_dir).select(*CLICK_INT_COLS)
+    means = {r["column_name"]: r["mean"] or 0.0 for r in profile.nonzero_means_long(clicks, CLICK_INT_COLS).collect()}
+    filled = clicks.select(*[F.coalesce(F.col(c).cast("double"), F.lit(means[c])).alias(c) for c in CLICK_INT_COLS])
+    return spark.createDataFrame(stats.standard_components(filled, CLICK_INT_COLS),
+                                 "component int, variance double, share double, loadings array<double>")

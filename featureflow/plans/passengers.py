@@ -9,7 +9,9 @@ from featureflow.functions.names import extract_title as title_of
 from featureflow.functions.names import title_group
 from featureflow.functions.numeric import bucket, fill_blank, log10_rounded
 from featureflow.operators import encode, impute, profile, selection, stats
+from featureflow.operators.bands import outcome_bands
 from featureflow.operators.features import feature_array, preparation_pipeline
+from featureflow.operators.roc import area_moments, gap_error
 from featureflow.plans.survival import read_passengers
 from featureflow.presets import AGE_SPLITS, DEFAULT_SELECT_K, FARE_LOG_SPLITS, FEATURES
 
@@ -201,3 +203,30 @@ def passenger_ticket_prefix_profile(spark: SparkSession, data_dir: str) -> DataF
     ticket = F.col("ticket")
     prefix = F.when(F.instr(ticket, " ") > 0, F.regexp_extract(ticket, r"^(.*) [^ ]*$", 1))
     return profile.outcome_rate(read_passengers(spark, data_dir), prefix, "survived", name="ticket_prefix")
+
+
+def outcome_bucket_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``column_name, bucket, lo, hi, n, positives, rate``: the age and fare
+    bands, as many as the presets have, that best separate survivors from the
+    others."""
+    rows = read_passengers(spark, data_dir).select("age", "fare", "survived")
+    found = [(c, band, lo, hi, n, positives, positives / n) for c, splits in (("age", AGE_SPLITS), ("fare", FARE_LOG_SPLITS))
+             for band, lo, hi, n, positives in outcome_bands(rows, c, "survived", len(splits) - 1)]
+    return spark.createDataFrame(found, "column_name string, bucket int, lo double, hi double, n long, positives long, rate double")
+
+
+def roc_area_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the fare or the ticket class ranks survivors better: both areas
+    under the ROC curve, their variances and covariance, and the difference in
+    standard errors."""
+    rows = read_passengers(spark, data_dir).select(
+        "survived", F.coalesce("fare", F.lit(0.0)).alias("fare"),
+        F.when(F.col("pclass") == "1", 3).when(F.col("pclass") == "2", 2).when(F.col("pclass") == "3", 1).otherwise(0).alias("class"))
+    found = area_moments(rows, ["fare", "class"], "survived")
+    area, covariance = found["area"], found["covariance"]
+    error = gap_error(found, "fare", "class") if area["fare"] is not None else 0
+    z = (area["fare"] - area["class"]) / error if error else None
+    return spark.createDataFrame(
+        [(found["n_pos"], found["n_neg"], area["fare"], area["class"], covariance["fare", "fare"], covariance["class", "class"],
+          covariance["fare", "class"], z)],
+        "n_pos long, n_neg long, auc_fare double, auc_class double, var_fare double, var_class double, covariance double, z double")

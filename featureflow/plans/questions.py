@@ -148,3 +148,19 @@ def question_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("content_words").alias("content_words_avg"),
         F.max("content_words").cast("bigint").alias("content_words_max"),
     )
+
+
+def question_answer_tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``tag, n_questions, n_any, n_all, share_any, share_all``: how many of a
+    tag's questions mention at least one, or every one, of the tag's own words
+    in their body, to judge how well text predicts tags. Distinct ids count;
+    each row is looked at on its own, in place."""
+    rows = read_questions(spark, data_dir).select(
+        "id", text.words_of(text.clean_text(text.strip_html("content"))).alias("body"), F.array_distinct(text.split_tags("tags")).alias("tags"))
+    pairs = rows.select("id", "body", F.explode("tags").alias("tag")).where("tag != ''")
+    own = pairs.select("id", "tag", "body", text.clean_words(F.translate("tag", "-", " ")).alias("own"))
+    mentions = own.select("id", "tag", F.arrays_overlap("own", "body").alias("some"),
+                          ((F.size("own") > 0) & (F.size(F.array_except("own", "body")) == 0)).alias("every"))
+    per_id = mentions.groupBy("tag", "id").agg(F.max("some").alias("some"), F.max("every").alias("every"))
+    counts = per_id.groupBy("tag").agg(F.count(F.lit(1)).alias("n_questions"), F.count_if("some").alias("n_any"), F.count_if("every").alias("n_all"))
+    return counts.select("*", (F.col("n_any") / F.col("n_questions")).alias("share_any"), (F.col("n_all") / F.col("n_questions")).alias("share_all"))

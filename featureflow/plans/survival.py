@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from featureflow.operators.features import feature_array, preparation_pipeline, preparation_stages
 from featureflow.operators.fold_stats import fold_preparations
+from featureflow.operators.relevance import nonredundant_order
 from featureflow.operators.selection import ChiSquareTopK, ChiSquareTopKModel, chi_square_table
 from featureflow.operators.stats import area_under_roc, hash_fold
 from featureflow.presets import CV_FOLDS, FEATURES, SEED, SELECT_K_GRID
@@ -316,6 +317,16 @@ def holdout_auc(spark: SparkSession, data_dir: str, classifier, fold: int = 0) -
     return auc.first()["auc"]
 
 
+def nonredundant_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``feature, position, rank, gain``: the prepared features in the order in
+    which each adds most to those chosen before; rank is null if it adds nothing."""
+    rows = read_passengers(spark, data_dir)
+    chosen = nonredundant_order(preparation_pipeline().fit(rows).transform(rows), FEATURES, "survived")
+    ranks = {f: (rank, gain) for rank, (f, gain) in enumerate(chosen, 1)}
+    return spark.createDataFrame([(f, i, *ranks.get(f, (None, 0.0))) for i, f in enumerate(FEATURES)],
+                                 "feature string, position int, rank int, gain double")
+
+
 def survival_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """``feature, importance, rank``: impurity-based importance of each of the
     six prepared features in a default random forest fitted on the distinct
