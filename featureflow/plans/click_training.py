@@ -8,14 +8,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureflow.operators import encode, profile, stats
+from featureflow.operators.roc import area_moments, gap_error
 from featureflow.plans.clicks import hashed_features, read_clicks
-from featureflow.presets import CLICK_CAT_COLS, CLICK_INT_COLS
+from featureflow.presets import CLICK_CAT_COLS, CLICK_INT_COLS, SEED
 from featureflow.session import cut_lineage, fixed_layout, run_dir
 
 LAST_TRAINING_DAY = 5
@@ -87,6 +88,52 @@ def click_through_model(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "auc")
 
 
+def model_probabilities(train: DataFrame, test: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``label`` and one column of click probabilities per model for every row
+    of ``test``, and the models' names. All see the features alone: hashed ones,
+    or the sizes of the integers for the forest."""
+    sizes = [F.coalesce(stats.log2_bin(F.col(c)), F.lit(-2)).cast("double") for c in CLICK_INT_COLS]
+
+    def prepared(rows: DataFrame) -> DataFrame:
+        rows = hashed_features(rows).select("features", F.col("label").cast("double").alias("label"), array_to_vector(F.array(*sizes)).alias("sizes"))
+        return cut_lineage(rows.sparkSession, rows)
+
+    learn, scored = prepared(train), prepared(test)
+    share = learn.agg(F.avg("label")).first()[0]
+    scored = scored.withColumn("baseline", F.lit(share))
+    models = {
+        "logistic_regression": LogisticRegression(maxIter=30, regParam=1e-3, elasticNetParam=0.0, standardization=False),
+        "naive_bayes": NaiveBayes(),
+        "random_forest": RandomForestClassifier(featuresCol="sizes", numTrees=20, maxDepth=6, seed=SEED),
+    }
+    for name, estimator in models.items():
+        scored = estimator.fit(learn).transform(scored).withColumn(name, F.element_at(vector_to_array("probability"), 2))
+        scored = scored.drop("rawPrediction", "probability", "prediction")
+    names = ["baseline", *models]
+    return scored.select(F.col("label").cast("int").alias("label"), *names), names
+
+
+def click_model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``model, n_test, auc, log_loss, is_best, auc_gap, gap_error``: several
+    algorithms trained on the first days and compared on the same later
+    impressions. The best has the lowest log loss; the others trail it by
+    ``auc_gap``, which is more than chance beyond about two ``gap_error``."""
+    clicks = read_clicks(spark, data_dir)
+    training = F.col("day") <= LAST_TRAINING_DAY
+    scored, names = model_probabilities(clicks.where(training), clicks.where(~training))
+    scored = cut_lineage(spark, scored)
+    own = [F.when(F.col("label") == 1, F.col(m)).otherwise(1 - F.col(m)) for m in names]
+    losses = scored.agg(*[F.avg(-F.log(F.greatest(p, F.lit(1e-15)))).alias(m) for p, m in zip(own, names)]).first()
+    found = area_moments(scored, names, "label")
+    best = min(names, key=lambda m: (losses[m] is None, losses[m], m))
+    area = found["area"]
+    known = area[best] is not None
+    return spark.createDataFrame(
+        [(m, found["n_pos"] + found["n_neg"], area[m], losses[m], m == best, area[best] - area[m] if known else None,
+          (gap_error(found, best, m) if m != best else 0.0) if known else None) for m in names],
+        "model string, n_test long, auc double, log_loss double, is_best boolean, auc_gap double, gap_error double")
+
+
 # Day-by-day learning. A feature is a slot of a fixed number of weights, so the
 # state is a table of at most SLOTS rows however long the log runs.
 SLOTS = 1 << 18

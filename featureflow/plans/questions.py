@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featureflow.functions import text
-from featureflow.operators import bayes, tags, terms
+from featureflow.operators import bayes, tag_index, tags, terms
 from featureflow.presets import HASHED_TERMS
-from featureflow.session import read_parquet
+from featureflow.session import cut_lineage, read_parquet
+from featureflow.sources import question_dump
 
 QUESTIONS_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("title", T.StringType()),
     T.StructField("content", T.StringType()), T.StructField("tags", T.StringType()),
 ])
 
+RECORDS_SCHEMA = "record_id bigint, file_name string, record string"
+
 
 def read_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed questions with the declared schema."""
@@ -164,3 +167,20 @@ def question_answer_tag_coverage(spark: SparkSession, data_dir: str) -> DataFram
     per_id = mentions.groupBy("tag", "id").agg(F.max("some").alias("some"), F.max("every").alias("every"))
     counts = per_id.groupBy("tag").agg(F.count(F.lit(1)).alias("n_questions"), F.count_if("some").alias("n_any"), F.count_if("every").alias("n_all"))
     return counts.select("*", (F.col("n_any") / F.col("n_questions")).alias("share_any"), (F.col("n_all") / F.col("n_questions")).alias("share_all"))
+
+
+def suggest_question_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``record_id, id, rank, tag, score``: three tags for every question of
+    the dump, learned from the tagged archive. Equal questions are looked up
+    once, and so get the same tags."""
+    def with_words(rows: DataFrame) -> DataFrame:
+        rows = with_clean_text(rows)
+        return rows.withColumn("words", F.concat(text.words_of("title_clean"), text.words_of("content_clean")))
+
+    archive = with_words(read_questions(spark, data_dir).dropDuplicates()).select(
+        "words", F.filter(F.coalesce(text.split_tags("tags"), F.array().cast("array<string>")), lambda t: t != "").alias("tags"))
+    index = tag_index.fit_tag_index(archive)
+    new = question_dump.ingest(read_parquet(spark, f"{data_dir}/question_records.parquet", RECORDS_SCHEMA))
+    new = cut_lineage(spark, new.withColumn("question", F.sha2(F.to_json(F.struct("title", "content")), 256)))
+    once = cut_lineage(spark, with_words(new.dropDuplicates(["question"])).select("question", "words"))
+    return new.select("record_id", "id", "question").join(tag_index.suggest_tags(index, once, "question"), "question").drop("question")

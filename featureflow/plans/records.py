@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureflow.functions import text
+from featureflow.plans.questions import RECORDS_SCHEMA
 from featureflow.session import read_parquet, run_dir
 from featureflow.sources import manifest, question_dump
 
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
-RECORDS_SCHEMA = "record_id bigint, file_name string, record string"
 
 
 def read_manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,10 +105,10 @@ def _fold_metrics(train: DataFrame, fold: int, settings: list[tuple[int, int, in
     ``prep`` is the preparation fitted outside the fold. The chi-square
     scores do not depend on the setting either, so only the forests differ.
     """
-    fit_rows = train.where(F.col("fold") != fold)
-    held_out = train.where(F.col("fold") == fold)
     n_labels = len(_label_indexer(prep).labels)
-    fitted, scored = prep.transform(fit_rows), prep.transform(held_out)
+    # Stored once: the ranking, every forest and every evaluation read these rows.
+    prepared = cut_lineage(train.sparkSession, prep.transform(train).select("fold", "label", *FEATURES))
+    fitted, scored = prepared.where(F.col("fold") != fold), prepared.where(F.col("fold") == fold)
     scores = chi_square_table(fitted, FEATURES, "label", labels=[float(i) for i in range(n_labels)])
     ranking = {r["feature"]: r["rank"] for r in scores.collect()}
     metrics = []
@@ -205,10 +205,11 @@ def train_and_score(spark: SparkSession, data_dir: str) -> dict:
 
 
 def train_and_score_files(spark: SparkSession, labelled: str | list[str], to_score: str | list[str]) -> dict:
-    """``train_and_score_rows`` on passenger CSV files; headers and malformed
-    lines are dropped."""
+    """``train_and_score_rows`` on passenger CSV files, or folders of them.
+    Fields are read by the header of their file; headers, also repeated ones,
+    and malformed lines are dropped."""
     passengers, scoring = (
-        manifest.accepted_file_rows(manifest.read_files(spark, paths, has_label)).select(schema.names)
+        cut_lineage(spark, manifest.ingest(manifest.read_lines(spark, paths), labelled=has_label).select(schema.names))
         for paths, has_label, schema in ((labelled, True, PASSENGERS_SCHEMA), (to_score, False, SCORING_SCHEMA)))
     return train_and_score_rows(spark, passengers, scoring)
 

@@ -38,40 +38,15 @@ PASSENGER_FIELDS = [
     ("Cabin", "cabin", T.StringType()),
     ("Embarked", "embarked", T.StringType()),
 ]
-PASSENGER_SCHEMA = T.StructType([T.StructField(name, dtype) for _, name, dtype in PASSENGER_FIELDS])
 
 
-def read_files(spark: SparkSession, paths: str | list[str], labelled: bool) -> DataFrame:
-    """Passenger CSV files through Spark's CSV reader with a declared schema
-    (fields by position: 12 with the label, 11 without), standard quoting
-    with doubled quotes, blank fields NULL.
-
-    Adds ``file_name`` and ``_corrupt``: the text of a line whose field count
-    or numbers do not fit the schema, headers included (a header's numeric
-    fields do not parse). Malformed lines are only detected when every column
-    is read, so callers filter ``_corrupt`` on the full row (see
-    ``accepted_file_rows``).
-    """
-    fields = [f for f in PASSENGER_SCHEMA.fields if labelled or f.name != "survived"]
-    schema = T.StructType(fields + [T.StructField("_corrupt", T.StringType())])
-    return (
-        spark.read.schema(schema)
-        .option("header", False).option("quote", '"').option("escape", '"')
-        .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(paths)
-        .withColumn("file_name", F.input_file_name())
-    )
-
-
-def accepted_file_rows(rows: DataFrame) -> DataFrame:
-    """Rows of ``read_files`` that parsed against the full schema, with a
-    title; headers and malformed lines are dropped. The corrupt-record check
-    is taken on the stored full row, so it does not depend on which columns
-    are selected later."""
-    full = cut_lineage(rows.sparkSession, rows)
-    kept = full.where(F.col("_corrupt").isNull()).drop("_corrupt")
-    return kept.withColumn("title", extract_title("name"))
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``file_name, line_no, line`` of passenger CSV files, a large file by
+    many tasks. ``line_no`` only puts a file's first line before all others."""
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(paths)
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    later = F.when(F.col("_metadata.file_block_start") > 0, F.lit(1 << 33)).otherwise(F.lit(0))
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), (row + later).alias("line_no"), F.col("value").alias("line"))
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -117,18 +92,19 @@ def _typed(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value, blank | value.isNotNull()
 
 
-def parse_passengers(lines: DataFrame) -> DataFrame:
+def parse_passengers(lines: DataFrame, labelled: bool | None = None) -> DataFrame:
     """Typed passenger records with an ``accepted`` flag.
 
     Header and empty lines are removed. Every field is read from its own
-    header position; files named ``*_train.csv`` need 12 fields, others 11.
+    header position; files with labels need 12 fields, others 11. Unless
+    ``labelled`` says so, those named ``*_train.csv`` have them.
     A line with another field count or an unparsable number is not accepted.
     """
     body = with_headers(lines).where((F.col("line") != "") & (F.col("line") != F.col("header")))
     body = body.withColumn("header_fields", csv_fields("header"))
-    labelled = F.col("file_name").endswith(TRAIN_FILE_SUFFIX)
+    has_label = F.col("file_name").endswith(TRAIN_FILE_SUFFIX) if labelled is None else F.lit(labelled)
     fields = csv_fields("line")
-    body = body.select("file_name", "line_no", "line", labelled.alias("labelled"),
+    body = body.select("file_name", "line_no", "line", has_label.alias("labelled"),
                        fields.alias("fields"), "header_fields")
     expected = F.when(F.col("labelled"), F.lit(12)).otherwise(F.lit(11))
     checks = [F.size("fields") == expected]
@@ -147,13 +123,13 @@ def parse_passengers(lines: DataFrame) -> DataFrame:
     return body.select("file_name", "line_no", "line", "labelled", *values, accepted.alias("accepted"))
 
 
-def ingest(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+def ingest(lines: DataFrame, quarantine_path: str | None = None, labelled: bool | None = None) -> DataFrame:
     """Accepted passenger records ``file_name, line_no, <typed fields>``.
 
     Rejected lines (file name, line number, text) are appended to
     ``quarantine_path`` as Parquet when it is given.
     """
-    parsed = parse_passengers(lines)
+    parsed = parse_passengers(lines, labelled)
     if quarantine_path:
         parsed = cut_lineage(lines.sparkSession, parsed)  # parsed once for both
         rejected = parsed.where(~F.col("accepted")).select("file_name", "line_no", "line")

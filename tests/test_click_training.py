@@ -63,3 +63,13 @@ def test_days_are_learned_once_and_in_order(spark, sf001, tmp_path):
     assert {r["day"]: (r["impressions"], round(r["expected_clicks"], 6)) for r in fresh} == whole
     assert sum(r["auc"] for r in fresh) / len(fresh) >= 0.6
     assert abs(sum(r["expected_clicks"] for r in fresh) / sum(r["clicks"] for r in fresh) - 1) < 0.15
+
+
+def test_benchmark_compares_models_on_the_same_rows(spark, sf001):
+    rows = {r["model"]: r for r in click_training.click_model_benchmark(spark, sf001).collect()}
+    best = next(r for r in rows.values() if r["is_best"])
+    assert len(rows) == 4 and sum(r["is_best"] for r in rows.values()) == 1
+    assert {r["n_test"] for r in rows.values()} == {clicks.read_clicks(spark, sf001).where("day > 5").count()}
+    assert rows["baseline"]["auc"] == 0.5 and best["auc"] >= 0.6 and best["log_loss"] < rows["baseline"]["log_loss"]
+    assert best["auc_gap"] == best["gap_error"] == 0
+    assert all(r["gap_error"] > 0 for r in rows.values() if not r["is_best"])

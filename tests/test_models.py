@@ -84,6 +84,12 @@ def test_files_and_tables_give_the_same_predictions(spark, sf0001, tmp_path):
             out = csv.writer(file, lineterminator="\n")
             out.writerow([header for header, column, _ in manifest.PASSENGER_FIELDS if column in rows.columns])
             out.writerows(rows.collect())
+            # Made-up lines that must be dropped: bad numbers and field counts, and a second header.
+            label = [] if scoring else ["1"]
+            for age in ("7.5d", "NaN"):
+                out.writerow(["999999999", *label, "1", "X, Mr. Y", "male", age, "0", "0", "t", "1", "", "S"])
+            out.writerow(["999999999", *label, "1"])
+            out.writerow([header for header, column, _ in manifest.PASSENGER_FIELDS if column in rows.columns])
     paths = survival.train_and_score_files(spark, str(tmp_path / "train.csv"), str(tmp_path / "test.csv"))
     got = sorted(sinks.read_predictions(spark, paths["predictions"]).collect())
     assert got == sorted(survival.survival_train_and_score(spark, sf0001).collect())

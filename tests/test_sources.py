@@ -219,10 +219,10 @@ def test_passenger_files_through_csv_reader(spark, tmp_path):
     ]) + "\n"
     path = tmp_path / "m_train.csv"
     path.write_text(text, encoding="utf-8")
-    rows = manifest.accepted_file_rows(manifest.read_files(spark, str(path), labelled=True))
+    rows = manifest.ingest(manifest.read_lines(spark, str(path)), labelled=True)
     got = {r["passenger_id"]: r for r in rows.collect()}
     assert set(got) == {1, 4}
-    assert got[1]["name"] == 'Doe, Mrs. Ann (Nan")"' and got[1]["title"] == "Mrs" and got[1]["age"] == 47.0
+    assert got[1]["name"] == 'Doe, Mrs. Ann (Nan")"' and got[1]["age"] == 47.0
     assert got[4]["age"] is None and got[4]["embarked"] is None and got[4]["cabin"] == "C12 C14"
     assert rows.select("passenger_id").count() == 2
 
