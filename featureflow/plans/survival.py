@@ -11,7 +11,9 @@ replays the deduplication.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -23,6 +25,7 @@ from pyspark.sql import types as T
 
 from featureflow.operators.features import feature_array, preparation_pipeline, preparation_stages
 from featureflow.operators.fold_stats import fold_preparations
+from featureflow.operators.forest_grid import grid_scores
 from featureflow.operators.relevance import nonredundant_order
 from featureflow.operators.selection import ChiSquareTopK, ChiSquareTopKModel, chi_square_table
 from featureflow.operators.stats import area_under_roc, hash_fold
@@ -39,6 +42,10 @@ PASSENGERS_SCHEMA = T.StructType([
     T.StructField("ticket", T.StringType()), T.StructField("fare", T.DoubleType()),
     T.StructField("cabin", T.StringType()), T.StructField("embarked", T.StringType()),
 ])
+#: How far behind the best mean ROC area a setting must be to be given up.
+GIVE_UP = 0.02
+FOREST_DEPTHS, FOREST_SIZES = (3, 5, 7, 10), (5, 10, 15, 20)
+
 SCORING_SCHEMA = T.StructType([f for f in PASSENGERS_SCHEMA.fields if f.name != "survived"])
 
 
@@ -98,22 +105,32 @@ def _forest(max_depth: int, num_trees: int) -> RandomForestClassifier:
                                   maxDepth=max_depth, numTrees=num_trees)
 
 
+def _fold_rows(train: DataFrame, fold: int, prep: PipelineModel) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """Prepared rows outside and inside ``fold``, and the rank of each feature
+    by chi-square outside it. ``prep`` is the preparation fitted there."""
+    # Stored once: the ranking, every forest and every evaluation read these rows.
+    prepared = cut_lineage(train.sparkSession, prep.transform(train).select("fold", "label", *FEATURES))
+    fitted = prepared.where(F.col("fold") != fold)
+    labels = [float(i) for i in range(len(_label_indexer(prep).labels))]
+    scores = chi_square_table(fitted, FEATURES, "label", labels=labels)
+    return fitted, prepared.where(F.col("fold") == fold), {r["feature"]: r["rank"] for r in scores.collect()}
+
+
+def _selector(ranking: dict[str, int], k: int) -> ChiSquareTopKModel:
+    return ChiSquareTopKModel(selectedCols=[c for c in FEATURES if ranking[c] <= k], outputCol="selected")
+
+
 def _fold_metrics(train: DataFrame, fold: int, settings: list[tuple[int, int, int]],
                   prep: PipelineModel) -> list[float]:
     """ROC area on ``fold`` of models fitted on the other folds, per setting.
 
-    ``prep`` is the preparation fitted outside the fold. The chi-square
-    scores do not depend on the setting either, so only the forests differ.
+    The preparation and the chi-square scores do not depend on the setting, so
+    only the forests differ.
     """
-    n_labels = len(_label_indexer(prep).labels)
-    # Stored once: the ranking, every forest and every evaluation read these rows.
-    prepared = cut_lineage(train.sparkSession, prep.transform(train).select("fold", "label", *FEATURES))
-    fitted, scored = prepared.where(F.col("fold") != fold), prepared.where(F.col("fold") == fold)
-    scores = chi_square_table(fitted, FEATURES, "label", labels=[float(i) for i in range(n_labels)])
-    ranking = {r["feature"]: r["rank"] for r in scores.collect()}
+    fitted, scored, ranking = _fold_rows(train, fold, prep)
     metrics = []
     for k, depth, trees in settings:
-        selector = ChiSquareTopKModel(selectedCols=[c for c in FEATURES if ranking[c] <= k], outputCol="selected")
+        selector = _selector(ranking, k)
         model = _forest(depth, trees).fit(selector.transform(fitted))
         metrics.append(roc_evaluator().evaluate(model.transform(selector.transform(scored))))
     return metrics
@@ -145,6 +162,61 @@ def tune(spark: SparkSession, passengers: DataFrame, grid=SELECT_K_GRID, folds:
     return TuningResult(settings, avg, pipeline.fit(train))
 
 
+def search_forest_grid(spark: SparkSession, passengers: DataFrame, grid=SELECT_K_GRID, depths=FOREST_DEPTHS, sizes=FOREST_SIZES,
+                       folds: int = CV_FOLDS, parallelism: int = 4) -> tuple[dict[tuple[int, int, int], float | None], PipelineModel]:
+    """Mean ROC area per setting (k, max_depth, num_trees), None if it was
+    given up, and the best setting's model refitted on all rows.
+
+    Each fold fits one forest per k, the deepest and largest, and scores it as
+    all smaller ones. After half of the folds, settings that trail the best one
+    by more than ``GIVE_UP`` and by four standard errors of the difference are
+    given up; a k without settings left is not fitted again.
+    """
+    train = cut_lineage(spark, fixed_layout(training_rows(passengers, folds), "passenger_id"))
+    preps = fold_preparations(train, "fold", folds)
+    open_settings = [(k, d, t) for k in grid for d in depths for t in sizes]
+    areas: dict[tuple[int, int, int], list[float]] = {s: [] for s in open_settings}
+
+    def scores(fold: int) -> list[DataFrame]:
+        fitted, held_out, ranking = _fold_rows(train, fold, preps[fold])
+        found = []
+        for k in sorted({k for k, _, _ in open_settings}):
+            selector = _selector(ranking, k)
+            model = _forest(max(depths), max(sizes)).fit(selector.transform(fitted))
+            rows = selector.transform(held_out).select("label", vector_to_array("selected").alias("x"))
+            found.append(grid_scores(model, rows, depths, sizes).select(F.lit(fold).alias("fold"), F.lit(k).alias("k"), "*"))
+        return found
+
+    for part in (range(folds // 2), range(folds // 2, folds)):
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
+            scored = [df for found in pool.map(scores, part) for df in found]
+        if not scored:
+            continue
+        keys = ["k", "max_depth", "num_trees"]
+        found = area_under_roc(reduce(DataFrame.unionByName, scored), "p", "label", by=["fold", *keys]).orderBy("fold").collect()
+        for r in found:
+            if tuple(r[c] for c in keys) in open_settings:
+                areas[tuple(r[c] for c in keys)].append(r["auc"])
+        best = max(open_settings, key=lambda s: (sum(areas[s]), [-x for x in s]))
+        if part.stop < folds:
+            gaps = {s: np.subtract(areas[best], areas[s]) for s in open_settings}
+            open_settings = [s for s, gap in gaps.items()
+                             if gap.mean() <= max(GIVE_UP, 4 * gap.std(ddof=1) / len(gap) ** 0.5 if len(gap) > 1 else np.inf)]
+    k, depth, n_trees = best
+    pipeline, _ = model_pipeline(classifier=_forest(depth, n_trees), k=k)
+    return {s: sum(a) / folds if s in open_settings else None for s, a in areas.items()}, pipeline.fit(train)
+
+
+def survival_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``k, max_depth, num_trees, mean_auc, is_best`` over the whole grid of
+    forests. The best one, refitted, is saved in the shared folder."""
+    areas, model = search_forest_grid(spark, read_passengers(spark, data_dir))
+    model.write().save(f"{run_dir(spark, 'survival-grid')}/model")
+    best = max((s for s, a in areas.items() if a is not None), key=lambda s: (areas[s], [-x for x in s]))
+    return spark.createDataFrame([(*s, a, s == best) for s, a in areas.items()],
+                                 "k int, max_depth int, num_trees int, mean_auc double, is_best boolean")
+
+
 def _label_indexer(model: PipelineModel) -> StringIndexerModel:
     for stage in model.stages:
         if isinstance(stage, PipelineModel):

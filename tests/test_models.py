@@ -7,9 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from featureflow.operators.features import feature_array, preparation_pipeline
+from featureflow.operators import forest_grid
 from featureflow.plans import click_training, clicks, questions, survival
 from featureflow.presets import SEED
 from featureflow.sources import manifest, sinks
@@ -152,3 +154,28 @@ def test_one_pass_fold_preparations_equal_pipeline_fits(spark, data_root, name):
         ref = Pipeline(stages=preparation_stages() + [label]).fit(rows.where(F.col("fold") != f))
         assert sorted(ref.transform(rows).select(cols).collect()) == sorted(models[f].transform(rows).select(cols).collect())
     rows.unpersist()
+
+
+def test_smaller_forests_score_as_parts_of_a_larger_one(spark, sf001):
+    rows = survival.read_passengers(spark, sf001)
+    train = survival.cut_lineage(spark, survival.fixed_layout(survival.training_rows(rows), "passenger_id"))
+    prep = survival.fold_preparations(train, "fold", 10)[0]
+    fitted, held_out, ranking = survival._fold_rows(train, 0, prep)
+    selector = survival._selector(ranking, 4)
+    whole = survival._forest(7, 20).fit(selector.transform(fitted))
+    scored = selector.transform(held_out)
+    parts = forest_grid.grid_scores(whole, scored.select("label", vector_to_array("selected").alias("x")), (3, 7), (5, 20))
+    want = sorted(r[0] for r in whole.transform(scored).select(vector_to_array("probability")[1]).collect())
+    got = sorted(r["p"] for r in parts.where("max_depth = 7 and num_trees = 20").collect())
+    assert got == pytest.approx(want)
+    shallow = survival.area_under_roc(parts.where("max_depth = 3 and num_trees = 20"), "p", "label").first()["auc"]
+    own = survival.roc_evaluator().evaluate(survival._forest(3, 20).fit(selector.transform(fitted)).transform(scored))
+    assert abs(shallow - own) < 0.03
+
+
+def test_grid_search_keeps_the_best_setting(spark, sf0001):
+    areas, model = survival.search_forest_grid(spark, survival.read_passengers(spark, sf0001), grid=(2, 4), depths=(2, 4), sizes=(2, 6), folds=4)
+    assert set(areas) == {(k, d, t) for k in (2, 4) for d in (2, 4) for t in (2, 6)}
+    best = max((s for s, a in areas.items() if a is not None), key=areas.get)
+    forest = model.stages[-1]
+    assert 0.5 < areas[best] <= 1 and forest.getNumTrees == best[2] and forest.numFeatures == best[0]
