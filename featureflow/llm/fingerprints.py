@@ -68,9 +68,8 @@ def fingerprints(texts: DataFrame, keys: Sequence[str], text: str = "text", deal
     own = [f"_key{i}" for i in range(len(keys))]
     rows = texts.select(*[F.col(k).alias(o) for k, o in zip(keys, own)], F.coalesce(text, F.lit("")).alias("_text"))
     if not dealt:
-        rows = rows.repartition(*own, F.xxhash64("_text").alias("_spread"))
-        own = own + ["_spread"]
-        rows = rows.withColumn("_spread", F.xxhash64("_text"))
+        own = [*own, "_spread"]  # so that rows with one common key spread too
+        rows = rows.withColumn("_spread", F.xxhash64("_text")).repartition(*own)
     rows = rows.withColumn("_row", F.monotonically_increasing_id())
     words = rows.select(*own, "_row", F.explode(F.split(F.btrim("_text", F.lit(SPACE)), r"[\x20\x09-\x0D]+")).alias("_word"))
     weighted = words.groupBy(*own, "_row", F.xxhash64("_word").alias("_word")).agg(F.count(F.lit(1)).alias("_n"))

@@ -6,8 +6,9 @@ are dealt into blocks, each with one sorted list of its rows per dimension.
 Every anchor searches every block by the threshold algorithm: it reads the
 lists from the end that its sign favours, scores each row met, and stops as
 soon as no unseen row can enter a result, because the sum of the last values
-read in all dimensions is below the worst score kept. The best rows of all
-blocks are then ranked together.
+read in all dimensions is below the worst score kept. Once it has met most rows
+of a block, it scores the few left at once. The best rows of all blocks are then
+ranked together.
 
 Positives come first, since they set the windows in which negatives must lie.
 """
