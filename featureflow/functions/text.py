@@ -90,8 +90,9 @@ def normalize_words(col: Column | str) -> Column:
 
 
 def regex_tokens(col: Column | str) -> Column:
-    """Lower-cased maximal runs of Unicode letters and digits."""
-    found = F.regexp_extract_all(F.lower(_c(col)), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """Lower-cased maximal runs of Unicode letters and decimal digits; other
+    number signs, such as fractions and superscripts, separate."""
+    found = F.regexp_extract_all(F.lower(_c(col)), F.lit(r"[\p{L}\p{Nd}]+"), 0)
     return F.coalesce(found, F.array().cast("array<string>"))
 
 

@@ -47,6 +47,7 @@ def test_normalize_words_example(spark):
 def test_regex_tokens_example(spark):
     assert one(spark, text.regex_tokens("x"), "The X-ray, café 37°C") == ["the", "x", "ray", "café", "37", "c"]
     assert one(spark, text.regex_tokens("x"), None) == []
+    assert one(spark, text.regex_tokens("x"), "5½ m² 漢字٣") == ["5", "m", "漢字٣"]
 
 
 def test_term_frequencies(spark):
