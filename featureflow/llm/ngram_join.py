@@ -1,23 +1,21 @@
 """Jaccard join of documents on their word n-grams.
 
 Documents times n-grams is a sparse 0/1 matrix, and its product with its own
-transpose holds the overlap of every two documents. Only overlaps near the
-documents' sizes matter, so the product is taken in blocks of columns and most
-of it is never formed:
-
-* Every document orders its n-grams in one common order, those known to be
-  frequent last. Two documents that link must share one of their first few
-  columns, as many as the smaller overlap allows to miss.
-* At the first shared column the columns that remain bound the overlap from
-  above. Pairs below the overlap that their sizes ask for are discarded there.
-* Columns of many documents do not form all their pairs. First every document
-  is compared with a few central ones; later only pairs whose documents are not yet in
-  one group are formed.
-
-The pairs that are left are compared by how many columns each document has in
-every of ``GROUPS`` groups of columns. The smaller of the two numbers, summed over
-the groups, is a second upper bound on the overlap. The few pairs that pass it
-have their overlaps counted over all columns.
+transpose holds the overlap of every two documents. The product is taken in
+blocks of columns, over as few columns as the sizes allow:
+
+* Every document orders its n-grams in one common order, those of many
+  documents last. Two documents that link share one of their first few columns:
+  as many as the smaller overlap allows to miss.
+* Blocks of columns emit partial overlaps per pair, and these add up over all
+  blocks. What lies behind the first columns bounds the rest of the overlap,
+  so pairs whose sum stays below what their sizes ask for are discarded.
+* Columns of many documents never form all their pairs. Each document that
+  depends on them meets one central document of its columns; after that, only
+  documents that are not yet in one group and have enough columns left meet.
+
+The pairs that are left have their overlaps counted over all columns: first
+one pair per document, then those that would join different groups.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureflow.llm.common import documents
@@ -35,17 +33,14 @@ from featureflow.llm.components import components
 from featureflow.session import cut_lineage, run_dir
 
 WORDS = 5
-#: Documents in which frequent n-grams are looked for, and how often one occurs there.
-SAMPLE, FREQUENT = 4_000, 3
-#: Up to this many documents, a column forms all its pairs at once.
-SMALL = 16
-#: In larger columns, all texts are first compared with this many central ones:
-#: those with the least of their own, such as the original of altered copies.
-CENTRAL = 4
+#: N-grams of many documents are looked for in one of this many texts, chosen by
+#: hash, and are those that occur this often there.
+SHARE, FREQUENT = 8, 3
+#: The most n-grams that are treated as frequent, 8 bytes each in every task;
+#: beyond it those of the most documents are.
+LISTED = 2_000_000
 #: Column entries in one block; blocks are as many as the corpus needs.
 BLOCK_ENTRIES = 500_000
-#: Groups of columns whose sizes bound the overlap of two documents.
-GROUPS = 256
 #: Texts whose n-grams can be asked for by sending their list to every task.
 SENT_TEXTS = 1_000_000
 #: Bits of a hash that follow the leading ones by which frequent n-grams are looked up first.
@@ -108,24 +103,41 @@ def needed_overlap(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (n + m) // (100 + percent))
 
 
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``t, grams`` per row of ``t, text``."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, STEP):
+            batch = whole.slice(at, STEP)
+            yield pa.RecordBatch.from_arrays([batch["t"], pa.array(
+                [shingles(t.as_py()).tobytes() for t in batch["text"]], pa.binary())], names=["t", "grams"])
+
+
 def _frequent(texts: DataFrame) -> np.ndarray:
-    """N-grams frequent in a bounded sample. Any list gives right results; a
+    """Sorted n-grams of many different texts. Any list gives right results; a
     good one keeps common passages from bringing unrelated documents together."""
-    total = texts.count()
-    chosen = texts.where(F.pmod(F.xxhash64("doc_id", "t"), F.lit(1 << 20)) < int(min(1.0, SAMPLE / max(1, total)) * (1 << 20)) + 1)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text in batch.column(0):
-                yield pa.RecordBatch.from_arrays([pa.array(shingles(text.as_py()))], names=["gram"])
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _read(batches):
+            for text in batch["grams"]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(text.as_buffer(), np.int64))], names=["gram"])
 
-    rows = chosen.limit(2 * SAMPLE).select("text").mapInArrow(read, "gram bigint").groupBy("gram").count()
-    return np.sort(rows.where(F.col("count") >= FREQUENT).select("gram").toArrow()["gram"].to_numpy())
+    chosen = texts.where(F.pmod(F.xxhash64("t"), F.lit(SHARE)) == 0).select("t", "text").dropDuplicates(["t"])
+    counted = chosen.mapInArrow(grams, "gram bigint").groupBy("gram").agg(F.least(F.count(F.lit(1)), F.lit(10_000)).alias("n"))
+    counted = cut_lineage(texts.sparkSession, counted.where(F.col("n") >= FREQUENT))
+    least, total = FREQUENT, 0
+    for n, grams_of_n in counted.groupBy("n").count().orderBy(F.desc("n")).collect():  # 10,000 rows at most
+        total += grams_of_n
+        if total > LISTED:
+            least = n + 1
+            break
+    return np.sort(counted.where(F.col("n") >= least).select("gram").toArrow()["gram"].to_numpy())
 
 
 def _columns(frequent: np.ndarray, blocks: int, percent: int):
-    """Per step of documents: one row with their ids, texts, sizes and columns
-    per group (block -1), and one per block of columns with the entries that open documents."""
+    """Per step of documents: a row with their ids, texts and sizes (block -1),
+    one with their first columns that are frequent (block -2), and one per
+    block of the other first columns. ``who`` holds hash, size and number of
+    first columns that are not frequent per text; copies of a text share one."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leading = np.zeros(1 << 64 - LEADING, bool)  # most n-grams share their leading bits with no frequent one
@@ -133,33 +145,39 @@ def _columns(frequent: np.ndarray, blocks: int, percent: int):
         for whole in batches:
             for at in range(0, whole.num_rows, STEP):
                 batch = whole.slice(at, STEP)
-                texts = batch["t"].to_numpy()
-                sizes, keys, owners, left = np.zeros(len(texts), np.int64), [], [], []
-                held = np.zeros((len(texts), GROUPS), np.uint8)
-                for k, text in enumerate(batch["text"]):
-                    grams = shingles(text.as_py())
-                    n = sizes[k] = len(grams)
-                    held[k] = np.minimum(np.bincount(grams & (GROUPS - 1), minlength=GROUPS), 255)
+                texts, where, copy_of = np.unique(batch["t"].to_numpy(), return_index=True, return_inverse=True)
+                who = np.column_stack([texts, np.zeros((len(texts), 2), np.int64)])
+                rare, common, left = [], [], []
+                for k, row in enumerate(where.tolist()):
+                    grams = shingles(batch["text"][row].as_py())
+                    n = len(grams)
                     first = n - -(-percent * n // 100) + 1 if n else 0
-                    if len(frequent) and n:
+                    known = np.zeros(n, bool)
+                    if len(frequent):
                         maybe = np.flatnonzero(leading[(grams >> LEADING) + len(leading) // 2])
                         near = frequent[np.minimum(np.searchsorted(frequent, grams[maybe]), len(frequent) - 1)]
-                        common = np.zeros(n, bool)
-                        common[maybe] = near == grams[maybe]
-                        grams = np.concatenate([grams[~common], grams[common]])
-                    keys.append(grams[:first])
-                    owners.append(np.full(first, k, np.int64))
-                    left.append(n - np.arange(first))
-                keys, owners, left = map(np.concatenate, (keys, owners, left))
+                        known[maybe] = near == grams[maybe]
+                    rare.append(grams[~known][:first])
+                    own = len(rare[-1])
+                    common.append(grams[known][:first - own])
+                    left.append(n - own - np.arange(len(common[-1])))
+                    who[k, 1:] = n, own
+                rows = [(-1, who[copy_of].tobytes(), None, None, None)]
+
+                def add(block: int, keys: np.ndarray, owners: np.ndarray, rest: bytes | None) -> None:
+                    mine, place = np.unique(owners, return_inverse=True)
+                    rows.append((block, who[mine].tobytes(), keys.tobytes(), place.astype(np.uint16).tobytes(), rest))
+
+                owners = np.repeat(np.arange(len(texts)), [len(c) for c in common])
+                if len(owners):
+                    add(-2, np.concatenate(common), owners, np.concatenate(left).astype(np.int32).tobytes())
+                keys, owners = np.concatenate(rare), np.repeat(np.arange(len(texts)), who[:, 2])
                 block = (keys.view(np.uint64) >> np.uint64(20)) % np.uint64(blocks)
                 order = np.argsort(block, kind="stable")
                 ends = np.searchsorted(block[order], np.arange(blocks + 1, dtype=np.uint64))
-                rows = [(-1, texts.tobytes(), sizes.tobytes(), held.tobytes(), None)]
-                for b in np.flatnonzero(np.diff(ends)):
+                for b in np.flatnonzero(np.diff(ends)).tolist():
                     mine = order[ends[b]:ends[b + 1]]
-                    who, place = np.unique(owners[mine], return_inverse=True)
-                    rows.append((int(b), np.column_stack([texts[who], sizes[who]]).tobytes(), keys[mine].tobytes(),
-                                 place.astype(np.uint16).tobytes(), left[mine].astype(np.int32).tobytes()))
+                    add(b, keys[mine], owners[mine], None)
                 ids = [batch["doc_id"].to_pylist()] + [None] * (len(rows) - 1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[0] for r in rows], pa.int32()), pa.array(ids, pa.list_(batch["doc_id"].type)),
@@ -170,103 +188,56 @@ def _columns(frequent: np.ndarray, blocks: int, percent: int):
 
 
 def _multiply(percent: int):
-    """Pairs of texts that one block of columns brings together (``b`` set),
-    and the entries of columns with many texts (``b`` null)."""
+    """One block of the product: per pair of texts the columns they share in it
+    (``shared``), and how many they must share over all blocks (``least``)."""
 
     def multiply(table: pa.Table) -> pa.Table:
-        keys, texts, sizes, left = [], [], [], []
-        for who, key, place, rest in zip(*[table[c].to_pylist() for c in ("who", "keys", "place", "remaining")], strict=True):
-            who, place = np.frombuffer(who, np.int64).reshape(-1, 2), np.frombuffer(place, np.uint16)
+        keys, texts = [], []
+        for who, key, place in zip(*[table[c].to_pylist() for c in ("who", "keys", "place")], strict=True):
             keys.append(np.frombuffer(key, np.int64))
-            texts.append(who[place, 0])
-            sizes.append(who[place, 1])
-            left.append(np.frombuffer(rest, np.int32).astype(np.int64))
-        keys, texts, sizes, left = map(np.concatenate, (keys, texts, sizes, left))
-        # Within a column, texts with the fewest columns of their own before it come first.
-        order = np.lexsort((texts, -left / sizes, keys))
-        keys, texts, sizes, left = keys[order], texts[order], sizes[order], left[order]
-        new = np.append(True, (keys[1:] != keys[:-1]) | (texts[1:] != texts[:-1]))  # copies of a text count once
-        keys, texts, sizes, left = keys[new], texts[new], sizes[new], left[new]
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        count = np.diff(np.append(starts, len(keys)))
-        first, members = np.repeat(starts, count), np.repeat(count, count)
-
-        def near(i: np.ndarray, j: np.ndarray) -> np.ndarray:
-            return np.minimum(left[i], left[j]) >= needed_overlap(sizes[i], sizes[j], percent)
-
-        pairs = []
-        small = np.flatnonzero((members > 1) & (members <= SMALL))
-        for step in range(1, SMALL):
-            i = small[small + step < first[small] + members[small]]
-            i = i[near(i, i + step)]
-            pairs.append(np.column_stack([texts[i], texts[i + step]]))
-        many = np.flatnonzero(members > SMALL)
-        for step in range(CENTRAL):
-            i = many[many > first[many] + step]
-            j = first[i] + step
-            i, j = i[near(i, j)], j[near(i, j)]
-            pairs.append(np.sort(np.column_stack([texts[i], texts[j]]), axis=1))
-        pairs = np.unique(np.concatenate(pairs), axis=0)
-        none = np.zeros(len(pairs), np.int64)
-        column = lambda a, b: pa.array(np.concatenate([a, b]))
-        return pa.table({
-            "a": column(pairs[:, 0], texts[many]),
-            "b": pa.array(np.concatenate([pairs[:, 1], np.zeros(len(many), np.int64)]),
-                          mask=np.arange(len(pairs) + len(many)) >= len(pairs)),
-            "gram": column(none, keys[many]), "size": column(none, sizes[many]), "remaining": column(none, left[many])})
+            texts.append(np.frombuffer(who, np.int64).reshape(-1, 3)[np.frombuffer(place, np.uint16)])
+        keys, texts = np.concatenate(keys), np.concatenate(texts)
+        names, place, text = np.unique(texts[:, 0], return_index=True, return_inverse=True)
+        sizes, behind = texts[place, 1], texts[place, 1] - texts[place, 2]
+        order = np.lexsort((text, keys))
+        keys, text = keys[order], text[order]
+        new = np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1]))  # copies of a text count once
+        keys, text = keys[new], text[new]
+        pairs, step = [np.zeros(0, np.int64)], 1
+        i = np.flatnonzero(keys[1:] == keys[:-1])
+        while len(i):
+            x, y = text[i], text[i + step]
+            possible = np.minimum(sizes[x], sizes[y]) >= needed_overlap(sizes[x], sizes[y], percent)
+            pairs.append(x[possible] * len(names) + y[possible])
+            step += 1
+            i = i[i + step < len(keys)]
+            i = i[keys[i] == keys[i + step]]
+        pairs, shared = np.unique(np.concatenate(pairs), return_counts=True)
+        x, y = np.divmod(pairs, len(names))
+        least = needed_overlap(sizes[x], sizes[y], percent) - np.maximum(behind[x], behind[y])
+        return pa.table({"a": names[x], "b": names[y], "shared": shared.astype(np.int64), "least": least})
 
     return multiply
 
 
-def _asked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose text ``t`` is in one of the ``pairs``."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("_t")).distinct()
-    few = asked.count() <= SENT_TEXTS
-    return texts.join(F.broadcast(asked) if few else asked, F.col("t") == F.col("_t"), "left_semi")
-
-
-def _matched(rows: DataFrame, value: str, pairs: DataFrame) -> DataFrame:
-    """``pairs`` with the ``value`` of both texts, as ``x`` and ``y``; copies of a text count once."""
-    rows = rows.groupBy("t").agg(F.first(value).alias(value))
-    return pairs.join(rows.select(F.col("t").alias("a"), F.col(value).alias("x")), "a").join(
-        rows.select(F.col("t").alias("b"), F.col(value).alias("y")), "b").select("a", "b", "x", "y")
+def _common_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``gram, t, size, remaining`` per entry of a frequent column."""
+    for batch in batches:
+        for who, keys, place, left in zip(*[batch[c] for c in ("who", "keys", "place", "remaining")], strict=True):
+            who = np.frombuffer(who.as_buffer(), np.int64).reshape(-1, 3)[np.frombuffer(place.as_buffer(), np.uint16)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.frombuffer(keys.as_buffer(), np.int64)), pa.array(who[:, 0].copy()), pa.array(who[:, 1].copy()),
+                 pa.array(np.frombuffer(left.as_buffer(), np.int32).astype(np.int64))], names=["gram", "t", "size", "remaining"])
 
 
-def _possible(columns: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose columns per group allow the overlap they need."""
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for who, held in zip(batch["who"], batch["place"], strict=True):
-                held = pa.Array.from_buffers(pa.binary(GROUPS), len(held.as_buffer()) // GROUPS, [None, held.as_buffer()])
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(who.as_buffer(), np.int64)), held.cast(pa.binary())],
-                                                 names=["t", "held"])
-
-    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, GROUPS) for c in "xy")
-            n, m, both = (v.sum(axis=1, dtype=np.int64) for v in (x, y, np.minimum(x, y)))
-            full = np.maximum(x, y).max(axis=1, initial=0) == 255  # too many columns for this bound
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(
-                pa.array(full | (both >= needed_overlap(n, m, percent))))
-
-    held = columns.where("block = -1").select("who", "place").mapInArrow(unpack, "t bigint, held binary")
-    return _matched(_asked(held, pairs), "held", pairs).mapInArrow(bound, "a bigint, b bigint")
-
-
-def _overlaps(texts: DataFrame, columns: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _overlaps(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) that link, by overlap counts over all columns."""
     spark = texts.sparkSession
-    pairs = cut_lineage(spark, _possible(columns, cut_lineage(spark, pairs.distinct()), percent))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, STEP):
-                batch = whole.slice(at, STEP)
-                yield pa.RecordBatch.from_arrays([batch["t"], pa.array(
-                    [shingles(t.as_py()).tobytes() for t in batch["text"]], pa.binary())], names=["t", "grams"])
-
-    rows = _asked(texts, pairs).select("t", "text").mapInArrow(read, "t bigint, grams binary")
+    pairs = cut_lineage(spark, pairs.distinct())
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("_t")).distinct()
+    few = asked.count() <= SENT_TEXTS
+    rows = texts.join(F.broadcast(asked) if few else asked, F.col("t") == F.col("_t"), "left_semi").select("t", "text")
+    rows = rows.dropDuplicates(["t"]).mapInArrow(_read, "t bigint, grams binary")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -277,7 +248,53 @@ def _overlaps(texts: DataFrame, columns: DataFrame, pairs: DataFrame, percent: i
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return _matched(rows, "grams", pairs).mapInArrow(count, "a bigint, b bigint")
+    both = pairs.join(rows.select(F.col("t").alias("a"), F.col("grams").alias("x")), "a").join(
+        rows.select(F.col("t").alias("b"), F.col("grams").alias("y")), "b").select("a", "b", "x", "y")
+    return cut_lineage(spark, both.mapInArrow(count, "a bigint, b bigint"))
+
+
+def _with_group(rows: DataFrame, groups: DataFrame, text: str, name: str) -> DataFrame:
+    """``rows`` with the component of a text; texts without links are their own."""
+    found = groups.select(F.col("node").alias("_node"), F.col("component").alias("_component"))
+    return rows.join(found, F.col(text) == F.col("_node"), "left").withColumn(
+        name, F.coalesce("_component", text)).drop("_node", "_component")
+
+
+def _linked_texts(texts: DataFrame, columns: DataFrame, percent: int) -> DataFrame:
+    """Components of the texts that link."""
+    spark = texts.sparkSession
+
+    def need(n: str, m: str) -> Column:
+        return F.ceil(F.lit(percent) * (F.col(n) + F.col(m)) / F.lit(100 + percent))
+
+    partial = columns.where("block >= 0").select("block", "who", "keys", "place").groupBy("block").applyInArrow(
+        _multiply(percent), "a bigint, b bigint, shared bigint, least bigint")
+    near = cut_lineage(spark, partial.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("least").alias("least"))
+                       .where("shared >= least").select("a", "b"))
+
+    entries = columns.where("block = -2").select("who", "keys", "place", "remaining").mapInArrow(
+        _common_columns, "gram bigint, t bigint, size bigint, remaining bigint")
+    # The central text of a column has the least of its own before it, such as the original of altered copies.
+    central = entries.groupBy("gram").agg(F.min(F.struct(
+        (-F.col("remaining") / F.col("size")).alias("own"), F.col("t").alias("c"), F.col("size").alias("m"),
+        F.col("remaining").alias("r"))).alias("_c")).select("gram", "_c.*")
+    met = entries.join(central, "gram").where(
+        (F.col("t") != F.col("c")) & (F.least("remaining", "r") >= need("size", "m"))).groupBy("t").agg(
+        F.min(F.struct("own", "c")).alias("_c")).select(F.least("t", "_c.c").alias("a"), F.greatest("t", "_c.c").alias("b"))
+    one_each = near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = _overlaps(texts, one_each.unionByName(met), percent)
+
+    # What is left: pairs between texts that are in different groups so far.
+    groups = components(links)
+    apart = _with_group(_with_group(near, groups, "a", "_g"), groups, "b", "_h").where("_g != _h").select("a", "b")
+    entries = _with_group(entries, groups, "t", "component")
+    open_ = entries.groupBy("gram").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
+    entries = cut_lineage(spark, entries.join(open_.select("gram"), "gram", "left_semi"))
+    other = entries.select("gram", *[F.col(c).alias(f"_{c}") for c in ("t", "size", "remaining", "component")])
+    rest = entries.join(other, "gram").where(
+        (F.col("component") < F.col("_component")) & (F.least("remaining", "_remaining") >= need("size", "_size"))).select(
+        F.least("t", "_t").alias("a"), F.greatest("t", "_t").alias("b"))
+    return components(links.unionByName(_overlaps(texts, apart.unionByName(rest), percent)))
 
 
 def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -292,40 +309,23 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("t"))
-    entries = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = int(max(16, entries // 30 // BLOCK_ENTRIES))  # about one entry per 30 bytes of text
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = int(max(16, size // 30 // BLOCK_ENTRIES))  # about one entry per 30 bytes of text
     folder = run_dir(spark, "ngram-columns")
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"block int, ids array<{kind}>, who binary, keys binary, place binary, remaining binary"
     texts.mapInArrow(_columns(_frequent(texts), blocks, percent), schema).write.parquet(folder)
     columns = spark.read.schema(schema).parquet(folder)
-
-    found = cut_lineage(spark, columns.where("block >= 0").groupBy("block").applyInArrow(
-        _multiply(percent), "a bigint, b bigint, gram bigint, size bigint, remaining bigint"))
-    links = cut_lineage(spark, _overlaps(texts, columns, found.where("b is not null").select("a", "b"), percent))
-
-    # Columns with many texts: pairs between texts that are in different groups so far.
-    groups = components(links)
-    entries = found.where("b is null").select("a", "gram", "size", "remaining").join(
-        groups, F.col("a") == F.col("node"), "left").select(
-        "a", "gram", "size", "remaining", F.coalesce("component", "a").alias("component"))
-    open_ = entries.groupBy("gram").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
-    entries = entries.join(open_.select("gram"), "gram", "left_semi")
-    other = entries.select(*[F.col(c).alias(f"_{c}") for c in entries.columns])
-    need = F.ceil(F.lit(percent) * (F.col("size") + F.col("_size")) / F.lit(100 + percent))
-    rest = entries.join(other, (F.col("gram") == F.col("_gram")) & (F.col("component") < F.col("_component"))
-                        & (F.least("remaining", "_remaining") >= need)).select(
-        F.least("a", "_a").alias("a"), F.greatest("a", "_a").alias("b"))
-    groups = components(links.unionByName(_overlaps(texts, columns, rest, percent)))
+    groups = _linked_texts(texts, columns, percent)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, who, sizes in zip(*[batch[c] for c in ("ids", "who", "keys")], strict=True):
-                yield pa.RecordBatch.from_arrays(
-                    [ids.values, pa.array(np.frombuffer(who.as_py(), np.int64)), pa.array(np.frombuffer(sizes.as_py(), np.int64))],
-                    names=["doc_id", "t", "n_shingles"])
+            for ids, who in zip(batch["ids"], batch["who"], strict=True):
+                who = np.frombuffer(who.as_buffer(), np.int64).reshape(-1, 3)
+                yield pa.RecordBatch.from_arrays([ids.values, pa.array(who[:, 0].copy()), pa.array(who[:, 1].copy())],
+                                                 names=["doc_id", "t", "n_shingles"])
 
-    rows = columns.where("block = -1").select("ids", "who", "keys").mapInArrow(unpack, f"doc_id {kind}, t bigint, n_shingles bigint")
+    rows = columns.where("block = -1").select("ids", "who").mapInArrow(unpack, f"doc_id {kind}, t bigint, n_shingles bigint")
     rows = rows.join(groups, F.col("t") == F.col("node"), "left").select(
         "doc_id", "t", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "t")).alias("_group"))
     names = rows.where("_group is not null").groupBy("_group").agg(

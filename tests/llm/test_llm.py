@@ -189,9 +189,11 @@ def test_corpus_has_the_target_share_of_a_large_source(spark):
     assert abs(taken - target) <= 20
 
 
-@pytest.mark.parametrize("small", [16, 1])
-def test_ngram_groups_equal_all_pairs(spark, odd_docs, text, monkeypatch, small):
-    monkeypatch.setattr(ngram_join, "SMALL", small)
+@pytest.mark.parametrize("frequent,listed", [(3, 2_000_000), (3, 60), (1_000, 2_000_000)])
+def test_ngram_groups_equal_all_pairs(spark, odd_docs, text, monkeypatch, frequent, listed):
+    monkeypatch.setattr(ngram_join, "SHARE", 1)
+    monkeypatch.setattr(ngram_join, "FREQUENT", frequent)
+    monkeypatch.setattr(ngram_join, "LISTED", listed)
     copies = []
     for k in range(40):  # near copies that form one group, and texts that share a passage
         words = text(7, 100).split()
