@@ -103,23 +103,14 @@ def needed_overlap(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (n + m) // (100 + percent))
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``t, grams`` per row of ``t, text``."""
-    for whole in batches:
-        for at in range(0, whole.num_rows, STEP):
-            batch = whole.slice(at, STEP)
-            yield pa.RecordBatch.from_arrays([batch["t"], pa.array(
-                [shingles(t.as_py()).tobytes() for t in batch["text"]], pa.binary())], names=["t", "grams"])
-
-
 def _frequent(texts: DataFrame) -> np.ndarray:
     """Sorted n-grams of many different texts. Any list gives right results; a
     good one keeps common passages from bringing unrelated documents together."""
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _read(batches):
-            for text in batch["grams"]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(text.as_buffer(), np.int64))], names=["gram"])
+        for batch in batches:
+            for text in batch["text"]:
+                yield pa.RecordBatch.from_arrays([pa.array(shingles(text.as_py()))], names=["gram"])
 
     chosen = texts.where(F.pmod(F.xxhash64("t"), F.lit(SHARE)) == 0).select("t", "text").dropDuplicates(["t"])
     counted = chosen.mapInArrow(grams, "gram bigint").groupBy("gram").agg(F.least(F.count(F.lit(1)), F.lit(10_000)).alias("n"))
@@ -237,19 +228,23 @@ def _overlaps(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     asked = pairs.select(F.explode(F.array("a", "b")).alias("_t")).distinct()
     few = asked.count() <= SENT_TEXTS
     rows = texts.join(F.broadcast(asked) if few else asked, F.col("t") == F.col("_t"), "left_semi").select("t", "text")
-    rows = rows.dropDuplicates(["t"]).mapInArrow(_read, "t bigint, grams binary")
+    rows = rows.dropDuplicates(["t"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = y = None
         for batch in batches:
             linked = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
+            for row, text in enumerate(batch["b"].to_pylist()):
+                if text != last:  # rows of one text mostly follow each other
+                    last, y = text, shingles(batch["y"][row].as_py())
+                x = shingles(batch["x"][row].as_py())
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    both = pairs.join(rows.select(F.col("t").alias("a"), F.col("grams").alias("x")), "a").join(
-        rows.select(F.col("t").alias("b"), F.col("grams").alias("y")), "b").select("a", "b", "x", "y")
+    # Texts travel, not their n-grams: hashes take twice the room and don't compress.
+    both = pairs.join(rows.select(F.col("t").alias("a"), F.col("text").alias("x")), "a").join(
+        rows.select(F.col("t").alias("b"), F.col("text").alias("y")), "b").select("a", "b", "x", "y")
     return cut_lineage(spark, both.mapInArrow(count, "a bigint, b bigint"))
 
 
