@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from featureflow.llm.common import documents
 CHUNK_BYTES, STEP_BYTES = 16 << 20, 2 << 20
 #: Fewest branches, so that common contexts do not pile up in one.
 LEAST_BRANCHES = 64
+#: Grams looked up together: the place of each fits beside it in 64 bits.
+BLOCK = 1 << 64 - ppm.WIDTH
 FOLDS, HELD_OUT = 5, 1
 
 GRAMS, WORDS = 0, 1
@@ -77,6 +80,20 @@ def _word_counts(texts: list[bytes], training: np.ndarray) -> tuple[np.ndarray,
                   [np.fromiter(learnt.values(), np.int64), np.zeros(len(others), np.int64)])
 
 
+def _values_at(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``values`` at each ``wanted`` gram, all of which are in sorted ``keys``.
+    Blocks are looked up in sorted order, which reads ``keys`` from end to end."""
+    result = np.empty(len(wanted))
+    bits = np.uint64(64 - ppm.WIDTH)
+    for start in range(0, len(wanted), BLOCK):
+        part = wanted[start:start + BLOCK].astype(np.uint64)
+        part = np.sort(part << bits | np.arange(len(part), dtype=np.uint64))
+        place, part = (part & np.uint64(BLOCK - 1)).astype(np.int64), (part >> bits).view(np.int64)
+        new = np.append(True, part[1:] != part[:-1])
+        result[start + place] = values[np.searchsorted(keys, part[new])][np.cumsum(new) - 1]
+    return result
+
+
 def _branch(kind: int, keys: np.ndarray, branches: int) -> np.ndarray:
     """The branch of each key; grams by the last two bytes of their context."""
     part = (keys >> 8 & 0xFFFF) * 2654435761 >> 8 if kind == GRAMS else keys
@@ -142,7 +159,7 @@ def _score(branches: int, tokens: int, ends: int):
         chances, model = values(GRAMS, keys, answers), []
         for a, b in _steps(texts):
             codes, starts = ppm.grams(texts[a:b])
-            model.append(np.add.reduceat(chances[np.searchsorted(keys, codes)], starts[:-1]))
+            model.append(np.add.reduceat(_values_at(keys, chances, codes), starts[:-1]))
         del keys, chances
 
         words = list(set().union(*(t.lower().split() for t in texts)))
@@ -153,15 +170,21 @@ def _score(branches: int, tokens: int, ends: int):
         known = sum(n for k, n in zip(answers["kind"].to_pylist(), answers["known"].to_pylist(), strict=True) if k == WORDS)
         whole = np.log10(tokens + 0.5 * (known + (ends > 0) + 1))
         n_tokens, n_known, base = [], [], []
-        for text in texts:
-            found = np.array([*map(count.__getitem__, text.lower().split()), ends])
-            n_tokens.append(len(found))
-            n_known.append(int((found > 0).sum()))
-            base.append(float(np.log10(found + 0.5).sum() - len(found) * whole))
+        for a, b in _steps(texts):
+            split = [t.lower().split() for t in texts[a:b]]
+            size = np.array([len(w) + 1 for w in split])
+            first, last = np.cumsum(size) - size, np.cumsum(size) - 1
+            found = np.full(size.sum(), float(ends))
+            inner = np.ones(len(found), bool)
+            inner[last] = False
+            found[inner] = np.fromiter(map(count.__getitem__, chain.from_iterable(split)), np.float64, len(found) - len(split))
+            n_tokens.append(size)
+            n_known.append(np.add.reduceat((found > 0).astype(np.int64), first))
+            base.append(np.add.reduceat(np.log10(found + 0.5), first) - size * whole)
         return pa.table({
-            "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": pa.array(n_tokens, pa.int64()),
-            "n_known": pa.array(n_known, pa.int64()), "train_tokens": pa.array([tokens] * len(texts), pa.int64()),
-            "base_score": pa.array(base, pa.float64()), "score": pa.array(np.concatenate(model), pa.float64())})
+            "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": pa.array(np.concatenate(n_tokens), pa.int64()),
+            "n_known": pa.array(np.concatenate(n_known), pa.int64()), "train_tokens": pa.array([tokens] * len(texts), pa.int64()),
+            "base_score": pa.array(np.concatenate(base), pa.float64()), "score": pa.array(np.concatenate(model), pa.float64())})
 
     return score
 
