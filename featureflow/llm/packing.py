@@ -41,7 +41,12 @@ SAMPLE_EVERY, SAMPLE_LEAST = 64, 8192
 SKETCH = 64
 #: BM25: saturation of repeats and influence of length.
 K1, B = 1.2, 0.75
-REMEMBERED = 700_000
+#: Words remembered per process, and as many earlier ones.
+REMEMBERED = 500_000
+#: Signs that always form pieces of their own after a letter.
+SIGNS = b"!#$%&*+,-./:;=?@^_~"
+#: Seeds whose common ids are compared with a whole shard at once.
+BLOCK = 256
 
 
 class WordIds(dict):
@@ -58,28 +63,34 @@ class WordIds(dict):
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         shown = {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in plain)}
         self.shown = {b: shown[b] for b in range(256)}
+        self.earlier: dict[bytes, bytes] = {}
 
     @staticmethod
     def packed(tokens: list) -> bytes:
         return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if word.isalpha():
-            ids = self.packed(self.tokenizer.model.tokenize(text.lower()))
-        elif len(text) > 1 and text[-1] in ".," and text[-2].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]  # punctuation after a letter is split off
-        elif text.isalpha() and max(text) < "İ":
-            # Plain Latin letters need no normalising but lower case, and no splitting.
-            letters = text.lower().encode().decode("latin-1").translate(self.shown)
-            ids = self.packed(self.tokenizer.model.tokenize(letters))
-        else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= REMEMBERED:
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = self.work_out(word)
+        if len(self) >= REMEMBERED:  # words still in use come back from there
+            self.earlier = dict(self)
             self.clear()
         self[word] = ids
         return ids
 
+    def work_out(self, word: bytes) -> bytes:
+        if word.isalpha():
+            return self.packed(self.tokenizer.model.tokenize(word.decode().lower()))
+        text, stem = word.decode(), word.rstrip(SIGNS)
+        if len(stem) < len(word) and text[:len(stem) - len(word)][-1:].lower().isalpha():
+            return self[stem] + self[word[len(stem):]]  # signs after a letter are split off
+        if text.isalpha() and max(text) < "İ":
+            # Plain Latin letters need no normalising but lower case, and no splitting.
+            letters = text.lower().encode().decode("latin-1").translate(self.shown)
+            return self.packed(self.tokenizer.model.tokenize(letters))
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
 
 _known: dict[str, WordIds] = {}
 
@@ -256,6 +267,7 @@ class Neighbours:
         dense = self.row[ids] >= 0
         self.common = np.zeros((len(common), n), np.float32)
         self.common[self.row[ids[dense]], docs[dense]] = score[dense]
+        self.asked: dict[int, np.ndarray] = {}
         order = np.argsort(ids, kind="stable")
         self.docs, self.score, self.ends = docs[order], score[order], np.concatenate([[0], np.cumsum(found)])
         self.ids, self.starts = ids, np.searchsorted(docs, np.arange(n + 1))
@@ -266,15 +278,19 @@ class Neighbours:
         """Free documents that share ids with ``seed``, best first; copies of
         ``seed`` are left for other sequences."""
         own = self.ids[self.starts[seed]:self.starts[seed + 1]]
-        row = self.row[own]
-        total = self.common[row[row >= 0]].sum(axis=0, dtype=np.float32)
-        parts = [slice(self.ends[t], self.ends[t + 1]) for t in own[row < 0]]
+        block, place = divmod(seed, BLOCK)
+        if block not in self.asked:  # common ids of many seeds at once, as one product
+            self.asked[block] = (self.common[:, block * BLOCK:(block + 1) * BLOCK] > 0).astype(np.float32).T @ self.common
+        total = self.asked[block][place]
+        parts = [slice(self.ends[t], self.ends[t + 1]) for t in own[self.row[own] < 0]]
         if parts:
             total = total + np.bincount(np.concatenate([self.docs[p] for p in parts]),
                                         np.concatenate([self.score[p] for p in parts]), self.n)
-        total[~free | (self.content == self.content[seed])] = 0
-        found = np.flatnonzero(total)
-        return found[np.argsort(-total[found], kind="stable")]
+        total = np.where(free & (self.content != self.content[seed]), total, 0).astype(np.float32)
+        found = np.flatnonzero(total > 0)
+        # Positive numbers are ordered like their bits; the place beside them settles ties.
+        order = np.sort((~total[found].view(np.uint32)).astype(np.uint64) << np.uint64(32) | found.astype(np.uint64))
+        return (order & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
 def _piece_sum(before: int, upto: int, tokens: int) -> int:
