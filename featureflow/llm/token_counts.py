@@ -12,6 +12,7 @@ which no piece holds elsewhere, so each distinct word is solved once per task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import ahocorasick
@@ -23,20 +24,33 @@ from featureflow.llm.common import documents, tokenizer_path
 MARK = "▁"
 #: How far below the worst piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
+#: Offset of ranks in the Zipf-Mandelbrot law, as usual for words.
+OFFSET = 2.7
 #: Words remembered per task before the memory is started afresh.
 REMEMBERED = 500_000
 
 
 def vocabulary(model_file: str) -> list[tuple[str, float]]:
-    """Pieces and scores of a tokenizer file, without control and byte pieces
-    and without pieces that hold the word mark after another character."""
+    """Pieces of a tokenizer file and their log probabilities, without control
+    and byte pieces and without pieces that hold the word mark after another
+    character.
+
+    Files of merge rules only rank their pieces, by how early each was merged.
+    How often a piece of a rank occurs then follows from the Zipf-Mandelbrot
+    law, p ~ 1 / (rank + 2.7). Files of unigram models have probabilities.
+    """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = range(model.get_piece_size())
-    return [(model.id_to_piece(i), model.get_score(i)) for i in ids
-            if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))
-            and MARK not in model.id_to_piece(i)[1:]]
+    found = [(model.id_to_piece(i), model.get_score(i)) for i in ids
+             if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))
+             and MARK not in model.id_to_piece(i)[1:]]
+    if any(score % 1 for _, score in found):
+        return found
+    ranked = [piece for piece, _ in sorted(found, key=lambda x: -x[1])]
+    total = math.log(sum(1 / (rank + OFFSET) for rank in range(1, len(ranked) + 1)))
+    return [(piece, -math.log(rank + OFFSET) - total) for rank, piece in enumerate(ranked, 1)]
 
 
 class PieceCounts(dict):
