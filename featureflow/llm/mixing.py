@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featureflow.llm.common import documents, word_count
+from featureflow.llm.common import documents, free_name, word_count
 
 #: Shards of the documents of one source that have the same size.
 SHARDS = 256
@@ -75,11 +75,13 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1, 2), tot
     The random offset depends on ``seed`` and the source alone and ties break
     by ``order_by``, so a rerun gives the same mix. Documents of a source
     without any words are taken once. Rows that are equal in ``order_by`` are
-    interchangeable. An empty table gives an empty result.
+    interchangeable. An empty table gives an empty result. Columns of ``docs``
+    that are named like a result give way to it; any other name is free.
     """
     own = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
     shard = F.pmod(F.xxhash64(*[F.col(c) for c in order_by]), F.lit(SHARDS)).cast("int")
-    rows = docs.select(*own, size.cast("bigint").alias("size"), shard.alias("_shard"))
+    carried = {c: f"own_{k}" for k, c in enumerate(own)}  # own names may be those of columns below
+    rows = docs.select(*[F.col(f"`{c}`").alias(name) for c, name in carried.items()], "source", size.cast("bigint").alias("size"), shard.alias("_shard"))
     small = docs.select("source", size.cast("bigint").alias("size"), shard.alias("_shard"))
 
     per_shard = small.groupBy("source", "size", "_shard").agg(F.count(F.lit(1)).alias("_n"))
@@ -101,7 +103,7 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1, 2), tot
         starts["source"].alias("_source"), starts["size"].alias("_size"), starts["_shard"].alias("_in_shard"),
         "_start", "source_size", "target")
 
-    in_shard = Window.partitionBy("source", "size", "_shard").orderBy(*order_by)
+    in_shard = Window.partitionBy("source", "size", "_shard").orderBy(*[carried[c] for c in order_by])
     placed = rows.withColumn("_row", F.row_number().over(in_shard) - 1).join(
         starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))
         & (F.col("_shard") == F.col("_in_shard")))
@@ -111,13 +113,14 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1, 2), tot
                     F.lit(1 << 30)) / float(1 << 30)
     place = F.col("_start") + F.col("_row")
     copies = F.floor(offset + expected * (place + 1)) - F.floor(offset + expected * place)
-    return placed.select(*own, "size", "source_size", "target", copies.cast("bigint").alias("copies"))
+    return placed.select(*[F.col(name).alias(c) for c, name in carried.items()], "size", "source_size", "target", copies.cast("bigint").alias("copies"))
 
 
 def repeat_rows(mixed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row of ``mix`` as often as it was taken."""
+    copy = free_name(mixed, "copy")
     return mixed.where(F.col("copies") > 0).select(
-        *columns, F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("_copy")).select(*columns)
+        *columns, F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias(copy)).select(*columns)
 
 
 def mixed_document_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureflow.llm.common import documents
+from featureflow.llm.common import documents, free_name
 from featureflow.llm.components import components
 from featureflow.session import cut_lineage, run_dir
 
@@ -333,12 +333,14 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
 def keep_one(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the document
     with the smallest id stays, once. Texts without words stay, but rows that
-    repeat both id and text are one document."""
+    repeat both id and text are one document. An empty table gives an empty
+    result."""
     groups = group_documents(docs.select("doc_id", "text"), percent)
     gone = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")) | (F.col("text_hash") != F.col("component_text")))
-    gone = gone.select(F.xxhash64("doc_id", "text_hash").alias("_row")).distinct()
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))))
-    return rows.join(gone, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
+    row = free_name(docs, "row")
+    gone = gone.select(F.xxhash64("doc_id", "text_hash").alias(row)).distinct()
+    rows = docs.withColumn(row, F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))))
+    return rows.join(gone, row, "left_anti").dropDuplicates([row]).select(docs.columns)
 
 
 def ngram_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ anchors at equal places, so only the suffixes that begin at anchors need
 indexing, about one byte in eighty.
 
 The index is a family of sorted arrays. Documents come in batches; each batch
-gets its own array, and levels of similar size are merged, so that the levels
-grow geometrically and every entry is merged only a few times. When all batches
-are in, the levels become one array, where each batch is looked up. The arrays are
-ordered by the hash of what a suffix begins with: matches need equality, not
-the alphabet. The hash space is dealt out in branches that work side by side.
+gets its own array, which is scanned against the existing levels: matches are
+counted where they were first, and what is new forms a level. Levels of similar
+size are merged, so that they grow geometrically and every entry is merged only
+a few times. The arrays are ordered by the hash of what a suffix begins with:
+matches need equality, not the alphabet. The hash space is dealt out in branches that work side by side.
 
 Neighbouring strings with one anchor form a run. Runs that recur whole are
 settled by one entry. Only at the edges of repeated passages do runs differ
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureflow.llm.common import documents
+from featureflow.llm.common import documents, free_name
 
 LENGTH, ANCHOR = 200, 50
 #: Bytes of text in a batch, and read at a time within it.
@@ -110,23 +110,28 @@ class Runs:
 
 class IndexFamily:
     """Sorted arrays of hashes with how often each occurs, the batch that
-    brought it first and a tag, merged geometrically."""
+    brought it first and a tag. No two levels share a hash."""
 
     def __init__(self):
         self.levels: list[tuple[np.ndarray, ...]] = []
 
     @staticmethod
     def _merge(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
-        keys, counts, batches, tags = (np.concatenate(x) for x in zip(a, b, strict=True))
-        order = np.argsort(keys, kind="stable")  # merges two sorted runs
-        keys = keys[order]
-        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-        return (keys[heads], np.add.reduceat(counts[order], heads), np.minimum.reduceat(batches[order], heads),
-                tags[order][heads]) if len(keys) else a
+        order = np.argsort(np.concatenate([a[0], b[0]]), kind="stable")  # merges two sorted runs
+        return tuple(np.concatenate(x)[order] for x in zip(a, b, strict=True))
 
     def add(self, keys: np.ndarray, counts: np.ndarray, batch: int, tags: np.ndarray) -> None:
-        """Take in the suffix array of a new batch (distinct, sorted keys)."""
-        level = (keys, counts.astype(np.int64), np.full(len(keys), batch, np.int64), tags)
+        """Scan the levels for the suffix array of a new batch (distinct,
+        sorted keys) and take in what none of them has."""
+        new = np.ones(len(keys), bool)
+        for known, n, _, _ in self.levels:
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            match = known[at] == keys
+            n[at[match]] += counts[match]
+            new &= ~match
+        if not new.any():
+            return
+        level = (keys[new], counts[new].astype(np.int64), np.full(new.sum(), batch, np.int64), tags[new])
         while self.levels and len(self.levels[-1][0]) <= 2 * len(level[0]):
             level = self._merge(self.levels.pop(), level)
         self.levels.append(level)
@@ -135,7 +140,7 @@ class IndexFamily:
         """All levels as one."""
         while len(self.levels) > 1:
             self.levels.append(self._merge(self.levels.pop(), self.levels.pop()))
-        return self.levels[0]
+        return self.levels[0] if self.levels else (np.zeros(0, np.int64),) * 4
 
 
 def _steps(texts: list[bytes]):
@@ -157,8 +162,10 @@ def _distinct(keys: list[np.ndarray], tags: list[np.ndarray]) -> tuple[np.ndarra
 def _dealt(kind: int, batch: int, branches: int, keys, counts, tags) -> pa.Table:
     """One row per branch; branches go by the tag, so equal anchors meet."""
     of = (tags.view(np.uint64) >> np.uint64(8)) % np.uint64(branches)
-    rows = [(kind, int(b), batch, keys[m].tobytes(), np.minimum(counts[m], 2).astype(np.int8).tobytes(), tags[m].tobytes())
-            for b in range(branches) for m in [of == b]]
+    order = np.argsort(of, kind="stable")
+    ends = np.searchsorted(of[order], np.arange(branches + 1, dtype=np.uint64))
+    keys, counts, tags = keys[order], np.minimum(counts, 2).astype(np.int8)[order], tags[order]
+    rows = [(kind, b, batch, *[x[ends[b]:ends[b + 1]].tobytes() for x in (keys, counts, tags)]) for b in range(branches)]
     kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
     return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
                     names=["kind", "branch", "batch", "keys", "counts", "tags"])
@@ -173,9 +180,9 @@ def _texts(table: pa.Table) -> list[bytes]:
 
 
 def _index_runs(branches: int):
-    def index(table: pa.Table) -> pa.Table:
+    def index(batch: tuple, table: pa.Table) -> pa.Table:
         runs = [Runs(texts) for _, texts in _steps(_texts(table))]
-        return _dealt(0, table["_batch"][0].as_py(), branches, *_distinct([r.whole for r in runs], [r.anchor for r in runs]))
+        return _dealt(0, batch[0].as_py(), branches, *_distinct([r.whole for r in runs], [r.anchor for r in runs]))
 
     return index
 
@@ -232,13 +239,13 @@ def _look_up(answers: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.nda
 def _index_strings(branches: int):
     """Strings of the runs that must be compared one by one."""
 
-    def index(table: pa.Table, answers: pa.Table) -> pa.Table:
+    def index(batch: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         said, keys = _answers(answers, 0), []
         for _, texts in _steps(_texts(table)):
             runs = Runs(texts)
             keys.append(runs.strings(_look_up(said, runs.whole) >= COMPARE)[1])
         keys, counts, _ = _distinct(keys, keys)
-        return _dealt(1, table["_batch"][0].as_py(), branches, keys, counts, keys)
+        return _dealt(1, batch[0].as_py(), branches, keys, counts, keys)
 
     return index
 
@@ -284,14 +291,15 @@ def _matched(docs: DataFrame, finish, schema: str) -> DataFrame:
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     batches = max(1, -(-size // BATCH_BYTES))
     branches = max(LEAST_BRANCHES, batches)
-    rows = rows.withColumn("_batch", F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).cast("int"))
+    batch = free_name(docs, "batch")
+    rows = rows.withColumn(batch, F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).cast("int"))
 
     def match(asked: DataFrame) -> DataFrame:
         return asked.groupBy("kind", "branch").applyInArrow(_match, ANSWERED)
 
-    of_runs = match(rows.groupBy("_batch").applyInArrow(_index_runs(branches), ASKED))
-    of_strings = match(rows.groupBy("_batch").cogroup(of_runs.groupBy("batch")).applyInArrow(_index_strings(branches), ASKED))
-    return rows.groupBy("_batch").cogroup(of_runs.unionByName(of_strings).groupBy("batch")).applyInArrow(finish, schema)
+    of_runs = match(rows.groupBy(batch).applyInArrow(_index_runs(branches), ASKED))
+    of_strings = match(rows.groupBy(batch).cogroup(of_runs.groupBy("batch")).applyInArrow(_index_strings(branches), ASKED))
+    return rows.groupBy(batch).cogroup(of_runs.unionByName(of_strings).groupBy("batch")).applyInArrow(finish, schema)
 
 
 def removed_passages(docs: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 #: Invented words; all texts of these tests are made up from them.
@@ -26,3 +27,9 @@ def odd_docs(spark, text):
         (12, text(5, 300), "a", 13), (13, "É ç 漢字 🙂 İ ß It's 12,5 <|endoftext|> x.,", "b", 14), (14, text(1, 120).upper(), "a", 15),
     ]
     return spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
+
+
+@pytest.fixture
+def sf0001_texts(sf0001):
+    """300 whole documents of the smallest test tables."""
+    return [t or "" for t in pq.read_table(f"{sf0001}/documents.parquet", columns=["text"])["text"].slice(0, 300).to_pylist()]

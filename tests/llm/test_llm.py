@@ -244,6 +244,20 @@ def test_piece_counts_equal_a_unigram_tokenizer(odd_docs, text):
     assert token_counts.PieceCounts(pieces)["漢"] == 4  # the mark, and three bytes
 
 
+def test_piece_counts_of_whole_documents_equal_a_unigram_tokenizer(sf0001_texts):
+    from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+
+    pieces = token_counts.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert abs(sum(math.exp(score) for _, score in pieces) - 1) < 1e-9
+    low = min(score for _, score in pieces)
+    own = Tokenizer(models.Unigram([("<unk>", low), *[(f"<0x{b:02X}>", low) for b in range(256)], *pieces], unk_id=0, byte_fallback=True))
+    own.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.Split(Regex(r"[\x20\x09-\x0D]+"), "removed"), pre_tokenizers.Metaspace("▁", "always", split=False)])
+    counts = token_counts.PieceCounts(pieces)
+    for text in [*sf0001_texts, "漢字 \u200b x\u00a0y 🙂🙂"]:
+        assert sum(counts[w] for w in re.findall(WORD, text)) == len(own.encode(text, add_special_tokens=False).ids)
+
+
 def test_packing_keeps_every_id_once(odd_docs):
     from tokenizers import Tokenizer
 
@@ -326,6 +340,33 @@ def test_removed_passages_equal_a_count_of_all_strings(odd_docs, monkeypatch):
     assert suffix_dedup.cut_documents(docs).columns == docs.columns
 
 
+def test_batches_are_counted_where_levels_have_them():
+    rng, family, seen = np.random.default_rng(1), suffix_dedup.IndexFamily(), collections.Counter()
+    first = {}
+    for batch in range(40):
+        keys, counts = np.unique(rng.integers(0, 3000, rng.integers(0, 200)), return_counts=True)
+        family.add(keys, counts, batch, keys * 2)
+        seen.update(dict(zip(keys.tolist(), counts.tolist())))
+        first = {k: batch for k in keys.tolist()} | first
+        sizes = [len(level[0]) for level in family.levels]
+        assert sum(sizes) == len(seen) and all(a > 2 * b for a, b in zip(sizes, sizes[1:]))
+    keys, counts, batches, tags = family.closed()
+    assert dict(zip(keys.tolist(), counts.tolist())) == seen and (tags == keys * 2).all() and (np.diff(keys) > 0).all()
+    assert dict(zip(keys.tolist(), batches.tolist())) == first
+
+
+def test_columns_of_any_name_pass_through(odd_docs):
+    names = ["batch", "row", "copy", "_start", "_row", "_shard", "n_words", "_batch"]
+    docs = odd_docs.select("*", *[F.lit(k).alias(n) for k, n in enumerate(names)])
+    mixed = mixing.repeat_rows(mixing.mix(docs, word_count(F.col("text"))), docs.columns)
+    for found in (suffix_dedup.cut_documents(docs), ngram_join.keep_one(docs), mixed):
+        assert found.columns == docs.columns
+        assert {tuple(r) for r in found.select(*names).collect()} == {tuple(range(len(names)))}
+    judged = line_rules.judge(docs)
+    assert judged.columns.count("n_words") == 1
+    assert {r["_row"] for r in judged.select("_row", "n_words").collect()} == {4}
+
+
 def test_label_model_finds_the_reliable_labellers():
     rng = np.random.default_rng(0)
     truth = rng.random(20_000) < 0.2
@@ -354,6 +395,8 @@ def test_empty_tables(spark, odd_docs):
     none = odd_docs.limit(0)
     assert lm_scoring.score_documents(none).count() == 0
     assert line_rules.judge(none).count() == 0
+    assert ngram_join.keep_one(none).count() == 0
+    assert token_counts.count_pieces(none, [("▁", -1.0)]).count() == 0
     assert ngram_join.group_documents(none).count() == 0
     assert packing.pack(none, BPE).count() == 0
     assert suffix_dedup.removed_passages(none).count() == 0
