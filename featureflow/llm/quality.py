@@ -29,9 +29,12 @@ from pyspark.sql import functions as F
 from featureflow.llm.common import documents
 from featureflow.session import load_table
 
-#: English insults, in two lists that serve as labellers of their own.
-INSULTS = (frozenset((b"clown", b"idiot", b"moron", b"scum", b"trash")),
-           frozenset((b"disgusting", b"loser", b"pathetic", b"stupid", b"worthless")))
+#: Common English insults: names for people, and words of contempt. Each list is a labeller of its own.
+INSULTS = (frozenset(b"""
+    bastard bitch buffoon clown coward creep cretin dimwit dunce fool freak halfwit idiot imbecile jerk liar loser
+    lunatic moron nitwit rat scum scumbag simpleton swine trash twit vermin weirdo wimp""".split()), frozenset(b"""
+    brainless clueless contemptible despicable disgraceful disgusting dumb filthy hideous idiotic ignorant lousy
+    moronic nasty pathetic repulsive rotten shameful stupid ugly useless vile worthless""".split()))
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Hashed features; the first 64 places are levels of text statistics.
@@ -204,7 +207,7 @@ def classify(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     chances = label_model(said[:, None] >> np.arange(len(LABELLERS)) & 1, np.array([r["n"] for r in seen], float))[1]
     chance = dict(zip(said.tolist(), chances.tolist(), strict=True))
 
-    sample = bounded_sample(docs.select("text", F.lit(0).alias("_none")), TRAINING_ROWS, "text")
+    sample = bounded_sample(docs.select("doc_id", "text"), TRAINING_ROWS, "doc_id", "text").select("text", F.lit(0).alias("_none"))
     weights = fit_scorer(*_with_features(sample, lambda f, s, _: chance.get(objections(f, s), 0.0)))
     every = np.column_stack([fitted, weights])
     used = np.flatnonzero(every[:-1].any(axis=1))
