@@ -18,6 +18,7 @@ ever names complete files; files of lost attempts are left unreferenced.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -59,6 +60,11 @@ def plan_records(pages: DataFrame) -> DataFrame:
     return base.join(repeated, "digest", "left").select("page_id", "url", "html", "digest", keeper.alias("keeper"))
 
 
+def _storage(folder: str) -> tuple[pafs.FileSystem, str]:
+    """File system and path of a folder; Spark writes S3 addresses as s3a://."""
+    return pafs.FileSystem.from_uri("s3://" + folder[6:] if folder.startswith("s3a://") else folder)
+
+
 def _record(page_id, url: str | None, payload: bytes, digest: str, keeper) -> tuple[str, bytes]:
     kind = "response" if keeper is None else "revisit"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -82,7 +88,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     spark = records.sparkSession
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = pafs.FileSystem.from_uri(folder)
+        store, base = _storage(folder)
         store.create_dir(f"{base}/archive")
         name, offset, out = f"archive/{uuid.uuid4().hex}.warc.gz", 0, None
         for batch in batches:
@@ -113,9 +119,13 @@ def _parse(member: bytes) -> tuple:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     page = lambda value: None if value is None or value == "<urn:page:None>" else int(value[10:-1])
     block = rest[: int(fields["Content-Length"])]
-    payload = block.partition(b"\r\n\r\n")[2].decode() if fields["WARC-Type"] == "response" else None
-    return (page(fields["WARC-Record-ID"]), fields["WARC-Type"], int(fields["X-Payload-Length"]),
-            fields["WARC-Payload-Digest"].removeprefix("sha1:"), page(fields.get("WARC-Refers-To")), payload)
+    size, digest, payload = int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:"), None
+    if fields["WARC-Type"] == "response":
+        payload = block.partition(b"\r\n\r\n")[2]
+        if (len(payload), hashlib.sha1(payload).hexdigest()) != (size, digest):
+            raise ValueError(f"payload of {fields['WARC-Record-ID']} does not match its header")
+        payload = payload.decode()
+    return page(fields["WARC-Record-ID"]), fields["WARC-Type"], size, digest, page(fields.get("WARC-Refers-To")), payload
 
 
 def coalesce_ranges(ranges: Iterator[tuple[str, int, int]], gap: int = GAP, span: int = SPAN):
@@ -140,7 +150,7 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
     ``payload`` is null for revisits and when ``with_payload`` is false."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = pafs.FileSystem.from_uri(folder)
+        store, base = _storage(folder)
         rows = ((f, o, n, u) for b in batches for f, o, n, u in zip(*[c.to_pylist() for c in b.columns], strict=True))
         urls: dict[tuple[str, int], str | None] = {}
 

@@ -98,6 +98,15 @@ def test_archives_round_trip_and_revisits(spark, tmp_path):
     assert {r["page_id"] for r in some} == {3, 6}
 
 
+def test_damaged_payloads_are_noticed():
+    import gzip
+
+    _, record = warc._record(7, None, b"<p>one</p>", hashlib.sha1(b"<p>one</p>").hexdigest(), None)
+    assert warc._parse(gzip.compress(record))[:2] == (7, "response")
+    with pytest.raises(ValueError, match="page:7"):  # damage made up for this test
+        warc._parse(gzip.compress(record.replace(b"one", b"two")))
+
+
 def test_ranges_are_merged_in_order():
     reads = list(warc.coalesce_ranges(iter([("a", 0, 10), ("a", 15, 5), ("a", 100, 5), ("b", 100, 5)]), gap=10, span=50))
     assert reads == [("a", 0, 20, [(0, 10), (15, 5)]), ("a", 100, 105, [(100, 5)]), ("b", 100, 105, [(100, 5)])]
