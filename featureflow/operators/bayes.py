@@ -1,4 +1,4 @@
-"""Multinomial naive Bayes over words, as grouped counts and joins.
+"""Multinomial naive Bayes over words, as grouped counts and a matrix product.
 
 The model is two tables, one row per label and one per (label, word) seen in
 training; neither words nor labels are gathered on one machine.
@@ -6,12 +6,16 @@ training; neither words nor labels are gathered on one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureflow.functions.text import term_frequencies
+from featureflow.operators.label_scores import best_labels
 from featureflow.session import cut_lineage
 
+#: Stand for the prior and the size of a label among the hashes of words.
+PRIOR, SIZE = (1 << 62) + 1, (1 << 62) + 2
+
 
 def classify(train: DataFrame, test: DataFrame, label: str, key: str, smoothing: float = 1.0) -> DataFrame:
     """``<key>, <label>``: the most likely label of each row of ``test``.
@@ -21,40 +25,30 @@ def classify(train: DataFrame, test: DataFrame, label: str, key: str, smoothing:
     words, a word adds log((c + s) / (n + s v)); words never seen in training
     add nothing. Equal scores go to the smallest label.
 
-    A label that shares no word with a row scores log prior - size log(n + s v)
-    + size log s, a line in the size of the row. Only the few labels on the
-    upper hull of these lines can win that way, so rows are joined with labels
-    they share words with, and with that hull.
+    A score is a sum over words: those of the row, one for the label's prior and
+    one, used as often as the row has words, for the size of the label. So the
+    scores are a product of two matrices, taken in blocks.
     """
     spark = train.sparkSession
-    pairs = train.select(label, F.inline(term_frequencies(F.col("words")))).groupBy(label, "term").agg(F.sum("tf").alias("c"))
+    pairs = train.select(label, F.inline(term_frequencies(F.col("words")))).groupBy(label, F.xxhash64("term").alias("word")).agg(F.sum("tf").alias("c"))
     pairs = cut_lineage(spark, pairs)
-    vocabulary = pairs.select("term").distinct()
+    vocabulary = pairs.select("word").distinct()
     v, n_rows = vocabulary.count(), train.count()
-    labels = train.groupBy(label).agg(F.count(F.lit(1)).alias("_rows")).join(
-        pairs.groupBy(label).agg(F.sum("c").alias("_n")), label, "left").select(
-        label, F.log(F.col("_rows") / F.lit(float(n_rows))).alias("prior"),
-        F.log(F.coalesce("_n", F.lit(0)) + F.lit(smoothing * max(v, 1))).alias("spread"))
-    labels = cut_lineage(spark, labels)
-
-    known = test.select(key, F.inline(term_frequencies(F.col("words")))).join(vocabulary, "term", "left_semi")
-    known = cut_lineage(spark, known)
-    sizes = test.select(key).join(known.groupBy(key).agg(F.sum("tf").alias("size")), key, "left").select(
-        key, F.coalesce("size", F.lit(0)).alias("size"))
     floor = F.log(F.lit(smoothing))
-
-    shared = known.join(pairs, "term").groupBy(key, label).agg(
-        F.sum(F.col("tf") * (F.log(F.col("c") + F.lit(smoothing)) - floor)).alias("gain"))
-    scored = shared.join(labels, label).join(sizes, key).select(
-        key, label, (F.col("gain") + F.col("prior") + F.col("size") * (floor - F.col("spread"))).alias("score"))
-
-    # One label per distinct total, then those with a higher prior than all with a smaller total.
-    best = labels.groupBy("spread").agg(F.max(F.struct(F.col("prior"))).alias("p"), F.min_by(label, F.struct(-F.col("prior"), label)).alias(label))
-    before = Window.orderBy("spread").rowsBetween(Window.unboundedPreceding, -1)
-    hull = best.select(label, "spread", F.col("p.prior").alias("prior"), F.max("p.prior").over(before).alias("_above"))
-    hull = hull.where("_above is null or prior > _above").agg(F.collect_list(F.struct(label, "spread", "prior")).alias("hull"))
-    alone = sizes.join(F.broadcast(hull)).select(key, "size", F.explode("hull").alias("h")).select(
-        key, F.col(f"h.{label}").alias(label), (F.col("h.prior") + F.col("size") * (floor - F.col("h.spread"))).alias("score"))
-
-    best_first = F.struct(F.round(-F.col("score"), 9), F.col(label))
-    return scored.unionByName(alone).groupBy(key).agg(F.min_by(label, best_first).alias(label))
+    labels = train.groupBy(label).agg(F.count(F.lit(1)).alias("_rows")).join(
+        pairs.groupBy(label).agg(F.sum("c").alias("_n")), label, "left").select(label, F.inline(F.array(
+            F.struct(F.lit(PRIOR).alias("word"), F.log(F.col("_rows") / F.lit(float(n_rows))).alias("weight")),
+            F.struct(F.lit(SIZE).alias("word"), (floor - F.log(F.coalesce("_n", F.lit(0)) + F.lit(smoothing * max(v, 1)))).alias("weight")))))
+    gains = pairs.select(label, "word", (F.log(F.col("c") + F.lit(smoothing)) - floor).alias("weight"))
+    weights = cut_lineage(spark, gains.unionByName(labels).withColumnRenamed(label, "label"))
+
+    uses = test.select(F.col(key).alias("text"), F.explode_outer(term_frequencies(F.col("words"))).alias("_use")).select(
+        "text", F.xxhash64("_use.term").alias("word"), F.col("_use.tf").cast("double").alias("tf"))
+    known = uses.join(vocabulary.withColumn("_known", F.lit(True)), "word", "left").groupBy("text").agg(
+        F.collect_list(F.when(F.col("_known") & F.col("tf").isNotNull(), F.struct("word", "tf"))).alias("found"))
+    size = F.aggregate("found.tf", F.lit(0.0), lambda total, tf: total + tf)
+    texts = cut_lineage(spark, known.select(
+        "text", F.concat("found.word", F.array(F.lit(PRIOR), F.lit(SIZE))).alias("words"), F.concat("found.tf", F.array(F.lit(1.0), size)).alias("uses")))
+
+    best_first = F.struct(F.round(-F.col("score"), 9), F.col("label"))
+    return best_labels(texts, weights, 1).groupBy(F.col("text").alias(key)).agg(F.min_by("label", best_first).alias(label))
