@@ -1,12 +1,8 @@
 """Labels for texts from an inverted index of words.
 
 Each word votes for the labels it was seen with, by how often they came along
-and how rare the word is; a text's labels are those with the most votes. The
-votes of a word for any label have an upper bound, kept in the index. Common
-words, which were seen with nearly every label, have low bounds. So a text
-first gathers the votes of its strongest words. Words that together cannot
-lift a new label into the result are then only asked about the labels still in
-question, and never meet all the others.
+and how rare the word is; a text's labels are those with the most votes. All
+votes of a text are added up, in blocks of texts and labels.
 """
 
 from __future__ import annotations
@@ -16,9 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from featureflow.operators.label_scores import best_labels
 from featureflow.session import cut_lineage
 
-#: Words of a text whose votes set the first lower bound of its result.
+#: Labels of a text that each block of labels puts forward, or as many as asked
+#: for if these are more; spare ones settle ties after rounding.
 STRONGEST = 8
 #: Rows that every word's votes are diluted by, so that a word seen once proves little.
 DOUBT = 2.0
@@ -26,7 +24,6 @@ DOUBT = 2.0
 
 class TagIndex(NamedTuple):
     votes: DataFrame  # word, tag, vote
-    bounds: DataFrame  # word, bound: its highest vote
     frequent: list[str]  # the most frequent tags, for texts that say nothing
 
 
@@ -44,37 +41,23 @@ def fit_tag_index(train: DataFrame, k: int = 3) -> TagIndex:
     votes = both.join(words, "word").select("word", "tag", (rarity * F.col("n_both") / (F.col("n_word") + DOUBT)).alias("vote"))
     votes = cut_lineage(spark, votes.where("vote > 0"))
     frequent = rows.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "tag").limit(k)
-    return TagIndex(votes, cut_lineage(spark, votes.groupBy("word").agg(F.max("vote").alias("bound"))), [r["tag"] for r in frequent.collect()])
+    return TagIndex(votes, [r["tag"] for r in frequent.collect()])
 
 
 def suggest_tags(index: TagIndex, texts: DataFrame, key: str, k: int = 3) -> DataFrame:
     """``<key>, rank, tag, score``: the ``k`` labels with the most votes of the
     text's distinct ``words``, equal scores by label. ``key`` is unique. Texts
     with votes for fewer labels are filled up with the most frequent ones."""
-    spark = texts.sparkSession
-    words = texts.select(F.col(key).alias("_text"), F.explode(F.array_distinct("words")).alias("word")).join(index.bounds, "word")
-    weakest_first = Window.partitionBy("_text").orderBy("bound", "word")
-    words = words.select("*", F.row_number().over(Window.partitionBy("_text").orderBy(F.desc("bound"), "word")).alias("_strength"),
-                         F.sum("bound").over(weakest_first.rowsBetween(Window.unboundedPreceding, 0)).alias("_up_to_here"))
-    words = cut_lineage(spark, words)
-
-    # The k-th best sum of some votes is a lower bound for the k-th best sum of all.
-    first = words.where(F.col("_strength") <= STRONGEST).join(index.votes, "word").groupBy("_text", "tag").agg(F.sum("vote").alias("vote"))
-    place = F.row_number().over(Window.partitionBy("_text").orderBy(F.desc("vote")))
-    needed = first.withColumn("_place", place).where(F.col("_place") == k).select("_text", (F.col("vote") * (1 - 1e-9)).alias("_needed"))
-    words = words.join(needed, "_text", "left").withColumn("_open", F.coalesce(F.col("_up_to_here") >= F.col("_needed"), F.lit(True)))
-    words = cut_lineage(spark, words.select("_text", "word", "bound", "_needed", "_open"))
-
-    found = words.where("_open").join(index.votes, "word").groupBy("_text", "tag").agg(F.sum("vote").alias("vote"), F.max("_needed").alias("_needed"))
-    closed = words.where("not _open").select("_text", "word", "bound")
-    rest = closed.groupBy("_text").agg(F.sum("bound").alias("_rest"))
-    hopeful = found.join(rest, "_text", "left").where(F.coalesce(F.col("vote") + F.coalesce("_rest", F.lit(0.0)) >= F.col("_needed"), F.lit(True)))
-    hopeful = cut_lineage(spark, hopeful.select("_text", "tag", "vote"))
-    more = hopeful.select("_text", "tag").join(closed.select("_text", "word"), "_text").join(index.votes, ["word", "tag"]).select("_text", "tag", "vote")
+    words = F.coalesce(F.array_distinct("words"), F.array().cast("array<string>"))
+    asked = texts.select(F.col(key).alias("text"), F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+    asked = cut_lineage(texts.sparkSession, asked.withColumn("uses", F.transform("words", lambda w: F.lit(1.0))))
+    votes = index.votes.select(F.col("tag").alias("label"), F.xxhash64("word").alias("word"), F.col("vote").alias("weight"))
+    found = best_labels(asked, votes, max(k, STRONGEST)).where("score > 0").select(
+        F.col("text").alias("_text"), F.col("label").alias("tag"), F.col("score").alias("vote"))
     fill = texts.select(F.col(key).alias("_text"), F.explode(F.lit(index.frequent).cast("array<string>")).alias("tag")).withColumn("vote", F.lit(0.0))
     filling = F.array_position(F.lit(index.frequent).cast("array<string>"), F.col("tag"))
-    # A frequent tag that is no longer in question may only fill a gap, without votes.
-    scores = hopeful.unionByName(more).unionByName(fill).groupBy("_text", "tag").agg(F.round(F.sum("vote"), 9).alias("score"))
+    # A frequent tag that was not put forward may only fill a gap, without votes.
+    scores = found.unionByName(fill).groupBy("_text", "tag").agg(F.round(F.sum("vote"), 9).alias("score"))
     order = Window.partitionBy("_text").orderBy(F.desc("score"), F.when(F.col("score") == 0, filling), "tag")
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         F.col("_text").alias(key), "rank", "tag", "score")
