@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureflow.llm.common import WORD, documents
-from featureflow.session import cut_lineage
+from featureflow.llm.common import WORD, documents, word_count
+from featureflow.session import cut_lineage, run_dir
 
 #: A line found in more documents of a host than this is boilerplate.
 MAX_DOCUMENTS = 20
@@ -54,74 +54,92 @@ def repeated_words(words: Column) -> Column:
     return _let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(covered(h)))
 
 
+def _lines(text: Column) -> Column:
+    """The lines of a text that have words."""
+    return F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
+
+
+def _line_hash(line: Column) -> Column:
+    """Hash of a line in normalised form: lower case, digits as 0, single spaces."""
+    normalised = F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), r"[\x09-\x0D\x20]+", " ")
+    return F.xxhash64(F.trim(normalised))
+
+
 def text_statistics(text: Column) -> Column:
-    """Struct of the per-document counts and the hashed lines of a text
-    (null: no words). A line is compared exactly for ``n_dup_lines`` and in
-    normalised form (lower case, digits as 0, single spaces) for ``lines``."""
+    """Struct of the counts of a text (null: no words). Lines are compared
+    exactly for ``n_dup_lines``."""
     text = F.coalesce(text, F.lit(""))
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
 
-    def normalised(line: Column) -> Column:
-        return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), r"[\x09-\x0D\x20]+", " "))
-
-    return _let(words, lambda w: _let(lines, lambda x: F.struct(
+    return _let(words, lambda w: _let(_lines(text), lambda x: F.struct(
         F.size(w).cast("bigint").alias("n_words"),
         F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
         (F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
         repeated_words(w).cast("bigint").alias("n_repeat_words"),
-        F.transform(x, lambda line: F.struct(
-            F.xxhash64(normalised(line)).alias("line"),
-            F.regexp_count(line, F.lit(WORD)).alias("words"))).alias("lines"),
     )))
 
 
-def boilerplate_words(stats: DataFrame, host: str, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """``row, removed_words`` for documents with lines that more than
-    ``max_documents`` documents of their host have.
+def boilerplate_lines(rows: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """``host, document, boilerplate``: hashes of the lines of a document that
+    more than ``max_documents`` documents of its host have, if there are any.
 
-    ``stats`` has ``row, document, lines`` and the host column; rows with the
-    same ``document`` are copies. A line counts once per document, and groups
-    are combined before the shuffle.
+    ``rows`` has ``host, document, whole``; rows with the same ``document`` are
+    copies. A line counts once per document, and groups are combined before the
+    shuffle.
     """
-    per_line = stats.select("row", "document", F.col(host).alias("host"), F.inline("lines"))
+    spark = rows.sparkSession
+    hashes = F.transform(_lines(F.coalesce("whole", F.lit(""))), _line_hash)
+    # Written once: texts are split into lines a single time.
+    per_line = cut_lineage(spark, rows.select("host", "document", F.array_distinct(hashes).alias("lines"))).select(
+        "host", "document", F.explode("lines").alias("line"))
     common = (
-        per_line.groupBy("host", "line", "document").agg(F.lit(1).alias("_one"))
-        .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_documents"))
+        per_line.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_documents"))
         .where(F.col("n_documents") > max_documents)
     )
     found = per_line.join(common, per_line["host"].eqNullSafe(common["host"]) & (per_line["line"] == common["line"]),
                           "left_semi")
-    return found.groupBy("row").agg(F.sum("words").alias("removed_words"))
+    # Stored as a table, so that its size is known when texts are joined with it.
+    folder = run_dir(spark, "boilerplate-lines")
+    found.groupBy("host", "document").agg(F.collect_set("line").alias("boilerplate")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def without_lines(text: Column, hashes: Column) -> Column:
+    """``text`` without the lines whose hash is among ``hashes``; lines without
+    words stay."""
+    return F.array_join(F.filter(F.split(text, "\n"), lambda x: ~(x.rlike(WORD) & F.array_contains(hashes, _line_hash(x)))), "\n")
 
 
 RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "removed_words", "base_failed", "kept")
 
 
 def judge(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """``docs`` without its text, with the counts of ``text_statistics``,
-    ``removed_words``, ``base_failed`` and ``kept``.
+    """``docs`` with the counts of ``text_statistics``, ``removed_words``,
+    ``base_failed``, ``kept``, and last the text without its boilerplate lines.
 
-    Null or empty texts have no words and fail the base rules. A null host is
-    a host of its own. Repeated rows are judged alike. An empty table gives an
-    empty result. Columns of ``docs`` that are named like a result give way to it.
+    The counts are those of the whole text. Null or empty texts have no words and
+    fail the base rules. A null host is a host of its own. Repeated rows are
+    judged alike. An empty table gives an empty result. Columns of ``docs`` that
+    are named like a result give way to it.
     """
     kept_columns = [c for c in docs.columns if c != text and c not in RESULTS]
     own = [F.col(c).alias(f"own_{c}") for c in kept_columns]
-    rows = docs.select(*own, F.col(host).alias("host"), F.xxhash64(text).alias("document"),
-                       F.inline(F.array(text_statistics(F.col(text)))))
-    # Written once: texts are read and split a single time, and row numbers stay fixed.
-    stats = cut_lineage(docs.sparkSession, rows.withColumn("row", F.monotonically_increasing_id()))
-    removed = boilerplate_words(stats, "host")
+    rows = docs.select(*own, F.col(text).alias("whole"), F.col(host).alias("host"), F.xxhash64(text).alias("document"))
+    lines = boilerplate_lines(rows)
+    joined = rows.join(lines, rows["host"].eqNullSafe(lines["host"]) & (rows["document"] == lines["document"]), "left")
+    cut = F.col("boilerplate").isNotNull()
+    judged = joined.select(*[f"own_{c}" for c in kept_columns], "boilerplate", F.inline(F.array(text_statistics(F.col("whole")))),
+                           F.when(cut, without_lines(F.col("whole"), F.col("boilerplate"))).otherwise(F.col("whole")).alias("rest"))
+    judged = judged.withColumn("removed_words", F.when(cut, F.col("n_words") - word_count(F.col("rest"))).otherwise(F.lit(0)))
     n = F.col("n_words")
     failed = (n < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEAT_SHARE * n)
-    depleted = F.coalesce(F.col("removed_words"), F.lit(0)) > MAX_REMOVED * n
-    return stats.join(removed, "row", "left").select(
+    depleted = F.col("removed_words") > MAX_REMOVED * n
+    return judged.select(
         *[F.col(f"own_{c}").alias(c) for c in kept_columns],
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        F.coalesce("removed_words", F.lit(0)).cast("bigint").alias("removed_words"),
-        failed.alias("base_failed"), (~failed & ~depleted).alias("kept"))
+        F.col("removed_words").cast("bigint").alias("removed_words"),
+        failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), F.col("rest").alias(text))
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

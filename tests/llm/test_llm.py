@@ -149,6 +149,15 @@ def test_pages_that_share_several_lines_are_counted_each(spark, text):
     assert all(r["removed_words"] == 0 for k, r in got.items() if k >= 100)
 
 
+def test_boilerplate_lines_are_cut_from_texts(spark, text):
+    shared = "Page 7 of  the  archive"
+    rows = [(k, f"{text(k, 60)}\n\n{shared.replace('7', str(k))}\n{text(100 + k, 9)}", "h") for k in range(25)]
+    rows += [(50, f"{text(50, 60)}\n{shared}", "other"), (51, None, "h")]
+    got = {r["doc_id"]: r for r in line_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(got[k]["text"] == f"{text(k, 60)}\n\n{text(100 + k, 9)}" and got[k]["removed_words"] == 5 for k in range(25))
+    assert got[50]["text"] == rows[25][1] and got[51]["text"] is None
+
+
 def test_embedding_links_equal_all_cosines(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 40)
     rng = np.random.default_rng(3)
