@@ -4,6 +4,7 @@ impressions as they arrive, and a model that learns day by day."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from featureflow.presets import CLICK_CAT_COLS, CLICK_INT_COLS, SEED
 from featureflow.session import cut_lineage, fixed_layout, run_dir
 
 LAST_TRAINING_DAY = 5
+#: Rows that are encoded in one join, which bounds the memory of its tasks.
+ENCODED_ROWS = 5_000_000
 
 
 def fit_encoding(train: DataFrame, path: str) -> None:
@@ -36,17 +39,28 @@ def encode_clicks(clicks: DataFrame, path: str) -> DataFrame:
 
     All 26 columns are looked up in one join: each row sends its values to the
     dictionary's entries, and their numbers meet again by row. Adaptive
-    execution splits the values that many rows share.
+    execution splits the values that many rows share. Large tables are encoded
+    in parts, each by a join of its own.
     """
     spark = clicks.sparkSession
     means = {r["column_name"]: r["mean"] or 0.0 for r in spark.read.parquet(f"{path}/means").collect()}
-    rows = cut_lineage(spark, clicks.withColumn("_row", F.monotonically_increasing_id()))
-    values = rows.select("_row", *CLICK_CAT_COLS).unpivot("_row", CLICK_CAT_COLS, "column_name", "value")
-    numbers = values.where("value is not null").join(spark.read.parquet(f"{path}/dictionary"), ["column_name", "value"])
-    numbers = numbers.groupBy("_row").agg(*[F.max(F.when(F.col("column_name") == c, F.col("number"))).alias(c) for c in CLICK_CAT_COLS])
     integers = [F.coalesce(F.col(c).cast("double"), F.lit(means[c])).alias(c) for c in CLICK_INT_COLS]
-    return rows.select("_row", "label", "day", *integers).join(numbers, "_row", "left").select(
-        "label", *CLICK_INT_COLS, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in CLICK_CAT_COLS], "day")
+    parts, folder = 1 + clicks.count() // ENCODED_ROWS, run_dir(spark, "click-rows")
+    numbered = clicks.withColumn("_row", F.monotonically_increasing_id())
+    numbered = numbered.withColumn("part", F.pmod(F.xxhash64("_row"), F.lit(parts)).cast("int"))
+    numbered.write.partitionBy("part").parquet(folder)
+    stored = spark.read.schema(numbered.schema).parquet(folder)
+
+    def encoded(rows: DataFrame) -> DataFrame:
+        values = rows.select("_row", *CLICK_CAT_COLS).unpivot("_row", CLICK_CAT_COLS, "column_name", "value")
+        numbers = values.where("value is not null").join(spark.read.parquet(f"{path}/dictionary"), ["column_name", "value"])
+        # Brought together before they are grouped: until then each row would take room for all columns per value.
+        numbers = numbers.select("_row", "column_name", "number").repartition("_row").groupBy("_row").agg(
+            *[F.max(F.when(F.col("column_name") == c, F.col("number"))).alias(c) for c in CLICK_CAT_COLS])
+        return rows.select("_row", "label", "day", *integers).join(numbers, "_row", "left").select(
+            "label", *CLICK_INT_COLS, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in CLICK_CAT_COLS], "day")
+
+    return reduce(DataFrame.unionByName, [encoded(stored.where(F.col("part") == k)) for k in range(parts)])
 
 
 def click_training_set(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -73,3 +73,9 @@ def test_benchmark_compares_models_on_the_same_rows(spark, sf001):
     assert rows["baseline"]["auc"] == 0.5 and best["auc"] >= 0.6 and best["log_loss"] < rows["baseline"]["log_loss"]
     assert best["auc_gap"] == best["gap_error"] == 0
     assert all(r["gap_error"] > 0 for r in rows.values() if not r["is_best"])
+
+
+def test_parts_are_encoded_like_the_whole(spark, sf0001, monkeypatch):
+    whole = Counter(tuple(r) for r in click_training.click_training_set(spark, sf0001).collect())
+    monkeypatch.setattr(click_training, "ENCODED_ROWS", 40)
+    assert Counter(tuple(r) for r in click_training.click_training_set(spark, sf0001).collect()) == whole
