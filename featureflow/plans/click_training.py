@@ -23,6 +23,9 @@ from featureflow.session import cut_lineage, fixed_layout, run_dir
 LAST_TRAINING_DAY = 5
 #: Rows that are encoded in one join, which bounds the memory of its tasks.
 ENCODED_ROWS = 5_000_000
+#: The most rows that a task of a model's training holds, about; each has 39
+#: features. Tables above it are trained on in at least so many tasks.
+TRAINED_ROWS, TRAINING_TASKS = 500_000, 16
 
 
 def fit_encoding(train: DataFrame, path: str) -> None:
@@ -76,11 +79,17 @@ def click_training_set(spark: SparkSession, data_dir: str, out: str | None = Non
     return spark.read.parquet(f"{out}/train").unionByName(spark.read.parquet(f"{out}/test"))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows``, dealt out evenly if they are more than one task should hold."""
+    n = rows.count()
+    return rows.repartition(max(TRAINING_TASKS, 1 + n // TRAINED_ROWS)) if n > TRAINED_ROWS else rows
+
+
 def fit_click_model(train: DataFrame) -> LogisticRegressionModel:
     """Logistic regression on the hashed features of impressions."""
     lr = LogisticRegression(featuresCol="features", labelCol="label_d", maxIter=30, regParam=1e-3,
                             elasticNetParam=0.0, standardization=False)
-    return lr.fit(hashed_features(train).withColumn("label_d", F.col("label").cast("double")))
+    return lr.fit(hashed_features(spread(train)).withColumn("label_d", F.col("label").cast("double")))
 
 
 def with_click_probability(clicks: DataFrame, model: LogisticRegressionModel) -> DataFrame:

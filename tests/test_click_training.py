@@ -79,3 +79,10 @@ def test_parts_are_encoded_like_the_whole(spark, sf0001, monkeypatch):
     whole = Counter(tuple(r) for r in click_training.click_training_set(spark, sf0001).collect())
     monkeypatch.setattr(click_training, "ENCODED_ROWS", 40)
     assert Counter(tuple(r) for r in click_training.click_training_set(spark, sf0001).collect()) == whole
+
+
+def test_training_rows_are_dealt_out_evenly(spark, monkeypatch):
+    monkeypatch.setattr(click_training, "TRAINED_ROWS", 50)
+    dealt = click_training.spread(spark.range(2_000).coalesce(1)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in dealt) == 2_000 and max(r["count"] for r in dealt) <= 60
+    assert click_training.spread(spark.range(40).coalesce(1)).rdd.getNumPartitions() == 1
