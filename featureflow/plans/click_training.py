@@ -118,7 +118,7 @@ def model_probabilities(train: DataFrame, test: DataFrame) -> tuple[DataFrame, l
     sizes = [F.coalesce(stats.log2_bin(F.col(c)), F.lit(-2)).cast("double") for c in CLICK_INT_COLS]
 
     def prepared(rows: DataFrame) -> DataFrame:
-        rows = hashed_features(rows).select("features", F.col("label").cast("double").alias("label"), array_to_vector(F.array(*sizes)).alias("sizes"))
+        rows = hashed_features(spread(rows)).select("features", F.col("label").cast("double").alias("label"), array_to_vector(F.array(*sizes)).alias("sizes"))
         return cut_lineage(rows.sparkSession, rows)
 
     learn, scored = prepared(train), prepared(test)
