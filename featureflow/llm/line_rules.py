@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureflow.llm.common import WORD, documents, word_count
+from featureflow.llm.common import WORD, documents
 from featureflow.session import cut_lineage, run_dir
 
 #: A line found in more documents of a host than this is boilerplate.
@@ -81,27 +81,32 @@ def text_statistics(text: Column) -> Column:
 
 
 def boilerplate_lines(rows: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """``host, document, boilerplate``: hashes of the lines of a document that
-    more than ``max_documents`` documents of its host have, if there are any.
+    """``host, document, boilerplate, removed_words``: hashes of the lines of a
+    document that more than ``max_documents`` documents of its host have, if
+    there are any, and the words in all of these lines.
 
     ``rows`` has ``host, document, whole``; rows with the same ``document`` are
     copies. A line counts once per document, and groups are combined before the
     shuffle.
     """
     spark = rows.sparkSession
-    hashes = F.transform(_lines(F.coalesce("whole", F.lit(""))), _line_hash)
+    lines = F.transform(_lines(F.coalesce("whole", F.lit(""))), lambda x, i: F.struct(
+        i.alias("place"), _line_hash(x).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words")))
     # Written once: texts are split into lines a single time.
-    per_line = cut_lineage(spark, rows.select("host", "document", F.array_distinct(hashes).alias("lines"))).select(
-        "host", "document", F.explode("lines").alias("line"))
+    per_line = cut_lineage(spark, rows.select("host", "document", lines.alias("lines"))).select("host", "document", F.inline("lines"))
     common = (
-        per_line.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_documents"))
+        per_line.select("host", "document", "line").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_documents"))
         .where(F.col("n_documents") > max_documents)
     )
     found = per_line.join(common, per_line["host"].eqNullSafe(common["host"]) & (per_line["line"] == common["line"]),
                           "left_semi")
-    # Stored as a table, so that its size is known when texts are joined with it.
+    # Copies of a document give the same places, which count once.
+    found = found.groupBy("host", "document").agg(F.collect_set(F.struct("place", "line", "words")).alias("found")).select(
+        "host", "document", F.array_distinct("found.line").alias("boilerplate"),
+        F.aggregate("found.words", F.lit(0), lambda total, n: total + n).alias("removed_words"))
+    # Stored as a table, so that its size is known when documents are joined with it.
     folder = run_dir(spark, "boilerplate-lines")
-    found.groupBy("host", "document").agg(F.collect_set("line").alias("boilerplate")).write.parquet(folder)
+    found.write.parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -122,16 +127,18 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source") -> DataFram
     fail the base rules. A null host is a host of its own. Repeated rows are
     judged alike. An empty table gives an empty result. Columns of ``docs`` that
     are named like a result give way to it.
+
+    Texts are counted before they meet their boilerplate lines, so they travel
+    only if the result's text is used.
     """
     kept_columns = [c for c in docs.columns if c != text and c not in RESULTS]
     own = [F.col(c).alias(f"own_{c}") for c in kept_columns]
     rows = docs.select(*own, F.col(text).alias("whole"), F.col(host).alias("host"), F.xxhash64(text).alias("document"))
     lines = boilerplate_lines(rows)
-    joined = rows.join(lines, rows["host"].eqNullSafe(lines["host"]) & (rows["document"] == lines["document"]), "left")
-    cut = F.col("boilerplate").isNotNull()
-    judged = joined.select(*[f"own_{c}" for c in kept_columns], "boilerplate", F.inline(F.array(text_statistics(F.col("whole")))),
-                           F.when(cut, without_lines(F.col("whole"), F.col("boilerplate"))).otherwise(F.col("whole")).alias("rest"))
-    judged = judged.withColumn("removed_words", F.when(cut, F.col("n_words") - word_count(F.col("rest"))).otherwise(F.lit(0)))
+    counted = rows.select("*", F.inline(F.array(text_statistics(F.col("whole")))))
+    judged = counted.join(lines, counted["host"].eqNullSafe(lines["host"]) & (counted["document"] == lines["document"]), "left")
+    judged = judged.withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
+    rest = F.when(F.col("boilerplate").isNotNull(), without_lines(F.col("whole"), F.col("boilerplate"))).otherwise(F.col("whole"))
     n = F.col("n_words")
     failed = (n < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEAT_SHARE * n)
     depleted = F.col("removed_words") > MAX_REMOVED * n
@@ -139,7 +146,7 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source") -> DataFram
         *[F.col(f"own_{c}").alias(c) for c in kept_columns],
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         F.col("removed_words").cast("bigint").alias("removed_words"),
-        failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), F.col("rest").alias(text))
+        failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), rest.alias(text))
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

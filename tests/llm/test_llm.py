@@ -158,6 +158,20 @@ def test_boilerplate_lines_are_cut_from_texts(spark, text):
     assert got[50]["text"] == rows[25][1] and got[51]["text"] is None
 
 
+def test_only_used_texts_meet_their_boilerplate_lines(spark, text, capsys):
+    rows = [(k, f"{text(k, 60)}\nthe same line\nthe same  line", "h") for k in range(30)]
+    rows += [(30 + k, *rows[0][1:]) for k in range(3)]  # copies of one document
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        judged = line_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+        judged.drop("text").explain("formatted")
+        moved = [part for part in capsys.readouterr().out.split("\n\n") if re.match(r"\s*\(\d+\) Exchange", part)]
+        assert moved and not any("whole" in part for part in moved)
+        assert all(r["removed_words"] == 6 and r["text"] == text(r["doc_id"] if r["doc_id"] < 30 else 0, 60) for r in judged.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_embedding_links_equal_all_cosines(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 40)
     rng = np.random.default_rng(3)
