@@ -8,6 +8,8 @@ headers are one small aggregate per file, joined back by file name.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,12 +62,15 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
-    """``clean_lines`` with the ``header`` of their file.
+    """``clean_lines`` with the ``header`` of their file, and the ``places`` (from
+    1, 0 if absent) of the passenger fields in it.
 
     One row per file is stored and counted first. Up to ``SENT_HEADERS`` of
     them go to every task, so the lines stay where they are; only more files
     than that make it a shuffled join."""
-    headers = cut_lineage(lines.sparkSession, file_headers(lines))
+    headers = file_headers(lines).withColumn("_fields", F.explode(F.array(csv_fields("header"))))
+    places = F.array(*[F.array_position("_fields", name).cast("int") for name, _, _ in PASSENGER_FIELDS])
+    headers = cut_lineage(lines.sparkSession, headers.select("file_name", "header", places.alias("places")))
     small = headers.count() <= SENT_HEADERS
     return clean_lines(lines).join(F.broadcast(headers) if small else headers, "file_name")
 
@@ -81,15 +86,12 @@ def drop_headers(lines: DataFrame) -> DataFrame:
     return with_headers(lines).where(F.col("line") != F.col("header")).select("file_name", "line_no", "line")
 
 
-def _typed(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, ok): blank is NULL; a non-blank field that does not parse
-    as ``dtype`` is not ok."""
-    blank = field.isNull() | (field == "")
+def _typed(field: Column, dtype: T.DataType) -> Column:
+    """Value of a field; NULL if it is blank or does not parse as ``dtype``."""
     if isinstance(dtype, T.StringType):
-        return F.when(~blank, field), F.lit(True)
+        return F.when(field != "", field)
     written = F.trim(field).rlike(DECIMAL if isinstance(dtype, T.DoubleType) else WHOLE)
-    value = F.when(~blank & written, F.trim(field).try_cast(dtype.simpleString()))
-    return value, blank | value.isNotNull()
+    return F.when((field != "") & written, F.trim(field).try_cast(dtype.simpleString()))
 
 
 def parse_passengers(lines: DataFrame, labelled: bool | None = None) -> DataFrame:
@@ -101,26 +103,22 @@ def parse_passengers(lines: DataFrame, labelled: bool | None = None) -> DataFram
     A line with another field count or an unparsable number is not accepted.
     """
     body = with_headers(lines).where((F.col("line") != "") & (F.col("line") != F.col("header")))
-    body = body.withColumn("header_fields", csv_fields("header"))
     has_label = F.col("file_name").endswith(TRAIN_FILE_SUFFIX) if labelled is None else F.lit(labelled)
-    fields = csv_fields("line")
-    body = body.select("file_name", "line_no", "line", has_label.alias("labelled"),
-                       fields.alias("fields"), "header_fields")
-    expected = F.when(F.col("labelled"), F.lit(12)).otherwise(F.lit(11))
-    checks = [F.size("fields") == expected]
-    values = []
-    for header_name, name, dtype in PASSENGER_FIELDS:
-        pos = F.array_position(F.col("header_fields"), header_name)
-        raw = F.when(pos > 0, F.try_element_at(F.col("fields"), F.greatest(pos, F.lit(1)).cast("int")))
-        if header_name == "Survived":
-            raw = F.when(F.col("labelled"), raw)
-        value, ok = _typed(raw, dtype)
-        values.append(value.alias(name))
-        checks.append(ok)
-    accepted = checks[0]
-    for ok in checks[1:]:
-        accepted = accepted & ok
-    return body.select("file_name", "line_no", "line", "labelled", *values, accepted.alias("accepted"))
+    body = body.withColumn("labelled", has_label)
+    numbers = [name for _, name, dtype in PASSENGER_FIELDS if not isinstance(dtype, T.StringType)]
+
+    def record(fields: Column) -> Column:
+        raw = {name: F.get(fields, F.col("places")[i] - 1) for i, (_, name, _) in enumerate(PASSENGER_FIELDS)}
+        raw["survived"] = F.when(F.col("labelled"), raw["survived"])
+        filled = [F.coalesce((raw[name] != "").cast("int"), F.lit(0)) for name in numbers]
+        return F.struct(*[_typed(raw[name], dtype).alias(name) for _, name, dtype in PASSENGER_FIELDS],
+                        F.size(fields).alias("n_fields"), reduce(Column.__add__, filled).alias("n_filled"))
+
+    # A line is split and typed once, inside a generator: filters on plain columns would repeat that for every check.
+    body = body.select("file_name", "line_no", "line", "labelled", F.inline(F.transform(F.array(csv_fields("line")), record)))
+    parsed = reduce(Column.__add__, [F.col(name).isNotNull().cast("int") for name in numbers])
+    accepted = (F.col("n_fields") == F.when(F.col("labelled"), F.lit(12)).otherwise(F.lit(11))) & (F.col("n_filled") == parsed)
+    return body.withColumn("accepted", accepted).drop("n_fields", "n_filled")
 
 
 def ingest(lines: DataFrame, quarantine_path: str | None = None, labelled: bool | None = None) -> DataFrame:

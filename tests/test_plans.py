@@ -5,6 +5,7 @@ import pytest
 
 from featureflow.operators import tags
 from featureflow.plans import clicks, passengers, questions, records
+from featureflow.sources import manifest
 
 
 def plan_of(df):
@@ -29,6 +30,11 @@ def test_text_cleaning_and_tag_expansion_do_not_shuffle(spark, sf001):
     assert "Exchange" not in plan_of(tags.explode_tags(q))
 
 
+def test_passenger_lines_are_split_once(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/manifest_lines.parquet")
+    assert plan_of(manifest.ingest(lines, labelled=True)).count("regexp_extract_all") == 1
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     df = passengers.outcome_rate(spark, sf001)
     df.collect()
