@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from featureflow.llm.common import documents, free_name
 from featureflow.llm.components import components
-from featureflow.session import cut_lineage, run_dir
+from featureflow.session import cut_lineage, run_dir, small_batches
 
 WORDS = 5
 #: N-grams of many documents are looked for in one of this many texts, chosen by
@@ -309,9 +309,10 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     folder = run_dir(spark, "ngram-columns")
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"block int, ids array<{kind}>, who binary, keys binary, place binary, remaining binary"
-    texts.mapInArrow(_columns(_frequent(texts), blocks, percent), schema).write.parquet(folder)
-    columns = spark.read.schema(schema).parquet(folder)
-    groups = _linked_texts(texts, columns, percent)
+    with small_batches(spark, STEP):
+        texts.mapInArrow(_columns(_frequent(texts), blocks, percent), schema).write.parquet(folder)
+        columns = spark.read.schema(schema).parquet(folder)
+        groups = _linked_texts(texts, columns, percent)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureflow.llm.common import documents
-from featureflow.session import load_table
+from featureflow.session import load_table, small_batches
 
 #: Common English insults: names for people, and words of contempt. Each list is a labeller of its own.
 INSULTS = (frozenset(b"""
@@ -41,8 +41,10 @@ CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BINS, STATISTICS = 1 << 20, 64
 #: Most labelled documents, and most documents overall, that scorers are fitted to.
 LABELLED_ROWS, TRAINING_ROWS = 12_000, 12_000
+#: Texts that are read at a time while scorers are fitted.
+STEP = 2_000
 #: Most words remembered per task.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 LABELLERS = ("insults_a", "insults_b", "symbols", "shouting", "repeats", "fitted_a", "fitted_b")
 
 
@@ -156,7 +158,8 @@ def _with_features(texts: DataFrame, chance_of) -> tuple[list[np.ndarray], np.nd
                                               pa.array([float(chance_of(*r)) for r in rows], pa.float64())],
                                              names=["features", "chance"])
 
-    known = texts.mapInArrow(read, "features array<int>, chance double").toArrow()
+    with small_batches(texts.sparkSession, STEP):
+        known = texts.mapInArrow(read, "features array<int>, chance double").toArrow()
     return [f.values.to_numpy() for f in known["features"]], known["chance"].to_numpy()
 
 
@@ -201,8 +204,9 @@ def classify(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int64()), pa.array(list(seen.values()), pa.int64())],
                                          names=["objections", "n"])
 
-    seen = docs.select("text").mapInArrow(count, "objections bigint, n bigint").groupBy("objections").agg(
-        F.sum("n").alias("n")).orderBy("objections").collect()  # one row per combination, 128 at most
+    with small_batches(docs.sparkSession, STEP):
+        seen = docs.select("text").mapInArrow(count, "objections bigint, n bigint").groupBy("objections").agg(
+            F.sum("n").alias("n")).orderBy("objections").collect()  # one row per combination, 128 at most
     said = np.array([r["objections"] for r in seen], np.int64)
     chances = label_model(said[:, None] >> np.arange(len(LABELLERS)) & 1, np.array([r["n"] for r in seen], float))[1]
     chance = dict(zip(said.tolist(), chances.tolist(), strict=True))
@@ -210,7 +214,8 @@ def classify(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     sample = bounded_sample(docs.select("doc_id", "text"), TRAINING_ROWS, "doc_id", "text").select("text", F.lit(0).alias("_none"))
     weights = fit_scorer(*_with_features(sample, lambda f, s, _: chance.get(objections(f, s), 0.0)))
     every = np.column_stack([fitted, weights])
-    used = np.flatnonzero(every[:-1].any(axis=1))
+    used = np.union1d(np.arange(STATISTICS), np.flatnonzero(every[:-1].any(axis=1)))
+    weights, constant = every[used], every[-1].copy()  # most places have no weight: tasks get the others only
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = Places(used)
@@ -218,7 +223,7 @@ def classify(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
             said, scores = [], []
             for t in batch["text"]:
                 features, own = read_text(t.as_py(), places)
-                a, b, final = (every[features].sum(axis=0) + every[-1]).tolist()
+                a, b, final = (weights[np.searchsorted(used, features)].sum(axis=0) + constant).tolist()
                 said.append(own | (a > 0) << 5 | (b > 0) << 6)
                 scores.append(final)
             yield pa.RecordBatch.from_arrays(

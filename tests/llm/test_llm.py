@@ -246,6 +246,33 @@ def test_ngram_groups_equal_all_pairs(spark, odd_docs, text, monkeypatch, freque
     assert sorted(key(r["doc_id"]) for r in kept.collect()) == sorted(map(key, [0, 3, 4, 5, 6, 8, None, 10, 11, 12, 13]))
 
 
+def test_ngram_join_reads_few_texts_at_a_time(spark, text, tmp_path, monkeypatch):
+    columns = ngram_join._columns
+
+    def noted(*args):
+        read = columns(*args)
+
+        def note(batches):
+            def each():
+                for batch in batches:
+                    with open(f"{tmp_path}/rows", "a") as file:
+                        file.write(f"{batch.num_rows}\n")
+                    yield batch
+
+            return read(each())
+
+        return note
+
+    monkeypatch.setattr(ngram_join, "_columns", noted)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.createDataFrame([(k, text(k, 9)) for k in range(5000)], "doc_id long, text string").coalesce(1)
+    assert ngram_join.group_documents(docs).count() == 5000
+    rows = [int(line) for line in (tmp_path / "rows").read_text().split()]
+    assert sum(rows) == 5000 and max(rows) <= ngram_join.STEP
+    assert spark.conf.get(setting) == before
+
+
 def test_word_hashes_tell_words_apart_wherever_they_stand():
     part, rng = ngram_join.PART, np.random.default_rng(5)
     texts = [b"", b" \n", b"a", b"x" * (2 * part + 3), b" " * part + b"a"]
