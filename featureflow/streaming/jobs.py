@@ -94,11 +94,14 @@ def tag_occurrences(stream: DataFrame) -> DataFrame:
 
 
 def await_batches(query: StreamingQuery, n: int, timeout_s: float = 120.0) -> None:
-    """Block until ``n`` micro-batches have completed (or the query ends)."""
+    """Block until ``n`` micro-batches have completed (or the query ends). The
+    time-out is for streams without data: a batch may take as long as it needs."""
     deadline = time.time() + timeout_s
     while query.isActive:
         if sum(p.get("numInputRows", 0) > 0 for p in query.recentProgress) >= n:
             return
+        if query.status["isDataAvailable"]:
+            deadline = time.time() + timeout_s
         if time.time() > deadline:
             raise TimeoutError(f"fewer than {n} micro-batches within {timeout_s:g} s")
         time.sleep(0.2)

@@ -1,7 +1,10 @@
 """Streaming jobs survive a stop and restart without loss or repeats."""
 
+import time
 from collections import Counter
 
+import pytest
+
 from featureflow.plans import questions
 from featureflow.sources import click_log
 from featureflow.streaming import jobs
@@ -64,3 +67,22 @@ def test_compacted_counts_equal_full_read(spark, sf001, tmp_path):
     batch = spark.read.parquet(f"{sf001}/click_log.parquet").groupBy("day", "c2").agg(
         {"*": "count", "label": "sum"}).collect()
     assert got == {(r["day"], r["c2"]): (r["count(1)"], r["sum(label)"]) for r in batch}
+
+
+def test_waits_for_a_batch_longer_than_the_time_out(spark, tmp_path):
+    source = str(tmp_path / "src")
+    spark.range(10).write.parquet(source)
+    stream = jobs.read_stream(spark, source, spark.range(1).schema)
+
+    def slow(batch, batch_id):
+        batch.collect()
+        time.sleep(10)
+
+    query = stream.writeStream.foreachBatch(slow).option("checkpointLocation", str(tmp_path / "ckpt")).start()
+    try:
+        jobs.await_batches(query, 1, timeout_s=8)
+        assert query.recentProgress[0]["numInputRows"] == 10
+        with pytest.raises(TimeoutError):  # no second batch comes
+            jobs.await_batches(query, 2, timeout_s=1)
+    finally:
+        query.stop()
