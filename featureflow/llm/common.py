@@ -1,9 +1,11 @@
-"""What several operators share: the word pattern and table access."""
+"""What several operators share: the word pattern, table access and the memory of Python workers."""
 
 from __future__ import annotations
 
+import ctypes
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,20 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+#: What a Python worker keeps from task to task, until a job of another kind needs the room.
+remembered: dict[str, object] = {}
+
+
+def make_room() -> None:
+    """Give back what earlier jobs left in this Python worker. Spark uses
+    workers again, and their allocators hold on to memory that was freed."""
+    remembered.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder`` (default: ``$TOKENIZER_DIR``)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureflow.llm.common import documents, free_name
+from featureflow.llm.common import documents, free_name, make_room
 from featureflow.llm.components import components
 from featureflow.session import cut_lineage, run_dir, small_batches
 
@@ -108,6 +108,7 @@ def _frequent(texts: DataFrame) -> np.ndarray:
     good one keeps common passages from bringing unrelated documents together."""
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         for batch in batches:
             for text in batch["text"]:
                 yield pa.RecordBatch.from_arrays([pa.array(shingles(text.as_py()))], names=["gram"])
@@ -131,6 +132,7 @@ def _columns(frequent: np.ndarray, blocks: int, percent: int):
     first columns that are not frequent per text; copies of a text share one."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         leading = np.zeros(1 << 64 - LEADING, bool)  # most n-grams share their leading bits with no frequent one
         leading[(frequent >> LEADING) + len(leading) // 2] = True
         for whole in batches:
@@ -183,6 +185,7 @@ def _multiply(percent: int):
     (``shared``), and how many they must share over all blocks (``least``)."""
 
     def multiply(table: pa.Table) -> pa.Table:
+        make_room()
         keys, texts = [], []
         for who, key, place in zip(*[table[c].to_pylist() for c in ("who", "keys", "place")], strict=True):
             keys.append(np.frombuffer(key, np.int64))
@@ -213,6 +216,7 @@ def _multiply(percent: int):
 
 def _common_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``gram, t, size, remaining`` per entry of a frequent column."""
+    make_room()
     for batch in batches:
         for who, keys, place, left in zip(*[batch[c] for c in ("who", "keys", "place", "remaining")], strict=True):
             who = np.frombuffer(who.as_buffer(), np.int64).reshape(-1, 3)[np.frombuffer(place.as_buffer(), np.uint16)]
@@ -231,6 +235,7 @@ def _overlaps(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     rows = rows.dropDuplicates(["t"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         last = y = None
         for batch in batches:
             linked = []

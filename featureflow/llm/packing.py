@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureflow.llm.common import documents, tokenizer_path
-from featureflow.session import cut_lineage
+from featureflow.llm.common import documents, make_room, remembered, tokenizer_path
+from featureflow.session import cut_lineage, small_batches
 
 SEQUENCE = 2048
 #: Documents are cut at multiples of this many tokens, counted from a sequence boundary.
@@ -42,7 +42,9 @@ SKETCH = 64
 #: BM25: saturation of repeats and influence of length.
 K1, B = 1.2, 0.75
 #: Words remembered per process, and as many earlier ones.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
+#: Texts that are read at a time.
+STEP = 2_000
 #: Signs that always form pieces of their own after a letter.
 SIGNS = b"!#$%&*+,-./:;=?@^_~"
 #: Seeds whose common ids are compared with a whole shard at once.
@@ -92,15 +94,13 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
-_known: dict[str, WordIds] = {}
-
-
 def word_ids(path: str) -> WordIds:
     """The word memory of this process, kept from task to task."""
-    if path not in _known:
+    if path not in remembered:
+        make_room()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _known[path] = WordIds(path)
-    return _known[path]
+        remembered[path] = WordIds(path)
+    return remembered[path]
 
 
 def _read(path: str):
@@ -369,7 +369,8 @@ def pack(docs: DataFrame, tokenizer: str) -> DataFrame:
     read = docs.select("doc_id", "text").mapInArrow(
         _read(tokenizer), f"doc_id {kind}, doc_tokens bigint, cuts binary, terms binary")
     # Written once: texts are tokenized a single time.
-    read = cut_lineage(docs.sparkSession, read.withColumn("spread", F.pmod(F.xxhash64("doc_id", "cuts"), F.lit(1 << 40))))
+    with small_batches(docs.sparkSession, STEP):
+        read = cut_lineage(docs.sparkSession, read.withColumn("spread", F.pmod(F.xxhash64("doc_id", "cuts"), F.lit(1 << 40))))
     return into_shards(read).groupBy("shard").applyInArrow(
         _pack, f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint")
 

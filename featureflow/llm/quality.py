@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureflow.llm.common import documents
+from featureflow.llm.common import documents, make_room
 from featureflow.session import load_table, small_batches
 
 #: Common English insults: names for people, and words of contempt. Each list is a labeller of its own.
@@ -151,6 +151,7 @@ def _with_features(texts: DataFrame, chance_of) -> tuple[list[np.ndarray], np.nd
     features, objections and value."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         places = Places()
         for batch in batches:
             rows = [(*read_text(t, places), v) for t, v in zip(*[c.to_pylist() for c in batch.columns], strict=True)]
@@ -198,6 +199,7 @@ def classify(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
         return said | int(scores[0] > 0) << 5 | int(scores[1] > 0) << 6
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         places, seen = Places(telling), Counter()
         for batch in batches:
             seen.update(objections(*read_text(t.as_py(), places)) for t in batch.column(0))
@@ -218,6 +220,7 @@ def classify(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     weights, constant = every[used], every[-1].copy()  # most places have no weight: tasks get the others only
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         places = Places(used)
         for batch in batches:
             said, scores = [], []

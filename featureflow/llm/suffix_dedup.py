@@ -20,6 +20,7 @@ behind equal anchors; their strings are then compared one by one.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,11 +28,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureflow.llm.common import documents, free_name
+from featureflow.llm.common import documents, free_name, make_room
 
 LENGTH, ANCHOR = 200, 50
 #: Bytes of text in a batch, and read at a time within it.
-BATCH_BYTES, STEP_BYTES = 16 << 20, 1 << 20
+BATCH_BYTES, STEP_BYTES = 16 << 20, 1 << 19
 LEAST_BRANCHES = 32
 BASE = 0x9E3779B97F4A7C15 | 1
 PLACE = (1 << 30) - 1
@@ -143,14 +144,17 @@ class IndexFamily:
         return self.levels[0] if self.levels else (np.zeros(0, np.int64),) * 4
 
 
-def _steps(texts: list[bytes]):
-    """Texts in groups of about STEP_BYTES, with the place of the first."""
-    first, held = 0, 0
-    for k, text in enumerate(texts):
-        held += len(text)
-        if held >= STEP_BYTES or k == len(texts) - 1:
-            yield first, texts[first:k + 1]
-            first, held = k + 1, 0
+def _steps(table: pa.Table) -> Iterator[list[bytes]]:
+    """The texts of a batch in groups of about STEP_BYTES; only one group is taken out at a time."""
+    texts, held = [], 0
+    for text in table["text"].cast(pa.binary()):
+        texts.append(text.as_py())
+        held += len(texts[-1])
+        if held >= STEP_BYTES:
+            yield texts
+            texts, held = [], 0
+    if texts:
+        yield texts
 
 
 def _distinct(keys: list[np.ndarray], tags: list[np.ndarray]) -> tuple[np.ndarray, ...]:
@@ -175,20 +179,22 @@ ASKED = "kind int, branch int, batch int, keys binary, counts binary, tags binar
 ANSWERED = "kind int, branch int, batch int, keys binary, said binary"
 
 
-def _texts(table: pa.Table) -> list[bytes]:
-    return [t.encode() for t in table["text"].to_pylist()]
-
-
 def _index_runs(branches: int):
     def index(batch: tuple, table: pa.Table) -> pa.Table:
-        runs = [Runs(texts) for _, texts in _steps(_texts(table))]
-        return _dealt(0, batch[0].as_py(), branches, *_distinct([r.whole for r in runs], [r.anchor for r in runs]))
+        make_room()
+        whole, anchor = [], []
+        for texts in _steps(table):
+            runs = Runs(texts)
+            whole.append(runs.whole)
+            anchor.append(runs.anchor)  # not the runs themselves: their sums take eight times the room of the text
+        return _dealt(0, batch[0].as_py(), branches, *_distinct(whole, anchor))
 
     return index
 
 
 def _match(table: pa.Table) -> pa.Table:
     """Scan the arrays of all batches in one branch; answer each batch."""
+    make_room()
     family, asked = IndexFamily(), []
     runs = table["kind"][0].as_py() == 0
     rows = sorted(zip(*[table[c].to_pylist() for c in ("batch", "keys", "counts", "tags")], strict=True), key=lambda r: r[0])
@@ -240,8 +246,9 @@ def _index_strings(branches: int):
     """Strings of the runs that must be compared one by one."""
 
     def index(batch: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
+        make_room()
         said, keys = _answers(answers, 0), []
-        for _, texts in _steps(_texts(table)):
+        for texts in _steps(table):
             runs = Runs(texts)
             keys.append(runs.strings(_look_up(said, runs.whole) >= COMPARE)[1])
         keys, counts, _ = _distinct(keys, keys)
@@ -251,9 +258,10 @@ def _index_strings(branches: int):
 
 
 def _cut(table: pa.Table, answers: pa.Table) -> pa.Table:
+    make_room()
     of_runs, of_strings = _answers(answers, 0), _answers(answers, 1)
     kept, removed, spans = [], [], []
-    for _, texts in _steps(_texts(table)):
+    for texts in _steps(table):
         runs = Runs(texts)
         said = _look_up(of_runs, runs.whole)
         whole = (said == WHOLE) | (said == LEND)
@@ -320,7 +328,7 @@ def removed_passages(docs: DataFrame) -> DataFrame:
 def _shorten(columns: list[str]):
     def shorten(table: pa.Table, answers: pa.Table) -> pa.Table:
         # A passage may end inside a character; what is left of it goes too.
-        texts = [k.decode("utf-8", "ignore") for k in _cut(table, answers)["kept"].to_pylist()]
+        texts = [k.as_py().decode("utf-8", "ignore") for k in _cut(table, answers)["kept"]]
         at = table.schema.get_field_index("text")
         return table.set_column(at, "text", pa.array(texts, pa.string())).select(columns)
 

@@ -6,16 +6,18 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from featureflow.llm import (embedding_dedup, line_rules, lm_scoring, mixing, ngram_join, packing, ppm, quality,
                              suffix_dedup, token_counts, warc)
-from featureflow.llm.common import word_count
+from featureflow.llm.common import remembered, tokenizer_path, word_count
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -399,6 +401,27 @@ def test_removed_passages_equal_a_count_of_all_strings(odd_docs, monkeypatch):
     assert suffix_dedup.cut_documents(docs).columns == docs.columns
 
 
+def test_indexing_passages_takes_a_few_times_the_room_of_the_texts():
+    pick = random.Random(5)
+    texts = [pick.randbytes(2_000).hex() for _ in range(3_000)]
+    table = pa.table({"text": texts})
+    suffix_dedup._powers(20)  # kept from task to task
+    tracemalloc.start()
+    try:
+        suffix_dedup._index_runs(32)((pa.scalar(0),), table)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 5 * sum(map(len, texts))
+
+
+def test_other_jobs_free_the_words_that_packing_remembers():
+    assert len(packing.word_ids(tokenizer_path("word_bpe_49k.json"))[b"word"]) >= 4
+    assert remembered
+    assert not list(ngram_join._common_columns(iter([])))
+    assert not remembered
+
+
 def test_batches_are_counted_where_levels_have_them():
     rng, family, seen = np.random.default_rng(1), suffix_dedup.IndexFamily(), collections.Counter()
     first = {}
